@@ -11,8 +11,10 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
-# Python workers are separate processes; they find the package through this.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+TESTS = os.path.dirname(os.path.abspath(__file__))
+# Python workers are separate processes; they find the package and the
+# test modules (whose classes they unpickle) through this.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, TESTS, os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
