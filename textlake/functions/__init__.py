@@ -5,13 +5,12 @@ from textlake.functions.text import (
     LINE_BREAK,
     TOKEN_DELIMITERS,
     count_occurrences,
-    join_trigram,
     label,
     lines,
     lower_tokens,
     text_or_empty,
     tokens,
-    trigrams,
+    trigram_at,
 )
 from textlake.functions.values import (
     body_payload,
@@ -30,7 +29,6 @@ __all__ = [
     "TOKEN_DELIMITERS",
     "body_payload",
     "count_occurrences",
-    "join_trigram",
     "key_of",
     "key_value_line",
     "label",
@@ -42,6 +40,6 @@ __all__ = [
     "reply_succeeded",
     "text_or_empty",
     "tokens",
-    "trigrams",
+    "trigram_at",
     "value_of",
 ]

@@ -70,26 +70,14 @@ def lines(text: str | Column) -> Column:
     return F.split(body, LINE_BREAK, -1)
 
 
-def trigrams(line_tokens: Column) -> Column:
-    """Array of the overlapping three-token sequences of a token array.
+def trigram_at(line_tokens: Column, pos: Column) -> Column:
+    """The trigram starting at 0-based ``pos``: that token and the next two, space-joined.
 
-    Zipping the array with itself shifted by one and by two lines each token
-    up with its two successors.  The last two entries run past the end, so
-    only the first ``size - 2`` are kept; fewer than three tokens give an
-    empty array.  Each entry is a struct of the three tokens in order.
+    Used with ``posexplode`` of the token array, keeping positions below
+    ``size - 2``; the array stays in the row, so no second pass or shuffle is
+    needed to pair each token with its successors.
     """
-    n = F.size(line_tokens)
-    room = F.greatest(n, F.lit(1))
-    zipped = F.arrays_zip(
-        line_tokens, F.slice(line_tokens, 2, room), F.slice(line_tokens, 3, room)
-    )
-    kept = F.slice(zipped, 1, F.greatest(n - 2, F.lit(0)))
-    return kept.cast("array<struct<w1:string,w2:string,w3:string>>")
-
-
-def join_trigram(entry: Column) -> Column:
-    """The text of one ``trigrams`` entry: its three tokens joined by a space."""
-    return F.concat_ws(" ", entry["w1"], entry["w2"], entry["w3"])
+    return F.concat_ws(" ", line_tokens[pos], line_tokens[pos + 1], line_tokens[pos + 2])
 
 
 def count_occurrences(text: str | Column, needle: str) -> Column:

@@ -14,13 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlake.functions.text import (
-    join_trigram,
-    lines,
-    lower_tokens,
-    tokens,
-    trigrams,
-)
+from textlake.functions.text import lines, lower_tokens, tokens, trigram_at
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
@@ -91,9 +85,10 @@ def trigram_count(docs: DataFrame, text_col: str = "body") -> DataFrame:
     Trigrams cross punctuation but never a line break; a line with ``k``
     tokens gives ``k - 2`` of them.
     """
-    line_rows = docs.select(F.explode(lines(text_col)).alias("line"))
-    grams = line_rows.select(F.explode(trigrams(tokens("line"))).alias("g"))
-    return grams.groupBy(join_trigram(F.col("g")).alias("trigram")).agg(F.count(F.lit(1)).alias("n"))
+    line_tokens = docs.select(F.explode(lines(text_col)).alias("line")).select(tokens("line").alias("t"))
+    starts = line_tokens.select("t", F.posexplode("t").alias("pos", "first"))
+    grams = starts.where(F.col("pos") < F.size("t") - 2).select(trigram_at(F.col("t"), F.col("pos")).alias("trigram"))
+    return grams.groupBy("trigram").agg(F.count(F.lit(1)).alias("n"))
 
 
 def row_word_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
