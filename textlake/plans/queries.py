@@ -24,8 +24,8 @@ DEFAULT_NEEDLE = "ea"
 DEFAULT_N = 10
 
 
-def _articles(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "article_text", spread=True)
+def _articles(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, root, "article_text", spread=spread)
 
 
 def _titles(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +301,7 @@ def index_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def index_reload_candidates(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, attempts)``: articles without a successful index reply."""
-    return indexing.reload_candidates(_articles(spark, root), _replies(spark, root))
+    return indexing.reload_candidates(_articles(spark, root, spread=False), _replies(spark, root))
 
 
 def index_upsert(spark: SparkSession, root: str) -> DataFrame:
