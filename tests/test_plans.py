@@ -43,3 +43,40 @@ def test_core_queries_never_leave_the_jvm(spark, sf, name):
 def test_ranked_search_broadcasts_only_the_winners(spark, sf):
     plan = queries.ranked_search(spark, sf)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_hot_join_key_is_split_when_nothing_is_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from textlake.operators import joins
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # One id holds a third of the count rows, as a hot article can.
+        rows = [("17", str(i)) for i in range(20000)] + [(str(i % 4000), "1") for i in range(40000)]
+        counts = spark.createDataFrame(rows, "item string, n string").repartition(8)
+        titles = spark.createDataFrame([(f"t{i}", str(i)) for i in range(4000)], "title string, doc_id string")
+        joined = joins.join_titles(titles, counts, "item")
+        got = joined.groupBy((F.col("label") == "t17[17]").alias("hot")).count().collect()
+        assert dict((r.hot, r["count"]) for r in got) == {True: 20010, False: 39990}
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        joined.collect()
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan + final
+        assert "skew=true" in final
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
