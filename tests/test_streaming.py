@@ -125,3 +125,18 @@ def test_index_outcomes_resume(spark, scratch):
     landing, out = _two_stage(spark, scratch, jobs.start_index_outcomes, "index_replies", schema, [rows[:10]], [rows[10:]])
     got = dict(sinks.read_latest(spark, out, "outcome string, n bigint", ["outcome"]).collect())
     assert got == {"success": 10, "fail": 30}
+
+
+def test_a_replayed_batch_is_counted_once(spark, scratch):
+    out = os.path.join(scratch, "out")
+    write = sinks._write_batch(out)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint")
+    second = spark.createDataFrame([("a", 3)], "word string, n bigint")
+    write(first, 0)
+    write(first, 0)  # the same batch written again after a restart
+    write(second, 1)
+    assert _bag(sinks.read_latest(spark, out, "word string, n bigint", ["word"])) == Counter({("a", 3): 1, ("b", 2): 1})
+    assert _bag(sinks.read_all(spark, out, "word string, n bigint")) == Counter({("a", 1): 1, ("b", 2): 1, ("a", 3): 1})
+    # An attempt that wrote rows but never committed is ignored.
+    first.write.parquet(os.path.join(out, "data", "batch_id=2", "attempt=unfinished"))
+    assert sinks.read_all(spark, out, "word string, n bigint").count() == 3

@@ -1,29 +1,40 @@
 """Exactly-once file sinks for streaming results, and their readers.
 
-Every micro-batch is written by ``foreachBatch`` into its own folder
-``<output>/batch_id=<n>``, replacing whatever a failed earlier attempt of
-the same batch left there.  Spark replays a batch only with the same id and
-the same input, so a replay rewrites the same folder: nothing is lost or
-counted twice across a stop and restart.  The readers turn the folders
-back into the current result.
+Every attempt at a micro-batch writes its rows into a new folder,
+``<output>/data/batch_id=<n>/attempt=<uuid>``, and only after that write has
+succeeded records a one-row marker under ``<output>/commits``.  Spark replays
+a batch only with the same id and the same input, so every committed attempt
+of a batch holds the same rows; readers take exactly one committed attempt
+per batch and ignore attempts that never committed.  Nothing is ever
+overwritten or deleted, and nothing is lost or counted twice across a stop
+and restart.  The readers turn the batches back into the current result.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _batch_folder(output: str, batch_id: int) -> str:
-    return os.path.join(output, f"batch_id={batch_id}")
+def _data(output: str) -> str:
+    return os.path.join(output, "data")
+
+
+def _commits(output: str) -> str:
+    return os.path.join(output, "commits")
 
 
 def _write_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        attempt = uuid.uuid4().hex
+        where = f"batch_id={batch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").parquet(os.path.join(_data(output), where))
+        marker = batch.sparkSession.createDataFrame([(True,)], "committed boolean")
+        marker.write.mode("errorifexists").parquet(os.path.join(_commits(output), where))
 
     return write
 
@@ -66,29 +77,42 @@ def run(query: StreamingQuery) -> None:
         raise error
 
 
-def _batches(spark: SparkSession, output: str, schema: str) -> DataFrame | None:
-    full = f"{schema}, batch_id bigint"
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(full).parquet(output)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
 
 
+def _batches(spark: SparkSession, output: str, schema: str) -> DataFrame | None:
+    """Rows of one committed attempt per batch, with their ``batch_id``."""
+    data = _read(spark, _data(output), f"{schema}, batch_id bigint, attempt string")
+    commits = _read(spark, _commits(output), "committed boolean, batch_id bigint, attempt string")
+    if data is None or commits is None:
+        return None
+    # One row per batch: the number of batches, not of result rows.
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"]).drop("attempt")
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
 def read_latest(spark: SparkSession, output: str, schema: str, keys: list[str]) -> DataFrame:
     """The newest row of every key over an update-mode change log."""
     rows = _batches(spark, output, schema)
     if rows is None:
         return _empty(spark, schema)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    values = [c for c in _names(schema) if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    names = [c.split()[0] for c in schema.split(", ")]
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*_names(schema))
 
 
 def read_last_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
@@ -98,8 +122,7 @@ def read_last_snapshot(spark: SparkSession, output: str, schema: str) -> DataFra
         return _empty(spark, schema)
     newest = rows.agg(F.max("batch_id").alias("batch_id"))
     # One row, so broadcasting it is bounded.
-    names = [c.split()[0] for c in schema.split(", ")]
-    return rows.join(F.broadcast(newest), "batch_id").select(*names)
+    return rows.join(F.broadcast(newest), "batch_id").select(*_names(schema))
 
 
 def read_all(spark: SparkSession, output: str, schema: str) -> DataFrame:
@@ -107,4 +130,4 @@ def read_all(spark: SparkSession, output: str, schema: str) -> DataFrame:
     rows = _batches(spark, output, schema)
     if rows is None:
         return _empty(spark, schema)
-    return rows.select(*[c.split()[0] for c in schema.split(", ")])
+    return rows.select(*_names(schema))
