@@ -173,6 +173,15 @@ def citing_count(spark: SparkSession, root: str) -> DataFrame:
     return graph.citing_count(_links(spark, root))
 
 
+def top_citing(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` articles that cite the most, smallest count first.
+
+    The out-degree counterpart of ``top_cited``: it finds the articles that
+    write most of the links, which dominate a citation graph's edge count.
+    """
+    return ranking.top_n(graph.citing_count(_links(spark, root)), "citing", n)
+
+
 def top_cited(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """The ``n`` most-cited ids, smallest count first."""
     return ranking.top_n(graph.citation_count(_links(spark, root)), "cited", n)
