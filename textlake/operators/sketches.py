@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlake.session import work_root
+
 
 def approx_distinct(df: DataFrame, key: Column, rsd: float = 0.01, name: str = "distinct") -> DataFrame:
     """One row: the HyperLogLog++ estimate of the number of distinct ``key``.
@@ -117,7 +119,9 @@ def heavy_hitters(
     undercount by at most ``error * L / 2``.  The summaries are summed per key
     by an ordinary distributed aggregation (``k`` rows per task, whatever the
     key skew), and each task also reports its total weight, so ``L`` comes
-    from the same single pass.  Negative weights are kept exactly.
+    from the same single pass over the input.  The summed summaries are
+    checkpointed to the session's shared work folder, which runs that pass
+    when this function is called.  Negative weights are kept exactly.
     """
     if not 0 < error <= support < 1:
         raise ValueError("need 0 < error <= support < 1")
@@ -127,10 +131,13 @@ def heavy_hitters(
         cols.append(weight.cast("bigint").alias("w"))
     schema = "key string, w bigint, is_total boolean"
     summaries = df.select(*cols).mapInArrow(_summarise(k, weight is not None), schema)
-    sums = summaries.groupBy("is_total", "key").agg(F.sum("w").alias("w"))
-    total = sums.where(F.col("is_total")).select(F.lit(1).alias("_one"), F.col("w").alias("_total"))
-    keyed = sums.where(~F.col("is_total")).withColumn("_one", F.lit(1))
-    # The total is a single row, so broadcasting it is bounded by construction.
-    joined = keyed.join(F.broadcast(total), "_one")
-    threshold = (F.lit(support) - F.lit(error / 2.0)) * F.col("_total")
-    return joined.where(F.col("w") >= threshold).select(F.col("key").alias(name), F.col("w").alias("n"))
+    # Summed summaries hold at most k rows per task; they are checkpointed so
+    # that the input is scanned and summarised once, and the total weight is
+    # then read from them as a single number.
+    work_root(df.sparkSession)
+    sums = summaries.groupBy("is_total", "key").agg(F.sum("w").alias("w")).checkpoint(eager=True)
+    total_row = sums.where(F.col("is_total")).select("w").first()
+    total = 0 if total_row is None or total_row[0] is None else int(total_row[0])
+    threshold = (support - error / 2.0) * total
+    keyed = sums.where(~F.col("is_total") & (F.col("w") >= F.lit(threshold)))
+    return keyed.select(F.col("key").alias(name), F.col("w").alias("n"))
