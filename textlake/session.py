@@ -10,8 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
-# times are UTC; the web UI stays off.
+# streaming state (a running word count holds the whole vocabulary) lives in
+# RocksDB off the JVM heap, checkpointed as change logs; times are UTC; the
+# web UI stays off.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
