@@ -24,6 +24,7 @@ def test_requests_encode_ids_and_escape_bodies(spark):
 
 
 def test_outcomes_accept_any_spacing(spark):
+    # Index replies made up for the test, in the shapes a search server sends.
     replies = [
         '{"successful":1, "failed":0}',
         '{"successful":1,"failed":0}',
