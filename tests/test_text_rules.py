@@ -135,3 +135,11 @@ def test_word_counts_sum_to_token_count_on_odd_rows(spark, data_dir):
     got = dict(text.word_count(docs).collect())
     assert got == dict(expected)
     assert dict(text.word_count(docs.repartition(7)).collect()) == got
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet=list("ab .\r\n:") + ["Σ"], max_size=40), min_size=1, max_size=6))
+def test_trigram_total_is_tokens_minus_two_per_line(spark, bodies):
+    counts = text.trigram_count(_docs(spark, bodies)).collect()
+    expected = sum(max(0, len(_py_tokens(line)) - 2) for b in bodies for line in _py_lines(b))
+    assert sum(r.n for r in counts) == expected

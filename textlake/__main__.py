@@ -12,6 +12,7 @@ Jobs and their positional arguments:
     search-docs   corpus work needle titles out [n]
     join          titles counts out
     sort          in out
+    load-index    corpus out host
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ JOBS = {
     "search-docs": (jobs.ranked_search_job, [str, str, str, str, str, int]),
     "join": (jobs.title_join_job, [str, str, str]),
     "sort": (jobs.key_sort_job, [str, str]),
+    "load-index": (jobs.index_load_job, [str, str, str]),
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.functions.values import key_of, parse_count, value_of
-from textlake.operators import graph, joins, layout, ranking, search, text, views
+from textlake.operators import graph, indexing, joins, layout, ranking, search, text, views
 from textlake.sources import files
 
 
@@ -145,3 +145,20 @@ def key_sort_job(spark: SparkSession, source: str, output: str, compress: bool =
 def key_value_export_job(spark: SparkSession, table: DataFrame, output: str) -> None:
     """Write ``(key, value)`` rows as ``key⇥value`` text part files."""
     files.write_key_value(table, output)
+
+
+def index_load_job(
+    spark: SparkSession, corpus: str, output: str, host: str, port: int = 9200, transport=None
+) -> dict[str, int]:
+    """Load every corpus record into a search index, one PUT per document.
+
+    Each task sends its own rows over one connection (``HttpTransport`` to
+    ``host:port`` unless another transport is given).  The replies are
+    written once to ``output``, so counting them never sends a document
+    again; the success and failure counts are returned.
+    """
+    sender = transport if transport is not None else indexing.HttpTransport(host, port)
+    replies = indexing.load_documents(indexing.index_requests(read_corpus(spark, corpus)), sender)
+    replies.write.mode("errorifexists").parquet(output)
+    outcomes = dict(indexing.index_outcomes(spark.read.parquet(output)).collect())
+    return {"success": int(outcomes.get("success", 0)), "fail": int(outcomes.get("fail", 0))}
