@@ -140,3 +140,24 @@ def test_a_replayed_batch_is_counted_once(spark, scratch):
     # An attempt that wrote rows but never committed is ignored.
     first.write.parquet(os.path.join(out, "data", "batch_id=2", "attempt=unfinished"))
     assert sinks.read_all(spark, out, "word string, n bigint").count() == 3
+
+
+@pytest.mark.parametrize(
+    "stream_name, batch_name",
+    [
+        ("streaming_citation_count", "citation_count"),
+        ("streaming_top_cited", "top_cited"),
+        ("streaming_word_count", "word_count"),
+        ("streaming_line_search", "line_search"),
+        ("streaming_index_outcomes", "index_outcomes"),
+        ("streaming_inverted_index", "inverted_index"),
+        ("streaming_trigram_count", "trigram_count"),
+        ("streaming_top_n_views", "top_n_views"),
+        ("streaming_view_totals", "view_totals"),
+    ],
+)
+def test_streaming_query_ends_equal_to_its_batch_query(spark, data_dir, stream_name, batch_name):
+    from textlake.plans import queries
+
+    root = os.path.join(data_dir, "odd")
+    assert _bag(getattr(jobs, stream_name)(spark, root)) == _bag(getattr(queries, batch_name)(spark, root))
