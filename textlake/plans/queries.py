@@ -182,6 +182,16 @@ def top_citing(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     return ranking.top_n(graph.citing_count(_links(spark, root)), "citing", n)
 
 
+def titled_top_citing(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(label, n)``: the top ``n`` citing articles, then labelled with titles.
+
+    Winners are chosen first; a winner without a title is dropped, not
+    replaced.  At most ``n`` winners, so they are broadcast to the titles.
+    """
+    top = ranking.top_n(graph.citing_count(_links(spark, root)), "citing", n)
+    return joins.join_titles(_titles(spark, root), top, "citing", small_counts=True)
+
+
 def top_cited(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """The ``n`` most-cited ids, smallest count first."""
     return ranking.top_n(graph.citation_count(_links(spark, root)), "cited", n)

@@ -83,6 +83,8 @@ CITATION_COUNT = f"WITH {_CITED} SELECT cited, n FROM cc"
 CITING_COUNT = "SELECT citing, count(*)::BIGINT AS n FROM cite_links GROUP BY citing"
 TOP_CITED = f"WITH {_CITED} {_top('cc', 'cited')}"
 TOP_CITING = f"WITH oc AS ({CITING_COUNT}) {_top('oc', 'citing')}"
+TITLED_TOP_CITING = f"""WITH top AS ({TOP_CITING})
+SELECT t.title || '[' || top.citing || ']' AS label, top.n FROM top JOIN article_titles t ON t.doc_id = top.citing"""
 TITLED_CITATION_COUNTS = f"""WITH {_CITED}
 SELECT t.title || '[' || cc.cited || ']' AS label, cc.n FROM cc JOIN article_titles t ON t.doc_id = cc.cited"""
 TOP_CITED_TITLED = f"""WITH {_CITED}, top AS ({_top('cc', 'cited')})
@@ -138,6 +140,7 @@ BY_QUERY = {
     "citing_count": CITING_COUNT,
     "top_cited": TOP_CITED,
     "top_citing": TOP_CITING,
+    "titled_top_citing": TITLED_TOP_CITING,
     "titled_citation_counts": TITLED_CITATION_COUNTS,
     "top_cited_titled": TOP_CITED_TITLED,
     "view_totals": VIEW_TOTALS,
