@@ -58,5 +58,5 @@ def test_weighted_heavy_hitters_meet_their_bounds(spark):
 def test_approx_distinct_is_close_and_ignores_repeats(spark):
     keys = [f"id{i}" for i in range(20000)] * 3
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    est = sketches.approx_distinct(df, F.col("k"), 0.01, "d").first()["d"]
+    est = sketches.approx_distinct(df, F.col("k"), 16, "d").first()["d"]
     assert abs(est - 20000) <= 0.02 * 20000

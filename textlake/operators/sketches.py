@@ -1,6 +1,6 @@
 """One-pass approximate answers: distinct counts and heavy hitters.
 
-``approx_distinct`` is Spark's HyperLogLog++ aggregate.  ``heavy_hitters``
+``approx_distinct`` is Spark's DataSketches HyperLogLog aggregate.  ``heavy_hitters``
 is a mergeable Misra-Gries summary: every task reduces its own rows to at
 most ``k`` counters, so the shuffle carries ``k`` rows per task however many
 distinct keys the data has, and summing the summaries per key gives
@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 from textlake.session import work_root
 
 
-def approx_distinct(df: DataFrame, key: Column, rsd: float = 0.01, name: str = "distinct") -> DataFrame:
-    """One row: the HyperLogLog++ estimate of the number of distinct ``key``.
+def approx_distinct(df: DataFrame, key: Column, lg_config_k: int = 16, name: str = "distinct") -> DataFrame:
+    """One row: a HyperLogLog estimate of the number of distinct ``key``.
 
-    ``rsd`` is the relative standard deviation of the estimate; repeated
-    values never raise it.  The sketch registers merge map-side, so each
-    task ships one fixed-size sketch.
+    The sketch has ``2 ** lg_config_k`` buckets; its relative standard
+    error is about ``1.04 / sqrt(2 ** lg_config_k)``, 0.4% at the default 16.
+    Repeated values never raise the estimate.  Each task builds one
+    fixed-size binary sketch (64 KB at 16) and only the sketches are
+    merged, however many rows or distinct values there are.
     """
-    return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias(name))
+    if not 4 <= lg_config_k <= 21:
+        raise ValueError("lg_config_k must be between 4 and 21")
+    sketch = F.hll_sketch_agg(key, lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def _summarise(k: int, weighted: bool):

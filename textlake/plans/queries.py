@@ -112,9 +112,9 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the distinct words (0.5% rsd)."""
+    """One row: a HyperLogLog estimate of the distinct words (about 0.4% standard error)."""
     words = _articles(spark, root).select(F.explode(lower_tokens("body")).alias("word"))
-    return sketches.approx_distinct(words, F.col("word"), 0.005, "distinct_words")
+    return sketches.approx_distinct(words, F.col("word"), 16, "distinct_words")
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -209,9 +209,9 @@ def top_cited_titled(spark: SparkSession, root: str, n: int = DEFAULT_N) -> Data
 
 
 def approx_distinct_cited(spark: SparkSession, root: str) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the distinct cited ids (0.5% rsd)."""
+    """One row: a HyperLogLog estimate of the distinct cited ids (about 0.4% standard error)."""
     cited = F.coalesce(F.col("cited"), F.lit(""))
-    return sketches.approx_distinct(_links(spark, root), cited, 0.005, "distinct_cited")
+    return sketches.approx_distinct(_links(spark, root), cited, 16, "distinct_cited")
 
 
 def approx_top_cited(spark: SparkSession, root: str) -> DataFrame:
