@@ -67,32 +67,46 @@ def _ascending(df: DataFrame, key: str) -> DataFrame:
 # ----------------------------------------------------------------- starters
 
 
-def start_citation_count(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_citation_count(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Running in-degree per cited id, written as update-mode changes."""
     links = read_stream(spark, source, "cite_links", max_files_per_trigger)
-    return sinks.start(graph.citation_count(links), output, checkpoint, "update")
+    return sinks.start(
+        graph.citation_count(links), output, checkpoint, "update", state_partitions=state_partitions
+    )
 
 
-def start_top_cited(spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None) -> StreamingQuery:
+def start_top_cited(
+    spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """The ``n`` most-cited ids, re-ranked over the running counts each batch."""
     links = read_stream(spark, source, "cite_links", max_files_per_trigger)
-    return sinks.start(_top(graph.citation_count(links), "cited", n), output, checkpoint, "complete")
+    return sinks.start(
+        _top(graph.citation_count(links), "cited", n), output, checkpoint, "complete", state_partitions=state_partitions
+    )
 
 
-def start_word_count(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_word_count(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Running corpus word count, written as update-mode changes."""
     docs = read_stream(spark, source, "article_text", max_files_per_trigger)
-    return sinks.start(text.word_count(docs), output, checkpoint, "update")
+    return sinks.start(text.word_count(docs), output, checkpoint, "update", state_partitions=state_partitions)
 
 
-def start_trigram_count(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_trigram_count(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Running case-kept trigram count, written as update-mode changes."""
     docs = read_stream(spark, source, "article_text", max_files_per_trigger)
-    return sinks.start(text.trigram_count(docs), output, checkpoint, "update")
+    return sinks.start(
+        text.trigram_count(docs), output, checkpoint, "update", state_partitions=state_partitions
+    )
 
 
 def start_line_search(
-    spark, source, checkpoint, output, needle=DEFAULT_NEEDLE, max_files_per_trigger=None
+    spark, source, checkpoint, output, needle=DEFAULT_NEEDLE, max_files_per_trigger=None, state_partitions=None
 ) -> StreamingQuery:
     """Distinct matching lines; each is emitted once, the first time it is seen.
 
@@ -104,17 +118,21 @@ def start_line_search(
     if needle:
         line_rows = line_rows.where(F.col("line").contains(F.lit(needle)))
     distinct = line_rows.dropDuplicates(["line"]).select("line", F.lit(1).cast("bigint").alias("n"))
-    return sinks.start(distinct, output, checkpoint, "append")
+    return sinks.start(distinct, output, checkpoint, "append", state_partitions=state_partitions)
 
 
-def start_index_outcomes(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_index_outcomes(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Running success and failure counts of index replies."""
     replies = read_stream(spark, source, "index_replies", max_files_per_trigger)
     counts = replies.groupBy(reply_outcome("response").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-    return sinks.start(counts, output, checkpoint, "update")
+    return sinks.start(counts, output, checkpoint, "update", state_partitions=state_partitions)
 
 
-def start_inverted_index(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_inverted_index(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Index segments: each batch writes the inverted index of its own rows.
 
     Segments hold sorted posting lists per word; the reader merges them.
@@ -127,16 +145,24 @@ def start_inverted_index(spark, source, checkpoint, output, max_files_per_trigge
     )
 
 
-def start_view_totals(spark, source, checkpoint, output, max_files_per_trigger=None) -> StreamingQuery:
+def start_view_totals(
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Running per-item view totals; late rows count, malformed counts fail."""
     rows = read_stream(spark, source, "view_counts", max_files_per_trigger)
-    return sinks.start(views.view_totals(rows), output, checkpoint, "update")
+    return sinks.start(
+        views.view_totals(rows), output, checkpoint, "update", state_partitions=state_partitions
+    )
 
 
-def start_top_n_views(spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None) -> StreamingQuery:
+def start_top_n_views(
+    spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None, state_partitions=None
+) -> StreamingQuery:
     """The ``n`` most viewed items, re-ranked over the running totals each batch."""
     rows = read_stream(spark, source, "view_counts", max_files_per_trigger)
-    return sinks.start(_top(views.view_totals(rows), "item", n), output, checkpoint, "complete")
+    return sinks.start(
+        _top(views.view_totals(rows), "item", n), output, checkpoint, "complete", state_partitions=state_partitions
+    )
 
 
 # ------------------------------------------------------------------ readers
@@ -154,8 +180,10 @@ def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, name: str, starter, root: str, table: str, **kwargs) -> tuple[str, str]:
+    """Run a job over one table in a fresh work folder; state gets one partition per core."""
     work = fresh_folder(spark, name)
     output, checkpoint = os.path.join(work, "output"), os.path.join(work, "checkpoint")
+    kwargs.setdefault("state_partitions", spark.sparkContext.defaultParallelism)
     sinks.run(starter(spark, table_path(root, table), checkpoint, output, **kwargs))
     return output, checkpoint
 

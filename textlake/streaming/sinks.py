@@ -46,6 +46,7 @@ def start(
     mode: str,
     query_name: str | None = None,
     transform=None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that writes each micro-batch to its own folder.
 
@@ -55,6 +56,12 @@ def start(
     query processes everything available now, in as many batches as the
     source's rate limits make, and then stops; starting it again with the
     same checkpoint resumes after the last committed batch.
+
+    ``state_partitions`` sets how many partitions the query's running state
+    is split into when the query first starts (the session's shuffle
+    partition count otherwise).  Spark records the number in the checkpoint,
+    so a restarted query keeps it.  The session setting is changed only
+    while the query is created, and restored before this returns.
     """
     write = _write_batch(output)
     if transform is not None:
@@ -66,7 +73,17 @@ def start(
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.foreachBatch(write).trigger(availableNow=True).start()
+    writer = writer.foreachBatch(write).trigger(availableNow=True)
+    if state_partitions is None:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, previous)
 
 
 def run(query: StreamingQuery) -> None:
