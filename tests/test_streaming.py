@@ -161,3 +161,29 @@ def test_streaming_query_ends_equal_to_its_batch_query(spark, data_dir, stream_n
 
     root = os.path.join(data_dir, "odd")
     assert _bag(getattr(jobs, stream_name)(spark, root)) == _bag(getattr(queries, batch_name)(spark, root))
+
+
+def test_compaction_keeps_results_and_later_batches(spark, scratch):
+    out = os.path.join(scratch, "out")
+    schema = "word string, n bigint"
+    write = sinks._write_batch(out)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 4)], [("a", 3), ("d", 1)]]
+    for i, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, schema), i)
+    assert sinks.compact(spark, out, lambda t: sinks.read_latest(spark, out, schema, ["word"], t)) == 2
+    for i, rows in enumerate(batches[3:], start=3):
+        write(spark.createDataFrame(rows, schema), i)
+    got = _bag(sinks.read_latest(spark, out, schema, ["word"]))
+    assert got == Counter({("a", 3): 1, ("b", 4): 1, ("c", 5): 1, ("d", 1): 1})
+    # The snapshot holds the three keys known at batch 2; two batches follow it.
+    assert sinks.read_all(spark, out, schema).count() == 3 + 3
+
+
+def test_index_compaction_merges_segments(spark, scratch):
+    first, second = _doc_batches()
+    landing, out = _two_stage(spark, scratch, jobs.start_inverted_index, "article_text", DOCS, first, [])
+    assert jobs.compact_inverted_index(spark, out) is not None
+    for rows in second:
+        _land(spark, landing, rows, DOCS)
+    sinks.run(jobs.start_inverted_index(spark, landing, os.path.join(scratch, "ckpt"), out, max_files_per_trigger=1))
+    assert _bag(jobs.read_inverted_index(spark, out)) == _bag(text.inverted_index(spark.read.parquet(landing)))

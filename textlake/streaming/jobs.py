@@ -168,14 +168,26 @@ def start_top_n_views(
 # ------------------------------------------------------------------ readers
 
 
+SEGMENT_SCHEMA = "word string, doc_ids array<string>"
+
+
+def merge_segments(segments: DataFrame) -> DataFrame:
+    """One sorted posting list per word from any number of index segments."""
+    merged = segments.select("word", F.explode("doc_ids").alias("doc_id")).groupBy("word")
+    return merged.agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+
+
 def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
     """Merge the written index segments into one posting list per word."""
-    segments = sinks.read_all(spark, output, "word string, doc_ids array<string>")
-    merged = segments.select("word", F.explode("doc_ids").alias("doc_id")).groupBy("word")
-    index = merged.agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    index = merge_segments(sinks.read_all(spark, output, SEGMENT_SCHEMA))
     return index.withColumn("postings", F.array_join("doc_ids", ", "))
 
 
+def compact_inverted_index(spark: SparkSession, output: str) -> int | None:
+    """Fold all index segments so far into one merged segment."""
+    return sinks.compact(spark, output, lambda t: merge_segments(sinks.read_all(spark, output, SEGMENT_SCHEMA, t)))
+
+
 # ------------------------------------------------- whole-table runs by name
 
 

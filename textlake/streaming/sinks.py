@@ -8,6 +8,8 @@ of a batch holds the same rows; readers take exactly one committed attempt
 per batch and ignore attempts that never committed.  Nothing is ever
 overwritten or deleted, and nothing is lost or counted twice across a stop
 and restart.  The readers turn the batches back into the current result.
+``compact`` folds everything up to a batch into one snapshot, so the readers
+of a long-running stream read the snapshot and the batches after it only.
 """
 
 from __future__ import annotations
@@ -103,17 +105,73 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         raise
 
 
-def _batches(spark: SparkSession, output: str, schema: str) -> DataFrame | None:
-    """Rows of one committed attempt per batch, with their ``batch_id``."""
+def _snapshots(output: str) -> str:
+    return os.path.join(output, "snapshots")
+
+
+def _snapshot_commits(output: str) -> str:
+    return os.path.join(output, "snapshot_commits")
+
+
+def committed_through(spark: SparkSession, output: str) -> int | None:
+    """The newest batch id with a committed attempt, or None before the first."""
+    commits = _read(spark, _commits(output), "committed boolean, batch_id bigint, attempt string")
+    if commits is None:
+        return None
+    row = commits.agg(F.max("batch_id")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _latest_snapshot(spark: SparkSession, output: str, through: int | None) -> tuple[int, str] | None:
+    """(upto, attempt) of the newest committed snapshot taken at or before ``through``."""
+    commits = _read(spark, _snapshot_commits(output), "committed boolean, upto bigint, attempt string")
+    if commits is None:
+        return None
+    if through is not None:
+        commits = commits.where(F.col("upto") <= through)
+    row = commits.orderBy(F.col("upto").desc(), F.col("attempt").asc()).select("upto", "attempt").first()
+    return None if row is None else (int(row["upto"]), row["attempt"])
+
+
+def _in_range(frame: DataFrame, after: int | None, through: int | None) -> DataFrame:
+    if after is not None:
+        frame = frame.where(F.col("batch_id") > after)
+    if through is not None:
+        frame = frame.where(F.col("batch_id") <= through)
+    return frame
+
+
+def _batches(
+    spark: SparkSession, output: str, schema: str, after: int | None = None, through: int | None = None
+) -> DataFrame | None:
+    """Rows of one committed attempt per batch in ``(after, through]``, with ``batch_id``.
+
+    The range is a filter on the partition column, so batches outside it
+    are pruned from the listing and never read.
+    """
     data = _read(spark, _data(output), f"{schema}, batch_id bigint, attempt string")
     commits = _read(spark, _commits(output), "committed boolean, batch_id bigint, attempt string")
     if data is None or commits is None:
         return None
+    data, commits = _in_range(data, after, through), _in_range(commits, after, through)
     # One row per batch: the number of batches, not of result rows.
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return data.join(chosen, ["batch_id", "attempt"]).drop("attempt")
 
 
+def _rows(spark: SparkSession, output: str, schema: str, through: int | None) -> DataFrame | None:
+    """The newest snapshot (as batch ``upto``) and every committed batch after it."""
+    snapshot = _latest_snapshot(spark, output, through)
+    after = None if snapshot is None else snapshot[0]
+    rows = _batches(spark, output, schema, after, through)
+    if snapshot is None:
+        return rows
+    upto, attempt = snapshot
+    path = os.path.join(_snapshots(output), f"upto={upto}", f"attempt={attempt}")
+    base = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("bigint"))
+    return base if rows is None else base.unionByName(rows)
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -122,9 +180,14 @@ def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def read_latest(spark: SparkSession, output: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key over an update-mode change log."""
-    rows = _batches(spark, output, schema)
+def read_latest(
+    spark: SparkSession, output: str, schema: str, keys: list[str], through: int | None = None
+) -> DataFrame:
+    """The newest row of every key over an update-mode change log.
+
+    ``through`` limits the result to batches up to that id.
+    """
+    rows = _rows(spark, output, schema, through)
     if rows is None:
         return _empty(spark, schema)
     values = [c for c in _names(schema) if c not in keys]
@@ -133,18 +196,41 @@ def read_latest(spark: SparkSession, output: str, schema: str, keys: list[str])
 
 
 def read_last_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The rows of the newest batch of a complete-mode result."""
-    rows = _batches(spark, output, schema)
-    if rows is None:
+    """The rows of the newest batch of a complete-mode result.
+
+    The newest batch id comes from the small commit log, so only that
+    batch's folder is read.
+    """
+    newest = committed_through(spark, output)
+    if newest is None:
         return _empty(spark, schema)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    # One row, so broadcasting it is bounded.
-    return rows.join(F.broadcast(newest), "batch_id").select(*_names(schema))
+    rows = _batches(spark, output, schema, newest - 1, newest)
+    return _empty(spark, schema) if rows is None else rows.select(*_names(schema))
 
 
-def read_all(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """Every row written by an append-mode query."""
-    rows = _batches(spark, output, schema)
+def read_all(spark: SparkSession, output: str, schema: str, through: int | None = None) -> DataFrame:
+    """Every row written by an append-mode query (up to batch ``through``)."""
+    rows = _rows(spark, output, schema, through)
     if rows is None:
         return _empty(spark, schema)
     return rows.select(*_names(schema))
+
+
+def compact(spark: SparkSession, output: str, current) -> int | None:
+    """Write the result through the newest committed batch as one snapshot.
+
+    ``current(through)`` must return that result in the sink's schema (for
+    example ``lambda t: read_latest(spark, out, schema, keys, t)``).  The
+    snapshot goes to a new folder and is committed with a marker after it is
+    written, so readers switch to it atomically and from then on read only
+    the snapshot and later batches.  Nothing is deleted; the stream may keep
+    running while this runs.  Returns the batch id the snapshot covers.
+    """
+    through = committed_through(spark, output)
+    if through is None:
+        return None
+    where = f"upto={through}/attempt={uuid.uuid4().hex}"
+    current(through).write.mode("errorifexists").parquet(os.path.join(_snapshots(output), where))
+    marker = spark.createDataFrame([(True,)], "committed boolean")
+    marker.write.mode("errorifexists").parquet(os.path.join(_snapshot_commits(output), where))
+    return through
