@@ -80,3 +80,20 @@ def test_hot_join_key_is_split_when_nothing_is_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+LAZY_QUERIES = [
+    name
+    for name in dir(queries)
+    if not name.startswith("_")
+    and callable(getattr(queries, name))
+    and getattr(getattr(queries, name), "__module__", "") == queries.__name__
+    and name not in {"key_sort", "key_value_export", "sequence_file_compressed", "index_upsert"}
+    and not name.startswith("approx_top")
+]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
+def test_no_query_pairs_rows_without_a_key(spark, data_dir, name):
+    plan = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
