@@ -44,14 +44,15 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 def upsert(spark: SparkSession, table: str, loads: DataFrame, buckets: int | None = None) -> int:
     """Merge ``loads`` into the table; later loads of an id replace it.
 
-    Returns the new version number.  ``buckets`` sets how many files the new
-    version is hash-partitioned into by id (the session's shuffle partition
-    count when None).
+    Returns the new version number.  With ``buckets`` the new version is
+    hash-partitioned by id into that many files; by default the merge output
+    is written as it comes, which spares a shuffle of the whole table.
     """
     version = current_version(spark, table)
     current = None if version is None else read_current(spark, table)
     merged = merge_documents(current, loads)
-    merged = merged.repartition(buckets, "doc_id") if buckets else merged.repartition("doc_id")
+    if buckets:
+        merged = merged.repartition(buckets, "doc_id")
     new_version = 0 if version is None else version + 1
     merged.write.mode("errorifexists").parquet(os.path.join(table, f"version={new_version}"))
     commit = spark.createDataFrame([(new_version,)], "version bigint")
