@@ -103,3 +103,19 @@ def test_join_handles_a_hot_key(spark):
     titles = spark.createDataFrame([("Hot", "17"), ("Hot again", "17"), ("Cold", "18")], "title string, doc_id string")
     got = joins.join_titles(titles, counts, "item").groupBy("label").agg(F.count(F.lit(1)).alias("c"))
     assert dict(got.collect()) == {"Hot[17]": 3000, "Hot again[17]": 3000, "Cold[18]": 1}
+
+
+def test_top_n_can_list_in_rank_order(spark):
+    counts = spark.createDataFrame([("a", 5), ("b", 4), ("c", 6)], "k string, n bigint")
+    assert [r.k for r in ranking.top_n(counts, "k", 2, ascending=False).collect()] == ["c", "a"]
+
+
+def test_search_documents_and_top_cited_operators(spark):
+    docs = spark.createDataFrame(
+        [("1", "aaaaa bb"), ("2", "AA aa"), ("2", "aa aa"), ("3", "bb cc"), ("4", "baab")], "doc_id string, body string"
+    )
+    titles = spark.createDataFrame([("Alpha", "1"), ("Beta", "2"), ("Gamma", "3")], "title string, doc_id string")
+    got = sorted(tuple(r) for r in search.search_documents(docs, titles, "aa", 3).collect())
+    assert got == [("Alpha[1]", 2), ("Beta[2]", 3)]
+    edges = spark.createDataFrame(EDGES[:-1], "citing string, cited string")
+    assert [tuple(r) for r in graph.top_cited(edges, 2).collect()] == [("y", 2), ("x", 4)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def top_n(counts: DataFrame, key: str, n: int = 10, count_col: str = "n") -> DataFrame:
+def top_n(counts: DataFrame, key: str, n: int = 10, count_col: str = "n", ascending: bool = True) -> DataFrame:
     """The ``n`` rows with the largest count, listed smallest count first.
 
     Ties are broken by key ascending (UTF-8 byte order for strings), so the
@@ -14,9 +14,11 @@ def top_n(counts: DataFrame, key: str, n: int = 10, count_col: str = "n") -> Dat
     top-k: each task keeps its own best ``n`` rows and only those are merged,
     so at most ``n`` rows per task cross the network.  The winners are then
     listed in the reverse of their rank: smallest count first, the top row
-    last.
+    last; ``ascending=False`` lists them in rank order instead.
     """
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"N must be a positive integer, got {n!r}")
     winners = counts.orderBy(F.col(count_col).desc(), F.col(key).asc()).limit(n)
+    if not ascending:
+        return winners.select(key, count_col)
     return winners.orderBy(F.col(count_col).asc(), F.col(key).desc()).select(key, count_col)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlake.functions.text import count_occurrences, lines
+from textlake.operators.joins import join_titles
+from textlake.operators.ranking import top_n
 
 
 def grep_lines(docs: DataFrame, needle: str, text_col: str = "body") -> DataFrame:
@@ -33,3 +35,17 @@ def document_hits(
     hits = count_occurrences(text_col, needle)
     per_row = docs.select(F.col(id_col).alias("doc_id"), hits.alias("k"))
     return per_row.groupBy("doc_id").agg(F.sum("k").cast("bigint").alias("n"))
+
+
+def search_documents(
+    docs: DataFrame, titles: DataFrame, needle: str, n: int = 10, id_col: str = "doc_id", text_col: str = "body"
+) -> DataFrame:
+    """``(label, n)``: ranked search, the ``n`` ids with most hits labelled ``title[id]``.
+
+    Hits are counted and the winners chosen before the join, so an untitled
+    winner is dropped and not replaced; an id with several titles gives one
+    row per title.  The winners, at most ``n`` rows, are broadcast to the
+    title scan.
+    """
+    winners = top_n(document_hits(docs, needle, id_col, text_col), "doc_id", n)
+    return join_titles(titles, winners, "doc_id", small_counts=True)

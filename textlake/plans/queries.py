@@ -150,8 +150,7 @@ def ranked_search(
     dropped, not replaced.  The winners are at most ``n`` rows, so they are
     broadcast to the title scan and the titles are never shuffled.
     """
-    top = ranking.top_n(search.document_hits(_articles(spark, root), needle), "doc_id", n)
-    return joins.join_titles(_titles(spark, root), top, "doc_id", small_counts=True)
+    return search.search_documents(_articles(spark, root), _titles(spark, root), needle, n)
 
 
 def search_hits_titled(spark: SparkSession, root: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
@@ -194,7 +193,7 @@ def titled_top_citing(spark: SparkSession, root: str, n: int = DEFAULT_N) -> Dat
 
 def top_cited(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """The ``n`` most-cited ids, smallest count first."""
-    return ranking.top_n(graph.citation_count(_links(spark, root)), "cited", n)
+    return graph.top_cited(_links(spark, root), n)
 
 
 def titled_citation_counts(spark: SparkSession, root: str) -> DataFrame:
