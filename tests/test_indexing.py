@@ -92,3 +92,39 @@ def test_upsert_replaces_and_reruns_add_nothing(spark, scratch):
     assert index_table.upsert(spark, table, indexing.index_requests(second)) == 2
     now = {r.doc_id: json.loads(r.payload)["body"] for r in index_table.read_current(spark, table).collect()}
     assert now == {"1": "a", "2": "new", "3": "c"}
+
+
+def test_http_transport_ships_without_a_connection_and_reconnects_once():
+    import http.client
+    import pickle
+
+    transport = indexing.HttpTransport("index.invalid", 9200)
+    transport.open()
+    copy = pickle.loads(pickle.dumps(transport))
+    assert copy._conn is None and copy.host == "index.invalid"
+    transport.close()
+
+    class DropsFirst:
+        """Stands in for a connection the server closed while idle (made up for the test)."""
+
+        calls = 0
+
+        def request(self, *args, **kwargs):
+            DropsFirst.calls += 1
+            if DropsFirst.calls == 1:
+                raise http.client.RemoteDisconnected("closed")
+
+        def getresponse(self):
+            class Reply:
+                def read(self):
+                    return b'{"successful":1,"failed":0}'
+
+            return Reply()
+
+        def close(self):
+            pass
+
+    transport.open = lambda: setattr(transport, "_conn", DropsFirst())
+    transport.open()
+    assert transport.put("/wikipedia/doc/1", "{}") == '{"successful":1,"failed":0}'
+    assert DropsFirst.calls == 2

@@ -106,8 +106,10 @@ class HttpTransport:
     """HTTP PUT of JSON documents to ``host:port``, one connection per task.
 
     An HTTP error status is returned as a reply (and so counts as a failed
-    load); a connection error raises, failing the task so Spark retries it.
-    Re-sending is safe because a PUT by id replaces the document.
+    load).  A server may close an idle keep-alive connection, so a request
+    whose connection drops is sent once more on a fresh connection; a second
+    failure raises, failing the task so Spark retries it.  Re-sending is safe
+    because a PUT by id replaces the document.
     """
 
     def __init__(self, host: str, port: int = 9200, timeout: float = 30.0):
@@ -122,11 +124,20 @@ class HttpTransport:
         self._conn = http.client.HTTPConnection(self.host, self.port, timeout=self.timeout)
 
     def put(self, path: str, payload: str) -> str:
-        self._conn.request(
-            "PUT", path, body=payload.encode("utf-8"), headers={"Content-Type": "application/json; charset=utf-8"}
-        )
-        reply = self._conn.getresponse()
-        return reply.read().decode("utf-8", errors="replace")
+        import http.client
+
+        body = payload.encode("utf-8")
+        headers = {"Content-Type": "application/json; charset=utf-8"}
+        for attempt in (1, 2):
+            try:
+                self._conn.request("PUT", path, body=body, headers=headers)
+                return self._conn.getresponse().read().decode("utf-8", errors="replace")
+            except (http.client.RemoteDisconnected, ConnectionResetError, BrokenPipeError):
+                if attempt == 2:
+                    raise
+                self.close()
+                self.open()
+        raise AssertionError("unreachable")
 
     def close(self) -> None:
         if self._conn is not None:
