@@ -128,8 +128,10 @@ def inverted_index(
 def document_frequency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "body") -> DataFrame:
     """``(word, n)``: the number of distinct ids with a row containing the word.
 
-    Distinct (word, id) pairs are aggregated first, partially in each task,
-    so repeated and continuation rows never raise a count.
+    Spark plans the distinct count in stages keyed by (word, id) and then by
+    word, de-duplicating pairs in each task first, so repeated and
+    continuation rows never raise a count and a hot id costs one pair per
+    word and task.
     """
-    pairs = row_word_pairs(docs, id_col, text_col).distinct()
-    return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = row_word_pairs(docs, id_col, text_col)
+    return pairs.groupBy("word").agg(F.count_distinct("doc_id").alias("n"))
