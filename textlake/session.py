@@ -61,9 +61,10 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="textlake-work-")
-    spark.conf.set("spark.checkpoint.dir", local)
+    # Spark places checkpoints in a new sub-folder of this one; later calls
+    # find the folder again through the context's checkpoint setting.
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
