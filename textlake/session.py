@@ -27,18 +27,26 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "textlake", master: str | None = None, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the library's settings plus ``conf``.
+def build_session(
+    app_name: str = "textlake",
+    master: str | None = None,
+    settings: dict[str, str] | None = None,
+    **conf: str,
+) -> SparkSession:
+    """Create (or reuse) a session with the library's settings plus yours.
 
-    Keyword names use ``_`` for ``.``: ``spark_sql_shuffle_partitions="64"``.
+    ``settings`` maps Spark keys to values and wins over the defaults.  As a
+    shorthand, keyword names may use ``_`` for ``.``:
+    ``spark_sql_shuffle_partitions="64"``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    merged = dict(DEFAULT_CONF)
+    merged.update({key.replace("_", "."): value for key, value in conf.items()})
+    merged.update(settings or {})
+    for key, value in merged.items():
         builder = builder.config(key, value)
-    for key, value in conf.items():
-        builder = builder.config(key.replace("_", "."), value)
     return builder.getOrCreate()
 
 
