@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textlake.functions.values import reply_outcome
 from textlake.operators import graph, text, views
 from textlake.session import fresh_folder
-from textlake.sources.tables import SCHEMAS, table_path
+from textlake.sources.tables import SCHEMAS, read_table, table_path
 from textlake.streaming import sinks
 
 DEFAULT_NEEDLE = "ea"
@@ -43,15 +43,24 @@ def _as_glob(path: str) -> str:
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
-def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
+) -> DataFrame:
     """A file stream over ``source`` (a Parquet file or folder) with a table's schema.
 
     ``max_files_per_trigger`` caps how many new files one micro-batch takes.
+    ``spread_to`` deals each micro-batch's rows round-robin to that many
+    tasks, for CPU-heavy text work on inputs that arrive in few, large files.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_as_glob(source))
+    stream = reader.load(_as_glob(source))
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def _top(counts: DataFrame, key: str, n: int) -> DataFrame:
@@ -88,32 +97,39 @@ def start_top_cited(
 
 
 def start_word_count(
-    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
     """Running corpus word count, written as update-mode changes."""
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
     return sinks.start(text.word_count(docs), output, checkpoint, "update", state_partitions=state_partitions)
 
 
 def start_trigram_count(
-    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
     """Running case-kept trigram count, written as update-mode changes."""
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
     return sinks.start(
         text.trigram_count(docs), output, checkpoint, "update", state_partitions=state_partitions
     )
 
 
 def start_line_search(
-    spark, source, checkpoint, output, needle=DEFAULT_NEEDLE, max_files_per_trigger=None, state_partitions=None
+    spark,
+    source,
+    checkpoint,
+    output,
+    needle=DEFAULT_NEEDLE,
+    max_files_per_trigger=None,
+    state_partitions=None,
+    spread_to=None,
 ) -> StreamingQuery:
     """Distinct matching lines; each is emitted once, the first time it is seen.
 
     The de-duplication state holds the matching lines seen so far, which is
     exactly the result, so it grows with the answer and not with the input.
     """
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
     line_rows = text.text_lines(docs).select("line")
     if needle:
         line_rows = line_rows.where(F.col("line").contains(F.lit(needle)))
@@ -131,7 +147,7 @@ def start_index_outcomes(
 
 
 def start_inverted_index(
-    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
+    spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
     """Index segments: each batch writes the inverted index of its own rows.
 
@@ -139,7 +155,7 @@ def start_inverted_index(
     Nothing is kept in streaming state, so a common word's growing list is
     never rewritten batch after batch.
     """
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
     return sinks.start(
         docs, output, checkpoint, "append", transform=lambda batch: text.inverted_index(batch).drop("postings")
     )
@@ -200,6 +216,12 @@ def _run(spark: SparkSession, name: str, starter, root: str, table: str, **kwarg
     return output, checkpoint
 
 
+def _text_spread(spark: SparkSession, root: str) -> int | None:
+    """Cores to spread the corpus over, when its files scan as fewer tasks than that."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if read_table(spark, root, "article_text").rdd.getNumPartitions() < cores else None
+
+
 def streaming_citation_count(spark: SparkSession, root: str) -> DataFrame:
     """``(cited, n)`` maintained over a stream of citation links."""
     out, _ = _run(spark, "stream-citations", start_citation_count, root, "cite_links")
@@ -214,19 +236,19 @@ def streaming_top_cited(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """``(word, n)`` maintained over a stream of article rows."""
-    out, _ = _run(spark, "stream-words", start_word_count, root, "article_text")
+    out, _ = _run(spark, "stream-words", start_word_count, root, "article_text", spread_to=_text_spread(spark, root))
     return sinks.read_latest(spark, out, "word string, n bigint", ["word"])
 
 
 def streaming_trigram_count(spark: SparkSession, root: str) -> DataFrame:
     """``(trigram, n)`` maintained over a stream of article rows."""
-    out, _ = _run(spark, "stream-trigrams", start_trigram_count, root, "article_text")
+    out, _ = _run(spark, "stream-trigrams", start_trigram_count, root, "article_text", spread_to=_text_spread(spark, root))
     return sinks.read_latest(spark, out, "trigram string, n bigint", ["trigram"])
 
 
 def streaming_line_search(spark: SparkSession, root: str) -> DataFrame:
     """``(line, 1)`` for distinct matching lines collected over a stream."""
-    out, _ = _run(spark, "stream-lines", start_line_search, root, "article_text")
+    out, _ = _run(spark, "stream-lines", start_line_search, root, "article_text", spread_to=_text_spread(spark, root))
     return sinks.read_all(spark, out, "line string, n bigint")
 
 
@@ -238,7 +260,7 @@ def streaming_index_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_inverted_index(spark: SparkSession, root: str) -> DataFrame:
     """``(word, doc_ids, postings)`` grown segment by segment over a stream."""
-    out, _ = _run(spark, "stream-index", start_inverted_index, root, "article_text")
+    out, _ = _run(spark, "stream-index", start_inverted_index, root, "article_text", spread_to=_text_spread(spark, root))
     return read_inverted_index(spark, out)
 
 
