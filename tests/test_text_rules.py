@@ -143,3 +143,17 @@ def test_trigram_total_is_tokens_minus_two_per_line(spark, bodies):
     counts = text.trigram_count(_docs(spark, bodies)).collect()
     expected = sum(max(0, len(_py_tokens(line)) - 2) for b in bodies for line in _py_lines(b))
     assert sum(r.n for r in counts) == expected
+
+
+def test_bucketed_index_splits_each_list_without_loss(spark, data_dir):
+    import os
+    from collections import defaultdict
+
+    docs = spark.read.parquet(os.path.join(data_dir, "odd", "article_text.parquet"))
+    whole = {r.word: r.doc_ids for r in text.inverted_index(docs).collect()}
+    parts = defaultdict(list)
+    for r in text.inverted_index(docs, buckets=4).collect():
+        assert r.doc_ids == sorted(r.doc_ids, key=lambda d: d.encode())
+        assert 0 <= r.bucket < 4
+        parts[r.word] += r.doc_ids
+    assert {w: sorted(ids, key=lambda d: d.encode()) for w, ids in parts.items()} == whole
