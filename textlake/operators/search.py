@@ -18,6 +18,10 @@ def grep_lines(docs: DataFrame, needle: str, text_col: str = "body") -> DataFram
     every line.  The filter runs before the shuffle and the distinct is
     combined map-side, so only distinct matching lines of each task move.
     """
+    if needle:
+        # A line can only hold the needle if its text does, so texts without
+        # it are dropped before they are cut into lines.
+        docs = docs.where(F.col(text_col).contains(F.lit(needle)))
     line_rows = docs.select(F.explode(lines(text_col)).alias("line"))
     if needle:
         line_rows = line_rows.where(F.col("line").contains(F.lit(needle)))

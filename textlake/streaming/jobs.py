@@ -130,6 +130,8 @@ def start_line_search(
     exactly the result, so it grows with the answer and not with the input.
     """
     docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
+    if needle:
+        docs = docs.where(F.col("body").contains(F.lit(needle)))
     line_rows = text.text_lines(docs).select("line")
     if needle:
         line_rows = line_rows.where(F.col("line").contains(F.lit(needle)))
