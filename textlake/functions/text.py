@@ -85,13 +85,16 @@ def count_occurrences(text: str | Column, needle: str) -> Column:
 
     ``replace`` removes every match scanning left to right, each match
     resuming after the previous one, so the number of removed characters
-    divided by the needle's length is the match count.
+    divided by the needle's length is the match count.  Texts without the
+    needle are answered 0 by a plain ``contains`` test, which stops at the
+    first match and copies nothing.
     """
     if not needle:
         raise ValueError("the needle must not be empty")
     body = text_or_empty(text)
     removed = F.length(body) - F.length(F.replace(body, F.lit(needle), F.lit("")))
-    return F.floor(removed / F.lit(len(needle))).cast("bigint")
+    hits = F.floor(removed / F.lit(len(needle))).cast("bigint")
+    return F.when(body.contains(F.lit(needle)), hits).otherwise(F.lit(0).cast("bigint"))
 
 
 def label(title: str | Column, doc_id: str | Column) -> Column:
