@@ -1,9 +1,9 @@
 """Loading a corpus into a search index: requests, delivery, outcomes, merges.
 
 The request table and the reply analyses are plain DataFrame expressions.
-Delivery (``load_documents``) is the one place where rows pass through
-Python: each task opens one connection through a pluggable transport and
-sends its own partition, so loads run in parallel with no shuffle.
+Delivery (``load_documents``) passes rows through Python, since it talks
+to a server: each task opens one connection through a pluggable transport
+and sends its own partition, so loads run in parallel with no shuffle.
 """
 
 from __future__ import annotations
