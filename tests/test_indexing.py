@@ -128,3 +128,26 @@ def test_http_transport_ships_without_a_connection_and_reconnects_once():
     transport.open()
     assert transport.put("/wikipedia/doc/1", "{}") == '{"successful":1,"failed":0}'
     assert DropsFirst.calls == 2
+
+
+class EchoIndex:
+    """Replies with the path it was sent, so replies can be matched to rows (made up for the test)."""
+
+    def open(self):
+        self.connection = object()
+
+    def put(self, path, payload):
+        assert self.connection is not None
+        return json.dumps({"path": path, "successful": 1, "failed": 0})
+
+    def close(self):
+        self.connection = None
+
+
+def test_concurrent_load_keeps_replies_with_their_rows(spark, scratch):
+    docs = spark.createDataFrame([(str(i), f"text {i}") for i in range(200)], "doc_id string, body string").repartition(3)
+    out = os.path.join(scratch, "replies")
+    indexing.load_documents(indexing.index_requests(docs), EchoIndex(), concurrency=8).write.parquet(out)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 200 and len({r.doc_id for r in rows}) == 200
+    assert all(json.loads(r.response)["path"] == r.path == f"/wikipedia/doc/{r.doc_id}" for r in rows)

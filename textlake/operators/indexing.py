@@ -148,24 +148,58 @@ class HttpTransport:
         return {"host": self.host, "port": self.port, "timeout": self.timeout, "_conn": None}
 
 
-def load_documents(requests: DataFrame, transport: Transport) -> DataFrame:
+def load_documents(requests: DataFrame, transport: Transport, concurrency: int = 1) -> DataFrame:
     """``(doc_id, path, response)``: send every request, one PUT per document.
 
-    Runs as ``mapInPandas``: each task opens one connection and sends the
-    rows of its own partition, so the load is parallel and needs no shuffle.
+    Runs as ``mapInPandas``: each task sends the rows of its own partition,
+    so the load is parallel and needs no shuffle.  With ``concurrency`` above
+    1 a task keeps that many requests in flight, each thread on its own copy
+    of the transport (its own connection); replies stay with their rows.
     Delivery is at least once (a retried task sends its rows again).  The
     result should be written once and read back, since every evaluation of
     this DataFrame sends the documents again.
     """
+    if concurrency < 1:
+        raise ValueError("concurrency must be at least 1")
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport.open()
+        import copy
+        import threading
+        from concurrent.futures import ThreadPoolExecutor
+
+        def result(batch: pd.DataFrame, replies: list[str]) -> pd.DataFrame:
+            return pd.DataFrame({"doc_id": batch["doc_id"], "path": batch["path"], "response": replies})
+
+        if concurrency == 1:
+            transport.open()
+            try:
+                for batch in batches:
+                    yield result(batch, [transport.put(p, b) for p, b in zip(batch["path"], batch["payload"])])
+            finally:
+                transport.close()
+            return
+
+        local = threading.local()
+        opened = []
+        lock = threading.Lock()
+
+        def put(request: tuple[str, str]) -> str:
+            own = getattr(local, "transport", None)
+            if own is None:
+                own = copy.copy(transport)
+                own.open()
+                local.transport = own
+                with lock:
+                    opened.append(own)
+            return own.put(*request)
+
         try:
-            for batch in batches:
-                replies = [transport.put(p, b) for p, b in zip(batch["path"], batch["payload"])]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "path": batch["path"], "response": replies})
+            with ThreadPoolExecutor(concurrency) as pool:
+                for batch in batches:
+                    yield result(batch, list(pool.map(put, zip(batch["path"], batch["payload"]))))
         finally:
-            transport.close()
+            for own in opened:
+                own.close()
 
     schema = "doc_id string, path string, response string"
     return requests.select("doc_id", "path", "payload").mapInPandas(send, schema)

@@ -148,17 +148,23 @@ def key_value_export_job(spark: SparkSession, table: DataFrame, output: str) ->
 
 
 def index_load_job(
-    spark: SparkSession, corpus: str, output: str, host: str, port: int = 9200, transport=None
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    host: str,
+    port: int = 9200,
+    transport=None,
+    concurrency: int = 1,
 ) -> dict[str, int]:
     """Load every corpus record into a search index, one PUT per document.
 
-    Each task sends its own rows over one connection (``HttpTransport`` to
-    ``host:port`` unless another transport is given).  The replies are
+    Each task sends its own rows (``HttpTransport`` to ``host:port`` unless
+    another transport is given), with ``concurrency`` requests in flight.  The replies are
     written once to ``output``, so counting them never sends a document
     again; the success and failure counts are returned.
     """
     sender = transport if transport is not None else indexing.HttpTransport(host, port)
-    replies = indexing.load_documents(indexing.index_requests(read_corpus(spark, corpus)), sender)
+    replies = indexing.load_documents(indexing.index_requests(read_corpus(spark, corpus)), sender, concurrency)
     replies.write.mode("errorifexists").parquet(output)
     outcomes = dict(indexing.index_outcomes(spark.read.parquet(output)).collect())
     return {"success": int(outcomes.get("success", 0)), "fail": int(outcomes.get("fail", 0))}

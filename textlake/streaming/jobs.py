@@ -37,9 +37,9 @@ def _as_glob(path: str) -> str:
     file; a glob path has no base folder, so the stream accepts a file as
     well as a folder of files.
     """
-    if any(ch in path for ch in "*?[{"):
-        return path
     trimmed = path.rstrip("/")
+    if any(ch in trimmed for ch in "*?[]{}\\") or not trimmed:
+        return path
     return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
