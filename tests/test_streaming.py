@@ -187,3 +187,22 @@ def test_index_compaction_merges_segments(spark, scratch):
         _land(spark, landing, rows, DOCS)
     sinks.run(jobs.start_inverted_index(spark, landing, os.path.join(scratch, "ckpt"), out, max_files_per_trigger=1))
     assert _bag(jobs.read_inverted_index(spark, out)) == _bag(text.inverted_index(spark.read.parquet(landing)))
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, landing, [("a", "x"), ("b", "x")], LINKS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = os.path.join(scratch, "out")
+    sinks.run(jobs.start_citation_count(spark, landing, os.path.join(scratch, "ckpt"), out, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert _bag(sinks.read_latest(spark, out, "cited string, n bigint", ["cited"])) == Counter({("x", 2): 1})
+    state = os.path.join(scratch, "ckpt", "state", "0")
+    assert sorted(d for d in os.listdir(state) if d.isdigit()) == ["0", "1", "2"]
+
+
+def test_single_paths_become_globs_that_match_only_themselves():
+    assert jobs._as_glob("/data/cite_links.parquet") == "/data/cite_links.parque[t]"
+    assert jobs._as_glob("/data/landing/") == "/data/landin[g]"
+    assert jobs._as_glob("/data/*.parquet") == "/data/*.parquet"
+    assert jobs._as_glob("/data/odd]") == "/data/odd]"
