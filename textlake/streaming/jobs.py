@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textlake.functions.values import reply_outcome
 from textlake.operators import graph, text, views
 from textlake.session import fresh_folder
-from textlake.sources.tables import SCHEMAS, read_table, table_path
+from textlake.sources.tables import SCHEMAS, read_table, spread_target, table_path
 from textlake.streaming import sinks
 
 DEFAULT_NEEDLE = "ea"
@@ -219,9 +219,8 @@ def _run(spark: SparkSession, name: str, starter, root: str, table: str, **kwarg
 
 
 def _text_spread(spark: SparkSession, root: str) -> int | None:
-    """Cores to spread the corpus over, when its files scan as fewer tasks than that."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if read_table(spark, root, "article_text").rdd.getNumPartitions() < cores else None
+    """Tasks to spread the corpus stream over, by the same rule as batch scans."""
+    return spread_target(read_table(spark, root, "article_text"))
 
 
 def streaming_citation_count(spark: SparkSession, root: str) -> DataFrame:
