@@ -97,3 +97,13 @@ LAZY_QUERIES = [
 def test_no_query_pairs_rows_without_a_key(spark, data_dir, name):
     plan = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_only_thin_scans_are_spread(spark):
+    from textlake.sources.tables import MAX_SPREAD, spread_target
+
+    cores = spark.sparkContext.defaultParallelism
+    thin = spark.range(100).coalesce(1)
+    assert spread_target(thin) == min(cores, MAX_SPREAD)
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_target(wide) is None
