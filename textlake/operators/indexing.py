@@ -123,21 +123,21 @@ class HttpTransport:
 
         self._conn = http.client.HTTPConnection(self.host, self.port, timeout=self.timeout)
 
+    def _send(self, path: str, body: bytes) -> str:
+        headers = {"Content-Type": "application/json; charset=utf-8"}
+        self._conn.request("PUT", path, body=body, headers=headers)
+        return self._conn.getresponse().read().decode("utf-8", errors="replace")
+
     def put(self, path: str, payload: str) -> str:
         import http.client
 
         body = payload.encode("utf-8")
-        headers = {"Content-Type": "application/json; charset=utf-8"}
-        for attempt in (1, 2):
-            try:
-                self._conn.request("PUT", path, body=body, headers=headers)
-                return self._conn.getresponse().read().decode("utf-8", errors="replace")
-            except (http.client.RemoteDisconnected, ConnectionResetError, BrokenPipeError):
-                if attempt == 2:
-                    raise
-                self.close()
-                self.open()
-        raise AssertionError("unreachable")
+        try:
+            return self._send(path, body)
+        except (http.client.RemoteDisconnected, ConnectionResetError, BrokenPipeError):
+            self.close()
+            self.open()
+            return self._send(path, body)
 
     def close(self) -> None:
         if self._conn is not None:
