@@ -50,6 +50,13 @@ def test_sequence_file_round_trip(spark, scratch, compress):
     with open(part, "rb") as f:
         header = f.read(200)
     assert header[:3] == b"SEQ"
+    # After the magic and version come the key and value class names, each a
+    # one-byte length and the name, then the compressed and block flags.
+    text_class = b"org.apache.hadoop.io.Text"
+    names = bytes([len(text_class)]) + text_class
+    assert header[4 : 4 + 2 * len(names)] == names * 2
+    flags = header[4 + 2 * len(names) : 6 + 2 * len(names)]
+    assert flags == (b"\x01\x01" if compress else b"\x00\x00")
     assert (b"DefaultCodec" in header) == compress
     with pytest.raises(Py4JJavaError):
         files.write_sequence_file(df, out)
