@@ -107,3 +107,8 @@ def test_only_thin_scans_are_spread(spark):
     assert spread_target(thin) == min(cores, MAX_SPREAD)
     wide = spark.range(100).repartition(cores * 2)
     assert spread_target(wide) is None
+
+
+def test_line_search_filters_texts_in_the_scan(spark, sf):
+    plan = _plan(queries.line_search(spark, sf))
+    assert "Contains(body" in plan.split("FileScan")[1]
