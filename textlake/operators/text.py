@@ -3,10 +3,10 @@
 Each operator is a lazy DataFrame-to-DataFrame function over a corpus with an
 id column and a text column (names are keyword arguments, so the operators
 chain with ``DataFrame.transform``).  Tokenising, lower-casing and trigram
-building are array expressions evaluated inside one whole-stage-codegen
-stage next to the scan; every grouped result is a hash aggregation with a
-map-side partial aggregate, so a hot id or a frequent word is combined in
-each task before the shuffle and only one row per key and task crosses it.
+building are built-in array expressions, evaluated in one whole-stage-codegen
+stage together with the generator and the partial aggregate; every grouped
+result is combined map-side, so a hot id or a frequent word costs one row
+per key and task in the shuffle.
 """
 
 from __future__ import annotations
