@@ -112,3 +112,14 @@ def test_only_thin_scans_are_spread(spark):
 def test_line_search_filters_texts_in_the_scan(spark, sf):
     plan = _plan(queries.line_search(spark, sf))
     assert "Contains(body" in plan.split("FileScan")[1]
+
+
+def test_tokenising_and_partial_count_share_one_codegen_stage(spark, sf):
+    import re
+
+    df = queries.word_count(spark, sf)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    generate = re.search(r"\*\((\d+)\) Generate explode", final)
+    partial = re.search(r"\*\((\d+)\) HashAggregate\(keys=\[word#\d+\], functions=\[partial_count", final)
+    assert generate and partial and generate.group(1) == partial.group(1)
