@@ -86,7 +86,11 @@ def trigram_count(docs: DataFrame, text_col: str = "body") -> DataFrame:
     tokens gives ``k - 2`` of them.
     """
     line_tokens = docs.select(F.explode(lines(text_col)).alias("line")).select(tokens("line").alias("t"))
-    starts = line_tokens.select("t", F.posexplode("t").alias("pos", "first"))
+    # The outer form keeps the optimizer from inferring a "non-empty" filter
+    # that it would push below the tokenising projection, splitting every
+    # line twice; a line without tokens yields a NULL position, which the
+    # position test below drops.
+    starts = line_tokens.select("t", F.posexplode_outer("t").alias("pos", "first"))
     grams = starts.where(F.col("pos") < F.size("t") - 2).select(trigram_at(F.col("t"), F.col("pos")).alias("trigram"))
     return grams.groupBy("trigram").agg(F.count(F.lit(1)).alias("n"))
 
