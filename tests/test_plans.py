@@ -123,3 +123,10 @@ def test_tokenising_and_partial_count_share_one_codegen_stage(spark, sf):
     generate = re.search(r"\*\((\d+)\) Generate explode", final)
     partial = re.search(r"\*\((\d+)\) HashAggregate\(keys=\[word#\d+\], functions=\[partial_count", final)
     assert generate and partial and generate.group(1) == partial.group(1)
+
+
+def test_trigrams_split_each_line_once(spark, sf):
+    df = queries.trigram_count(spark, sf)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("split(line") == 1
