@@ -2,7 +2,7 @@
 
 Every function takes a session and the folder that holds the tables
 (``<root>/<table>.parquet``) and returns a lazy DataFrame; nothing is
-collected.  The ones whose contract is a file layout (sorted sequence
+collected.  The ones whose result is a file layout (sorted sequence
 files, text export) write into a fresh folder under the session's shared
 work folder and return what they wrote, read back.
 """
