@@ -119,3 +119,39 @@ def test_search_documents_and_top_cited_operators(spark):
     assert got == [("Alpha[1]", 2), ("Beta[2]", 3)]
     edges = spark.createDataFrame(EDGES[:-1], "citing string, cited string")
     assert [tuple(r) for r in graph.top_cited(edges, 2).collect()] == [("y", 2), ("x", 4)]
+
+
+def _title_totals_by_hand(title_rows, edges):
+    indegree: dict[str, int] = {}
+    for _, cited in edges:
+        key = "" if cited is None else cited
+        indegree[key] = indegree.get(key, 0) + 1
+    totals: dict[str, int] = {}
+    for title, doc_id in set(title_rows):
+        if doc_id in indegree:
+            totals[title] = totals.get(title, 0) + indegree[doc_id]
+    return totals
+
+
+def test_title_totals_merge_ids_that_share_a_title(spark):
+    # Odd rows: a repeated (title, id) row, an id with two titles, two ids
+    # sharing a title, the empty title, an untitled cited id, a titled
+    # uncited id, an empty and a NULL target.
+    title_rows = [
+        ("Same", "x"), ("Same", "x"), ("Same", "y"), ("Other", "y"),
+        ("", "z"), ("", ""), ("Lonely", "w"), ("Pad", " x"),
+    ]
+    titles = spark.createDataFrame(title_rows, "title string, doc_id string")
+    edges = spark.createDataFrame(EDGES + [("f", " x"), ("g", "0x")], "citing string, cited string")
+    got = {r.title: r.n for r in joins.title_totals(titles, graph.citation_count(edges), "cited").collect()}
+    assert got == _title_totals_by_hand(title_rows, EDGES + [("f", " x"), ("g", "0x")])
+    assert got == {"Same": 6, "Other": 2, "": 3, "Pad": 1}
+
+
+def test_title_totals_split_a_hot_id_and_a_hot_title(spark):
+    title_rows = [("Hot", "h")] * 50 + [("Hot", str(i)) for i in range(200)] + [("Cold", "c")]
+    edges = [(str(i), "h") for i in range(600)] + [(str(i), str(i % 200)) for i in range(400)] + [("q", "c")]
+    titles = spark.createDataFrame(title_rows, "title string, doc_id string").repartition(7)
+    links = spark.createDataFrame(edges, "citing string, cited string").repartition(5)
+    got = {r.title: r.n for r in joins.title_totals(titles, graph.citation_count(links), "cited").collect()}
+    assert got == _title_totals_by_hand(title_rows, edges) == {"Hot": 1000, "Cold": 1}

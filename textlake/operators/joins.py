@@ -1,4 +1,4 @@
-"""The id/title join in its three forms: inner join, tagged union, exact pairs."""
+"""The id/title join in its forms: inner join, tagged union, exact pairs, per-title totals."""
 
 from __future__ import annotations
 
@@ -73,3 +73,22 @@ def join_exact_pairs(
         F.when(F.col("title").isNull(), F.lit("")).otherwise(label(F.col("title"), F.col("doc_id"))).alias("label"),
         F.coalesce(F.col("value"), F.lit("")).alias("value"),
     )
+
+
+def title_totals(titles: DataFrame, counts: DataFrame, key: str, count_col: str = "n") -> DataFrame:
+    """``(title, n)``: the counts of every id that carries a title, summed per title.
+
+    Ids match only when exactly equal as text.  An id counts once toward
+    each distinct title it carries, however many title rows repeat that
+    pair, and ids sharing a title add up.  Ids found on one side only give
+    nothing.  ``counts`` must hold one row per id.
+
+    After the join the rows are already clustered by id, so the per-pair
+    de-duplication needs no shuffle of its own; the per-title sum is
+    combined in every task first, so a title shared by many ids (the empty
+    title, say) costs one row per task in the last shuffle.
+    """
+    right = counts.select(F.col(key).alias("doc_id"), F.col(count_col).alias("_n"))
+    joined = titles.select("doc_id", "title").join(right, "doc_id", "inner")
+    per_pair = joined.groupBy("doc_id", "title").agg(F.max("_n").alias("_n"))
+    return per_pair.groupBy("title").agg(F.sum("_n").cast("bigint").alias(count_col))

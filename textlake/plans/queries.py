@@ -201,6 +201,15 @@ def titled_citation_counts(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_titles(_titles(spark, root), graph.citation_count(_links(spark, root)), "cited")
 
 
+def cited_title_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(title, n)``: citations received by the ids of each title, summed.
+
+    Ids that share a title are merged into one row; an id counts once per
+    title it carries.  Citations of untitled ids are left out.
+    """
+    return joins.title_totals(_titles(spark, root), graph.citation_count(_links(spark, root)), "cited")
+
+
 def top_cited_titled(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """``(label, n)``: the top ``n`` cited ids, then labelled with titles."""
     top = ranking.top_n(graph.citation_count(_links(spark, root)), "cited", n)
