@@ -148,7 +148,7 @@ def test_title_totals_merge_ids_that_share_a_title(spark):
     assert got == {"Same": 6, "Other": 2, "": 3, "Pad": 1}
 
 
-def test_title_totals_split_a_hot_id_and_a_hot_title(spark):
+def test_title_totals_with_a_hot_id_and_a_hot_title(spark):
     title_rows = [("Hot", "h")] * 50 + [("Hot", str(i)) for i in range(200)] + [("Cold", "c")]
     edges = [(str(i), "h") for i in range(600)] + [(str(i), str(i % 200)) for i in range(400)] + [("q", "c")]
     titles = spark.createDataFrame(title_rows, "title string, doc_id string").repartition(7)

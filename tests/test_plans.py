@@ -82,6 +82,16 @@ def test_hot_join_key_is_split_when_nothing_is_broadcast(spark):
                 spark.conf.set(k, v)
 
 
+def test_title_totals_drop_repeated_title_rows_before_any_shuffle(spark, sf):
+    import re
+
+    lines = _plan(queries.cited_title_counts(spark, sf)).splitlines()
+    pair_exchange = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(doc_id#\d+, title#\d+", line)]
+    assert pair_exchange, "the (id, title) pairs are de-duplicated by a shuffle on both columns"
+    below = lines[pair_exchange[0] + 1]
+    assert re.search(r"HashAggregate\(keys=\[doc_id#\d+, title#\d+\], functions=\[\]", below)
+
+
 LAZY_QUERIES = [
     name
     for name in dir(queries)

@@ -83,12 +83,14 @@ def title_totals(titles: DataFrame, counts: DataFrame, key: str, count_col: str
     pair, and ids sharing a title add up.  Ids found on one side only give
     nothing.  ``counts`` must hold one row per id.
 
-    After the join the rows are already clustered by id, so the per-pair
-    de-duplication needs no shuffle of its own; the per-title sum is
-    combined in every task first, so a title shared by many ids (the empty
-    title, say) costs one row per task in the last shuffle.
+    Repeated (id, title) rows are dropped in every task before any shuffle,
+    so an id written many times costs one row per task.  The join feeds the
+    per-title sum, which shuffles on the title anyway, so adaptive execution
+    is free to split the join partition of an id with very many titles.
+    The sum is combined in every task first, so a title shared by many ids
+    (the empty title, say) costs one row per task in the last shuffle.
     """
+    pairs = titles.select("doc_id", "title").distinct()
     right = counts.select(F.col(key).alias("doc_id"), F.col(count_col).alias("_n"))
-    joined = titles.select("doc_id", "title").join(right, "doc_id", "inner")
-    per_pair = joined.groupBy("doc_id", "title").agg(F.max("_n").alias("_n"))
-    return per_pair.groupBy("title").agg(F.sum("_n").cast("bigint").alias(count_col))
+    joined = pairs.join(right, "doc_id", "inner")
+    return joined.groupBy("title").agg(F.sum("_n").cast("bigint").alias(count_col))
