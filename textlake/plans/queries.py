@@ -210,6 +210,15 @@ def cited_title_counts(spark: SparkSession, root: str) -> DataFrame:
     return joins.title_totals(_titles(spark, root), graph.citation_count(_links(spark, root)), "cited")
 
 
+def top_cited_titles(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(title, n)``: the ``n`` titles whose ids receive the most citations, smallest first.
+
+    The per-title totals of ``cited_title_counts`` chained into the top-N
+    selection; ties go to the smaller title in UTF-8 byte order.
+    """
+    return ranking.top_n(cited_title_counts(spark, root), "title", n)
+
+
 def top_cited_titled(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
     """``(label, n)``: the top ``n`` cited ids, then labelled with titles."""
     top = ranking.top_n(graph.citation_count(_links(spark, root)), "cited", n)

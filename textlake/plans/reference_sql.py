@@ -89,6 +89,7 @@ TITLED_CITATION_COUNTS = f"""WITH {_CITED}
 SELECT t.title || '[' || cc.cited || ']' AS label, cc.n FROM cc JOIN article_titles t ON t.doc_id = cc.cited"""
 CITED_TITLE_COUNTS = f"""WITH {_CITED}, pairs AS (SELECT DISTINCT doc_id, title FROM article_titles)
 SELECT p.title, sum(cc.n)::BIGINT AS n FROM pairs p JOIN cc ON p.doc_id = cc.cited GROUP BY p.title"""
+TOP_CITED_TITLES = f"WITH ct AS ({CITED_TITLE_COUNTS}) {_top('ct', 'title')}"
 TOP_CITED_TITLED = f"""WITH {_CITED}, top AS ({_top('cc', 'cited')})
 SELECT t.title || '[' || top.cited || ']' AS label, top.n FROM top JOIN article_titles t ON t.doc_id = top.cited"""
 VIEW_TOTALS = f"WITH {_VIEWS} SELECT item, n FROM vt"
@@ -146,6 +147,7 @@ BY_QUERY = {
     "titled_citation_counts": TITLED_CITATION_COUNTS,
     "top_cited_titled": TOP_CITED_TITLED,
     "cited_title_counts": CITED_TITLE_COUNTS,
+    "top_cited_titles": TOP_CITED_TITLES,
     "view_totals": VIEW_TOTALS,
     "top_n_views": TOP_N_VIEWS,
     "titled_view_totals": TITLED_VIEW_TOTALS,
