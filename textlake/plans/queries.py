@@ -40,8 +40,8 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "view_counts")
 
 
-def _dump(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "dump_lines")
+def _dump(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, root, "dump_lines", spread=spread)
 
 
 def _replies(spark: SparkSession, root: str) -> DataFrame:
@@ -300,10 +300,13 @@ def key_sort(spark: SparkSession, root: str) -> DataFrame:
 
     The sorted rows are checkpointed to the shared work folder, which fixes
     their partition layout, written as uncompressed sequence files (part
-    ``i`` holds range ``i``), and numbered from that same layout.
+    ``i`` holds range ``i``), and numbered from that same layout.  The sort
+    shuffles anyway, so a dump that scans as too few tasks is first dealt to
+    more: line splitting and the range sampler's pass then use every core.
     """
     work_root(spark)
-    ordered = layout.sort_by_key(files.key_value_rows(_dump(spark, root))).checkpoint(eager=True)
+    rows = files.key_value_rows(_dump(spark, root, spread=True))
+    ordered = layout.sort_by_key(rows).checkpoint(eager=True)
     files.write_sequence_file(ordered, fresh_folder(spark, "key-sort"))
     return layout.with_positions(ordered)
 
