@@ -84,11 +84,13 @@ def title_totals(titles: DataFrame, counts: DataFrame, key: str, count_col: str
     nothing.  ``counts`` must hold one row per id.
 
     Repeated (id, title) rows are dropped in every task before any shuffle,
-    so an id written many times costs one row per task.  The join feeds the
-    per-title sum, which shuffles on the title anyway, so adaptive execution
-    is free to split the join partition of an id with very many titles.
-    The sum is combined in every task first, so a title shared by many ids
-    (the empty title, say) costs one row per task in the last shuffle.
+    so an id written many times costs one row per task.  The sum is
+    combined in every task first, so a title shared by many ids (the empty
+    title, say) costs one row per task in the last shuffle.  An id that
+    carries very many *distinct* titles still meets its count in one join
+    task: adaptive execution splits a skewed join partition only when both
+    inputs come straight from a shuffle, and the count side comes from an
+    aggregate.
     """
     pairs = titles.select("doc_id", "title").distinct()
     right = counts.select(F.col(key).alias("doc_id"), F.col(count_col).alias("_n"))
