@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm import mixing, quality_rules, sharding, url_filter
+from textlake.llm import decontamination, line_dedup, mixing, quality_rules, sharding, toxicity, url_filter
 from textlake.sources.tables import read_table
 
 SHARDS = 16
@@ -17,6 +17,33 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.tempered_weights(docs), ["doc_id"])
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of passages that an earlier document already holds, with their offsets."""
+    return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document's text comes from benchmark items, and from which."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    marked = decontamination.mark_overlaps(docs, read_table(spark, root, "benchmark"))
+    n_hit, items = decontamination.covered_words(F.col("hits")), decontamination.items_hit(F.col("hits"))
+    return marked.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit_on_labels(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("offending").alias("n_offending"),
+    )
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of its text.
 
