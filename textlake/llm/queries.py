@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm import decontamination, line_dedup, mixing, quality_rules, sharding, toxicity, url_filter
+from textlake.llm import decontamination, line_dedup, mixing, pii, quality_rules, sharding, toxicity, url_filter
 from textlake.sources.tables import read_table
 
 SHARDS = 16
@@ -44,6 +44,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: strict matches counted by kind, and all spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_pii(docs, pii.fit_trees(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(pii.listed("base_spans"), 256).alias("base_sha256"), pii.listed("spans").alias("spans")
+    )
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of its text.
 

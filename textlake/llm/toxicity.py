@@ -60,10 +60,9 @@ def fit(texts: Sequence[str], toxic: Sequence[int], min_docs: int = 5, steps: in
     y = np.array([bool(label) for _, label in examples], bool)
     if y.all() or not y.any():
         return SentenceModel()
-    bags = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)] for text, _ in examples]
     seen = (Counter(), Counter())
-    for bag, label in zip(bags, y):
-        seen[int(label)].update(set().union(*bag))
+    for (text, _), label in zip(examples, y):
+        seen[int(label)].update(set(WORD.findall(text.lower())))
     positive, negative = y.sum(), (~y).sum()
 
     def telling(word: str) -> bool:
@@ -75,9 +74,9 @@ def fit(texts: Sequence[str], toxic: Sequence[int], min_docs: int = 5, steps: in
     words = sorted(w for w in seen[0].keys() | seen[1].keys() if telling(w))
     index = {w: k for k, w in enumerate(words)}
     doc_of, sentence_of, word_of = [], [], []
-    for d, bag in enumerate(bags):
-        for sentence in filter(None, bag):
-            for w in sentence & index.keys():
+    for d, (text, _) in enumerate(examples):
+        for sentence in filter(None, (WORD.findall(s.lower()) for s in SENTENCE.findall(text))):
+            for w in index.keys() & set(sentence):
                 sentence_of.append(len(doc_of))
                 word_of.append(index[w])
             doc_of.append(d)
