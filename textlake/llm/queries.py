@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm import decontamination, line_dedup, mixing, pii, quality_rules, sharding, toxicity, url_filter
+from textlake.llm import decontamination, line_dedup, mixing, pii, quality_rules, sharding, similarity_join, toxicity, url_filter
 from textlake.sources.tables import read_table
 
 SHARDS = 16
@@ -57,6 +57,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate component of every document, named by its smallest id."""
+    return similarity_join.similar_groups(read_table(spark, root, "documents"))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of its text.
 
