@@ -78,7 +78,9 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: Sequence[tuple[str,
     bits = F.lit(0).cast("long")
     for k, (_, fails) in enumerate(rules):
         bits = bits + F.when(F.expr(fails), F.lit(1 << k)).otherwise(F.lit(0)).cast("long")
-    return measure(docs, text).withColumn("failed_bits", bits)
+    # Always 0, but it keeps Spark from copying all the measuring into a filter on the bits.
+    held = F.shiftright(F.monotonically_increasing_id(), 63)
+    return measure(docs, text).withColumn("failed_bits", bits.bitwiseOR(held))
 
 
 def policy_mask(policy: str | Sequence[str], rules: Sequence[tuple[str, str]] = RULES) -> int:

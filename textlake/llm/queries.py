@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm import decontamination, line_dedup, mixing, pii, quality_rules, sharding, similarity_join, toxicity, url_filter
+from textlake.llm import decontamination, interpolation, line_dedup, mixing, pii, quality_rules, sharding, similarity_join, toxicity, url_filter
 from textlake.sources.tables import read_table
 
 SHARDS = 16
 
 
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, learned from about six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    model = interpolation.fit(docs.where("NOT held_out"))
+    return interpolation.score_texts(docs, model)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Each document's place in a mix where a source weighs as the square root of its size."""
     docs = read_table(spark, root, "documents").select("doc_id", "source")
