@@ -20,6 +20,9 @@ PERCENT = 75
 ORDER_SAMPLE = 16
 ORDER_SIZE = 1_000_000
 NEEDED_BITS = 1 << 26
+# Rounds that compare only each document's BEST closest candidates, before all remaining ones.
+BEST_ROUNDS = 3
+BEST = 4
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -150,7 +153,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     to_head = members.join(heads, "grp")
     first = to_partner.select("id", "n", "head").union(to_head.select("id", "n", "head")).where("id != head.id")
     first = first.select(F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("n").alias("na"), F.col("head.n").alias("nb"))
-    links = _verified(docs, first, percent)
+    first = first.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct().checkpoint()
+    links = _similar(first, _token_sets(docs, first), percent)
     found = components(links)
 
     # All other pairs: across components, with enough common prefix tokens.
@@ -168,8 +172,22 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .groupBy("ida", "idb", "na", "nb").count().where(F.col("count") >= least)
     )
     inside = placed.join(placed.select("grp", *[F.col(c).alias(c + "b") for c in ("id", "n", "part")]), "grp").where("id < idb AND part != partb")
-    rest = across.select("ida", "idb", "na", "nb").union(inside.select("id", "idb", "n", "nb")).toDF("a", "b", "na", "nb")
-    labels = components(links.union(_verified(docs, rest, percent)))
+    open_pairs = across.select("ida", "idb", "count").union(inside.select("id", "idb", "n")).toDF("a", "b", "common").checkpoint()
+    tokens = _token_sets(docs, open_pairs)
+    # Each member's closest candidates first: once they join two components, the other pairs between these need no look.
+    for _ in range(BEST_ROUNDS):
+        if open_pairs.isEmpty():
+            break
+        places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
+        ranked = open_pairs.withColumn("place", F.least(*places)).checkpoint()
+        links = links.union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent))
+        found = components(links)
+        parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
+        open_pairs = (
+            ranked.where(F.col("place") > BEST).join(parts[0], "a", "left").join(parts[1], "b", "left")
+            .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b", "common").checkpoint()
+        )
+    labels = components(links.union(_similar(open_pairs, tokens, percent)))
 
     classes = members.join(labels, "id", "left").select("n", "same", "grp", F.coalesce("component", "id").alias("component_id"))
     return described.join(classes, ["n", "same", "grp"], "left").select(
@@ -178,9 +196,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, na, nb) whose whole shingle sets are similar enough, as (a, b)."""
-    pairs = pairs.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct().checkpoint()
+def _token_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, tokens): the whole shingle sets of the documents in ``pairs``, and of few others."""
     # A fixed-size bitmap of the ids' hashes tells most other documents apart before any work on them.
     bit = F.pmod(F.xxhash64("id"), F.lit(NEEDED_BITS))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bit.alias("bit"))
@@ -197,6 +214,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             found = [tokens.tobytes() for tokens in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "tokens"])
 
+    hashed = docs.where("doc_id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(NEEDED_BITS)))
+    hashed = hashed.select("doc_id", "text", F.expr("bitmap_bucket_number(bit)").alias("k"), F.expr("bitmap_bit_position(bit)").alias("p"))
+    return hashed.mapInArrow(sets, "id long, tokens binary").checkpoint()
+
+
+def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -206,9 +231,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    hashed = docs.where("doc_id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("doc_id"), F.lit(NEEDED_BITS)))
-    hashed = hashed.select("doc_id", "text", F.expr("bitmap_bucket_number(bit)").alias("k"), F.expr("bitmap_bit_position(bit)").alias("p"))
-    tokens = hashed.mapInArrow(sets, "id long, tokens binary").checkpoint()
-    with_a = pairs.join(tokens.toDF("a", "ta"), "a")
+    with_a = pairs.select("a", "b").join(tokens.toDF("a", "ta"), "a")
     with_both = with_a.join(tokens.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
     return with_both.mapInArrow(compare, "a long, b long").distinct().checkpoint()
