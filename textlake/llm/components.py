@@ -11,15 +11,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Each pass takes the smallest label among the neighbours, then the label of
     that label, so even a long chain needs few passes.  Links never leave the
-    cluster, and each pass is checkpointed.
+    cluster, and each pass is checkpointed.  Merge joins keep the many small
+    tables of a long run out of the driver's memory.
     """
     both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")).checkpoint()
     while True:
-        near = both.join(labels, F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        hooked = labels.join(near, "id").select("id", F.least("component", "near").alias("next"), "component")
+        near = both.join(labels.hint("merge"), F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
+        hooked = labels.join(near.hint("merge"), "id").select("id", F.least("component", "near").alias("next"), "component")
         of = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        moved = hooked.join(of, "next", "left").select(
+        moved = hooked.join(of.hint("merge"), "next", "left").select(
             "id", F.least("next", "further").alias("component"), F.col("component").alias("before")
         ).checkpoint()
         labels = moved.select("id", "component")

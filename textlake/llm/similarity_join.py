@@ -184,7 +184,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         found = components(links)
         parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
         open_pairs = (
-            ranked.where(F.col("place") > BEST).join(parts[0], "a", "left").join(parts[1], "b", "left")
+            ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
             .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b", "common").checkpoint()
         )
     labels = components(links.union(_similar(open_pairs, tokens, percent)))
@@ -231,6 +231,6 @@ def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    with_a = pairs.select("a", "b").join(tokens.toDF("a", "ta"), "a")
-    with_both = with_a.join(tokens.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
+    with_a = pairs.select("a", "b").join(tokens.toDF("a", "ta").hint("merge"), "a")
+    with_both = with_a.join(tokens.toDF("b", "tb").hint("merge"), "b").select("a", "b", "ta", "tb")
     return with_both.mapInArrow(compare, "a long, b long").distinct().checkpoint()
