@@ -14,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     cluster, and each pass is checkpointed.  Merge joins keep the many small
     tables of a long run out of the driver's memory.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")).checkpoint()
     while True:
         near = both.join(labels.hint("merge"), F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))

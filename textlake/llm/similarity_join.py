@@ -20,9 +20,8 @@ PERCENT = 75
 ORDER_SAMPLE = 16
 ORDER_SIZE = 1_000_000
 NEEDED_BITS = 1 << 26
-# Rounds that compare only each document's BEST closest candidates, before all remaining ones.
-BEST_ROUNDS = 3
-BEST = 4
+# Closest candidates of each document that are compared before all remaining ones.
+BEST = 8
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -175,18 +174,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     open_pairs = across.select("ida", "idb", "count").union(inside.select("id", "idb", "n")).toDF("a", "b", "common").checkpoint()
     tokens = _token_sets(docs, open_pairs)
     # Each member's closest candidates first: once they join two components, the other pairs between these need no look.
-    for _ in range(BEST_ROUNDS):
-        if open_pairs.isEmpty():
-            break
-        places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
-        ranked = open_pairs.withColumn("place", F.least(*places)).checkpoint()
-        links = links.union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent))
-        found = components(links)
-        parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
-        open_pairs = (
-            ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
-            .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b", "common").checkpoint()
-        )
+    places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
+    ranked = open_pairs.withColumn("place", F.least(*places)).checkpoint()
+    links = links.union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent))
+    found = components(links)
+    parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
+    open_pairs = (
+        ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
+        .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b").checkpoint()
+    )
     labels = components(links.union(_similar(open_pairs, tokens, percent)))
 
     classes = members.join(labels, "id", "left").select("n", "same", "grp", F.coalesce("component", "id").alias("component_id"))
