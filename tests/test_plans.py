@@ -109,14 +109,9 @@ def test_no_query_pairs_rows_without_a_key(spark, data_dir, name):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_only_thin_scans_are_spread(spark):
-    from textlake.sources.tables import MAX_SPREAD, spread_target
-
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    assert spread_target(thin) == min(cores, MAX_SPREAD)
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_target(wide) is None
+def test_scans_are_not_dealt_out_anew(spark, sf):
+    for query in (queries.word_count, queries.line_search, queries.token_occurrences):
+        assert "RoundRobin" not in _plan(query(spark, sf))
 
 
 def test_line_search_filters_texts_in_the_scan(spark, sf):

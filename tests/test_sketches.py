@@ -60,3 +60,9 @@ def test_approx_distinct_is_close_and_ignores_repeats(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     est = sketches.approx_distinct(df, F.col("k"), 16, "d").first()["d"]
     assert abs(est - 20000) <= 0.02 * 20000
+
+
+def test_approx_distinct_counts_the_empty_string_but_not_null(spark):
+    df = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "k string")
+    assert round(sketches.approx_distinct(df, F.coalesce("k", F.lit("")), 16, "d").first()["d"]) == 2
+    assert round(sketches.approx_distinct(df.where("k != 'a' OR k IS NULL"), F.col("k"), 16, "d").first()["d"]) == 1

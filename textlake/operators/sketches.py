@@ -31,7 +31,8 @@ def approx_distinct(df: DataFrame, key: Column, lg_config_k: int = 16, name: str
     """
     if not 4 <= lg_config_k <= 21:
         raise ValueError("lg_config_k must be between 4 and 21")
-    sketch = F.hll_sketch_agg(key, lg_config_k)
+    # The sketch skips empty strings, so it takes hashes; null stays uncounted.
+    sketch = F.hll_sketch_agg(F.when(key.isNotNull(), F.xxhash64(key)), lg_config_k)
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 

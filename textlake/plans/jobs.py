@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.values import key_of, parse_count, value_of
 from textlake.operators import graph, indexing, joins, layout, ranking, search, text, views
+from textlake.session import work_root
 from textlake.sources import files
 
 
@@ -95,15 +96,16 @@ def top_n_job(spark: SparkSession, counts_path: str, output: str, n: int = 10) -
 def citation_job(spark: SparkSession, links: str, output: str, n: int = 10) -> dict[str, int]:
     """Write the full ``cited⇥count`` table, then the top ``n`` into ``output/topN``.
 
-    The count table is written first and read back for the second stage, so
-    a failure of the first stage stops the job before the top-N is written.
+    Both come from one checkpointed count, so an id may hold a tab, and the
+    top-N is written only after the whole table.
     Returns the total number of citations.
     """
     edges = files.read_key_value(spark, links).select(F.col("key").alias("citing"), F.col("value").alias("cited"))
-    counted = _write_counted(graph.citation_count(edges), output, "cited", "n")
-    written = read_counts(spark, output).select("item", F.col("n").cast("bigint").alias("n"))
-    top = ranking.top_n(written, "item", n)
-    files.write_key_value(top.coalesce(1), os.path.join(output, "topN"), "item", "n")
+    work_root(spark)  # sets the checkpoint folder
+    counts = graph.citation_count(edges).checkpoint()
+    counted = _write_counted(counts, output, "cited", "n")
+    top = ranking.top_n(counts, "cited", n)
+    files.write_key_value(top.coalesce(1), os.path.join(output, "topN"), "cited", "n")
     return {"citations": counted["total"], "cited_ids": counted["rows"]}
 
 

@@ -24,8 +24,8 @@ DEFAULT_NEEDLE = "ea"
 DEFAULT_N = 10
 
 
-def _articles(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    return read_table(spark, root, "article_text", spread=spread)
+def _articles(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "article_text")
 
 
 def _titles(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +40,8 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "view_counts")
 
 
-def _dump(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, root, "dump_lines", spread=spread)
+def _dump(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "dump_lines")
 
 
 def _replies(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +305,7 @@ def key_sort(spark: SparkSession, root: str) -> DataFrame:
     more: line splitting and the range sampler's pass then use every core.
     """
     work_root(spark)
-    rows = files.key_value_rows(_dump(spark, root, spread=True))
+    rows = files.key_value_rows(_dump(spark, root))
     ordered = layout.sort_by_key(rows).checkpoint(eager=True)
     files.write_sequence_file(ordered, fresh_folder(spark, "key-sort"))
     return layout.with_positions(ordered)
@@ -340,7 +340,7 @@ def index_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def index_reload_candidates(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, attempts)``: articles without a successful index reply."""
-    return indexing.reload_candidates(_articles(spark, root, spread=False), _replies(spark, root))
+    return indexing.reload_candidates(_articles(spark, root), _replies(spark, root))
 
 
 def index_upsert(spark: SparkSession, root: str) -> DataFrame:

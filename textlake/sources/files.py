@@ -15,8 +15,8 @@ from textlake.functions.text import lines
 from textlake.functions.values import key_of, key_value_line, value_of
 
 TEXT = "org.apache.hadoop.io.Text"
-SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-SEQUENCE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+SEQUENCE_OUTPUT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
+DEFAULT_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,22 +68,6 @@ def write_key_value(df: DataFrame, path: str, key: str = "key", value: str = "va
     checked.select(key_value_line("k", "v").alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
-    """Write one text line per row; fails if ``path`` exists."""
-    df.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
-
-
-def _hadoop_conf(compress: bool, codec: str | None) -> dict[str, str]:
-    conf = {"mapreduce.output.fileoutputformat.compress.type": "BLOCK"}
-    if compress:
-        conf["mapreduce.output.fileoutputformat.compress"] = "true"
-        if codec:
-            conf["mapreduce.output.fileoutputformat.compress.codec"] = codec
-    else:
-        conf["mapreduce.output.fileoutputformat.compress"] = "false"
-    return conf
-
-
 def write_sequence_file(
     df: DataFrame,
     path: str,
@@ -104,16 +88,16 @@ def write_sequence_file(
         F.coalesce(F.col(key).cast("string"), F.lit("")).alias("k"),
         F.coalesce(F.col(value).cast("string"), F.lit("")).alias("v"),
     ).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(
+    pairs.saveAsHadoopFile(
         path,
         SEQUENCE_OUTPUT,
         keyClass=TEXT,
         valueClass=TEXT,
-        conf=_hadoop_conf(compress, codec),
+        compressionCodecClass=(codec or DEFAULT_CODEC) if compress else None,
     )
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     """``(key, value)`` rows of a set of Text/Text SequenceFiles."""
-    rdd = spark.sparkContext.newAPIHadoopFile(path, SEQUENCE_INPUT, TEXT, TEXT)
+    rdd = spark.sparkContext.sequenceFile(path, TEXT, TEXT)
     return spark.createDataFrame(rdd, "key string, value string")

@@ -22,37 +22,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-# Most tasks a thin scan is spread over (see ``spread_target``).
-MAX_SPREAD = 64
-
-
-def spread_target(df: DataFrame) -> int | None:
-    """How many tasks to deal a thin scan's rows to, or None to leave it.
-
-    A file written as one row group is read by one task however large it
-    is, which starves CPU-heavy text work.  When a scan has fewer tasks than
-    ``min(cores, MAX_SPREAD)``, its rows are worth dealing round-robin to
-    that many tasks.  A scan with more tasks already has its parallelism, and
-    re-shuffling it would cost more than it saves, so it is left alone.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    return target if df.rdd.getNumPartitions() < target else None
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table from ``root``.
 
     Columns are selected by name, so a scan reads only the columns a query
-    uses and filters reach the Parquet reader.  ``spread`` is for the
-    CPU-heavy text jobs: a scan with too few tasks is dealt round-robin to
-    more (see ``spread_target``); a large input is left alone, with no extra
-    shuffle.
+    uses and filters reach the Parquet reader.
     """
     df = spark.read.parquet(table_path(root, name))
-    wanted = [c.split()[0] for c in SCHEMAS[name].split(", ")] if name in SCHEMAS else df.columns
-    df = df.select(*wanted)
-    if spread:
-        target = spread_target(df)
-        if target:
-            df = df.repartition(target)
-    return df
+    return df.select(*[c.split()[0] for c in SCHEMAS[name].split(", ")]) if name in SCHEMAS else df
