@@ -20,6 +20,7 @@ PERCENT = 75
 ORDER_SAMPLE = 16
 ORDER_SIZE = 1_000_000
 NEEDED_BITS = 1 << 26
+PARTNERS = 4
 # Closest candidates of each document that are compared before all remaining ones.
 BEST = 8
 
@@ -92,8 +93,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Two documents are linked when ``100 * shared >= percent * united`` shingles;
     ``component_id`` is the smallest id reachable over links.  Documents with
     the same prefix and size form a group, and only groups enter the search for
-    common prefix tokens.  First each group is compared with one partner per
-    token list, which joins most copies of a text into one component.  Then all
+    common prefix tokens.  First each group is compared with a few
+    partners from its token lists, which joins most copies of a text into one component.  Then all
     remaining pairs across components that share enough prefix tokens are
     compared, so no link that would join two components is missed, and large
     groups of copies are never paired with themselves in full.
@@ -144,14 +145,22 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .where("low < high").distinct().checkpoint()
     )
 
-    # One partner for each group: the lowest or highest group of most of its token lists.
-    ends = shared.select("grp", F.explode(F.array("low", "high")).alias("other")).where("grp != other")
-    partner = ends.groupBy("grp", "other").count().groupBy("grp").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+    # Similar sets share t/(1+t) of their summed sizes, and tokens after the prefix that ends
+    # first make up at most ceil(t * size) - 1 of that; the prefixes must share the rest.
+    t = percent
+    least = F.ceil(t * (F.col("na") + F.col("nb")) / (100 + t)) - F.ceil(t * F.greatest("na", "nb") / 100) + 1
+
+    # A few partners for each group: the lowest or highest groups of most of its token lists.
+    ends = shared.select("grp", F.explode(F.array("low", "high")).alias("other")).where("grp != other").groupBy("grp", "other").count()
+    closest = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("count"), "other"))
+    partner = ends.withColumn("place", closest).where(F.col("place") <= PARTNERS).drop("place")
     heads = members.groupBy("grp").agg(F.min_by(F.struct("id", "n"), "id").alias("head"))
-    to_partner = members.join(partner, "grp").join(heads.withColumnRenamed("grp", "other"), "other")
-    to_head = members.join(heads, "grp")
-    first = to_partner.select("id", "n", "head").union(to_head.select("id", "n", "head")).where("id != head.id")
-    first = first.select(F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("n").alias("na"), F.col("head.n").alias("nb"))
+    to_partner = members.join(partner, "grp").join(heads.withColumnRenamed("grp", "other"), "other").select("id", "n", "head", "count")
+    to_head = members.join(heads, "grp").select("id", "n", "head", "n")
+    first = to_partner.union(to_head).where("id != head.id")
+    first = first.select(F.col("id").alias("a"), F.col("head.id").alias("b"), F.col("n").alias("na"), F.col("head.n").alias("nb"), "count")
+    # Partners with few common lists are left to the full search below.
+    first = first.where(4 * F.col("count") >= least)
     first = first.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct().checkpoint()
     links = _similar(first, _token_sets(docs, first), percent)
     found = components(links)
@@ -162,10 +171,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     mixed = lists.withColumn("one", F.min("part").over(token)).withColumn("other", F.max("part").over(token)).where("one < other")
     mixed = mixed.select("token", "id", "n", "part").checkpoint()
     left, right = (mixed.select("token", *[F.col(c).alias(c + s) for c in ("id", "n", "part")]) for s in "ab")
-    # Similar sets share t/(1+t) of their summed sizes, and tokens after the prefix that ends
-    # first make up at most ceil(t * size) - 1 of that; the prefixes must share the rest.
-    t = percent
-    least = F.ceil(t * (F.col("na") + F.col("nb")) / (100 + t)) - F.ceil(t * F.greatest("na", "nb") / 100) + 1
     across = (
         left.join(right, "token").where(f"ida < idb AND parta != partb AND 100 * least(na, nb) >= {t} * greatest(na, nb)")
         .groupBy("ida", "idb", "na", "nb").count().where(F.col("count") >= least)
