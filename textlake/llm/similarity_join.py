@@ -23,6 +23,8 @@ NEEDED_BITS = 1 << 26
 PARTNERS = 4
 # Closest candidates of each document that are compared before all remaining ones.
 BEST = 8
+# Bits of the sketch that rules out most unlike pairs before their sets are moved.
+SKETCH_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -52,6 +54,16 @@ def _digest(values: np.ndarray, n: int) -> int:
     return int(mix(np.array([total ^ np.uint64(n * 0x9E3779B1)], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each slot of hashes, whether the set holds an odd number of them, as 64-bit words.
+
+    A token that only one of two sets holds flips one bit, so the sketches of
+    two sets never differ in more bits than the sets differ in tokens.
+    """
+    odd = np.bincount(tokens % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent_last(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The frequent shingles, sorted, and the place of each in the order (rarer first)."""
 
@@ -108,12 +120,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, sketches = [], [np.empty(0, np.int64)]
             for tokens in shingle_sets(batch.column(1)):
+                sketches.append(_sketch(tokens))
                 rows.append((len(tokens), _digest(tokens, len(tokens)), _digest(_prefix(tokens, order.value, percent), len(tokens))))
             columns = zip(*rows) if rows else ((),) * 3
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * (SKETCH_BITS // 64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], names=["doc_id", "n", "same", "grp"]
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(ends, np.concatenate(sketches))],
+                names=["doc_id", "n", "same", "grp", "sketch"],
             )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +147,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     [pa.array(np.concatenate(tokens_of)), pa.array(np.concatenate(groups))], names=["token", "grp"]
                 )
 
-    described = docs.mapInArrow(describe, "doc_id long, n long, same long, grp long").checkpoint()
+    described = docs.mapInArrow(describe, "doc_id long, n long, same long, grp long, sketch array<long>").checkpoint()
     # One member for each distinct set; exact copies are done here.
     members = (
         described.where("n > 0 AND doc_id IS NOT NULL").groupBy("grp", "n", "same").agg(F.min("doc_id").alias("id"))
@@ -170,13 +185,23 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = shared.select("token", "grp").join(placed, "grp").select("token", "id", "n", "part")
     mixed = lists.withColumn("one", F.min("part").over(token)).withColumn("other", F.max("part").over(token)).where("one < other")
     mixed = mixed.select("token", "id", "n", "part").checkpoint()
-    left, right = (mixed.select("token", *[F.col(c).alias(c + s) for c in ("id", "n", "part")]) for s in "ab")
-    across = (
-        left.join(right, "token").where(f"ida < idb AND parta != partb AND 100 * least(na, nb) >= {t} * greatest(na, nb)")
-        .groupBy("ida", "idb", "na", "nb").count().where(F.col("count") >= least)
+    # Similar sets differ in at most (1-t)/(1+t) of their summed sizes, and their sketches in no more.
+    sketches = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "sketch").distinct()
+    apart = sum(F.bit_count(F.col("sketcha")[i].bitwiseXOR(F.col("sketchb")[i])) for i in range(SKETCH_BITS // 64))
+    alike = (
+        F.expr(f"ida < idb AND parta != partb AND 100 * least(na, nb) >= {t} * greatest(na, nb)")
+        & (apart * (100 + t) <= (100 - t) * (F.col("na") + F.col("nb")))
     )
-    inside = placed.join(placed.select("grp", *[F.col(c).alias(c + "b") for c in ("id", "n", "part")]), "grp").where("id < idb AND part != partb")
-    open_pairs = across.select("ida", "idb", "count").union(inside.select("id", "idb", "n")).toDF("a", "b", "common").checkpoint()
+
+    def pairs(rows: DataFrame, key: str) -> DataFrame:
+        rows = rows.join(sketches.hint("merge"), "id")
+        left, right = (rows.select(key, *[F.col(c).alias(c + side) for c in ("id", "n", "part", "sketch")]) for side in "ab")
+        return left.hint("merge").join(right, (left[key] == right[key]) & alike).select("ida", "idb", "na", "nb")
+
+    across = pairs(mixed, "token").groupBy("ida", "idb", "na", "nb").count().where(F.col("count") >= least)
+    split = placed.withColumn("one", F.min("part").over(Window.partitionBy("grp"))).withColumn("other", F.max("part").over(Window.partitionBy("grp")))
+    inside = pairs(split.where("one < other").select("grp", "id", "n", "part"), "grp").withColumn("count", F.col("na"))
+    open_pairs = across.union(inside).select(F.col("ida").alias("a"), F.col("idb").alias("b"), F.col("count").alias("common")).checkpoint()
     tokens = _token_sets(docs, open_pairs)
     # Each member's closest candidates first: once they join two components, the other pairs between these need no look.
     places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
