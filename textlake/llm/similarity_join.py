@@ -213,7 +213,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
         .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b").checkpoint()
     )
-    labels = components(links.union(_similar(open_pairs, tokens, percent)))
+    last = _similar(open_pairs, tokens, percent)
+    labels = found if last.isEmpty() else components(links.union(last))
 
     classes = members.join(labels, "id", "left").select("n", "same", "grp", F.coalesce("component", "id").alias("component_id"))
     return described.join(classes, ["n", "same", "grp"], "left").select(
