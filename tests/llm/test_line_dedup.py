@@ -14,12 +14,12 @@ def test_repeats_are_removed_once(spark):
         (5, None), (6, ""), (7, "x " * 40_000), (None, "\n".join(PASSAGE)), (8, "same\nrow"), (8, "same\nrow"),
     ]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, start int")
-    removed = line_dedup.repeated_lines(docs, min_words=8)
+    removed = line_dedup.repeated_units(docs, min_words=8)
     found = {(r["doc_id"], r["first_doc_id"], dict(rows)[r["doc_id"]][r["start"] : r["end"]]) for r in removed.collect()}
     lines = [line for line in PASSAGE if line]
     assert found == {(i, 1, line) for i in (3, 4) for line in lines}
     assert removed.count() == 9
-    for r in line_dedup.without_lines(docs, removed).collect():
+    for r in line_dedup.without_units(docs, removed).collect():
         original = dict(rows)[r["doc_id"]]
         assert (r["text"] or "") == "".join(original[s["start"] : s["end"]] for s in r["kept_spans"]) if original else True
         if r["doc_id"] == 3:
@@ -28,5 +28,15 @@ def test_repeats_are_removed_once(spark):
             assert r["text"] == original
 
 
+def test_passage_inside_longer_lines(spark):
+    passage = "One two three four. Five six, seven eight! Nine ten"
+    rows = [(1, f"Start here. {passage}? More."), (2, f"Other words.  {passage.upper()}. The end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = line_dedup.repeated_units(docs, min_words=10)
+    assert {(r["doc_id"], r["first_doc_id"]) for r in removed.collect()} == {(2, 1)}
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.without_units(docs, removed).collect()}
+    assert texts == {1: rows[0][1], 2: "Other words. The end"}
+
+
 def test_empty_table(spark):
-    assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+    assert line_dedup.repeated_units(spark.createDataFrame([], "doc_id string, text string")).count() == 0

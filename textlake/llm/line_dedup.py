@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, by hashing lines."""
+"""Remove passages that repeat across documents, by hashing lines and the sentences in them."""
 
 from __future__ import annotations
 
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 # greetings and license notes are shorter and stay.
 MIN_WORDS = 30
 WORD = re.compile(r"\w+")
+# A unit is a sentence with its end mark, or what a line holds beside those.
+UNIT = re.compile(r"(?:(?<=[.!?])[^\S\n])?([^\n]+?(?:[.!?]+(?=\s)|$))", re.M)
 
 
-def hashed_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The lines that hold a word: (doc_id, line_no, start, end, n_words, digest).
+def hashed_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The units that hold a word: (doc_id, unit_no, start, end, n_words, digest).
 
-    Letter case, punctuation and spacing do not count for the digest.  Offsets
-    are characters of the original text, the line break excluded.
+    Units are lines, cut into sentences so that a passage pasted into a longer
+    line is found too.  Letter case, punctuation and spacing do not count for
+    the digest.  Offsets are characters of the original text; a unit starts
+    after the space or line break that ends the one before.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -28,56 +32,55 @@ def hashed_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for batch in batches:
             owner, rows = [], []
             for row, body in enumerate(batch.column(1)):
-                start = number = 0
-                for line in (body.as_py() or "").split("\n"):
-                    words = WORD.findall(line.lower())
+                number = 0
+                for unit in UNIT.finditer(body.as_py() or ""):
+                    words = WORD.findall(unit[1].lower())
                     if words:
                         digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
                         owner.append(row)
-                        rows.append((number, start, start + len(line), len(words), digest))
+                        rows.append((number, *unit.span(1), len(words), digest))
                         number += 1
-                    start += len(line) + 1
             number, start, end, n, digest = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), *(pa.array(x, pa.int32()) for x in (number, start, end, n)),
                  pa.array(digest, pa.binary())],
-                names=["doc_id", "line_no", "start", "end", "n_words", "digest"],
+                names=["doc_id", "unit_no", "start", "end", "n_words", "digest"],
             )
 
-    schema = f"doc_id {kind}, line_no int, start int, end int, n_words int, digest binary"
+    schema = f"doc_id {kind}, unit_no int, start int, end int, n_words int, digest binary"
     return docs.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(cut, schema)
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines to remove: (doc_id, start, end, n_words, first_doc_id, first_start).
+def repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Units to remove: (doc_id, start, end, n_words, first_doc_id, first_start).
 
-    Of equal lines the one with the smallest id, then the earliest place, is
-    kept; the others count as repeated.  Neighbouring repeated lines form a
+    Of equal units the one with the smallest id, then the earliest place, is
+    kept; the others count as repeated.  Neighbouring repeated units form a
     stretch, and stretches of ``min_words`` words or more are returned.
     Documents without an id are left alone; rows that share an id are one
-    document, so equal rows do not remove each other's lines.
+    document, so equal rows do not remove each other's units.
     """
-    lines = hashed_lines(docs, doc_id, text).checkpoint()
-    place = F.struct("doc_id", "line_no", "start")
+    units = hashed_units(docs, doc_id, text).checkpoint()
+    place = F.struct("doc_id", "unit_no", "start")
     # Counts combine before the shuffle.  Writing the result out lets the join
-    # below split the partition of a line that very many documents hold.
+    # below split the partition of a unit that very many documents hold.
     firsts = (
-        lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last").select("digest", "first").checkpoint()
     )
-    repeated = lines.join(firsts, "digest").where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line_no") != F.col("first.line_no"))
+    repeated = units.join(firsts, "digest").where(
+        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("unit_no") != F.col("first.unit_no"))
     )
-    in_order = Window.partitionBy("doc_id").orderBy("line_no")
-    stretch = repeated.withColumn("stretch", F.col("line_no") - F.dense_rank().over(in_order))
+    in_order = Window.partitionBy("doc_id").orderBy("unit_no")
+    stretch = repeated.withColumn("stretch", F.col("unit_no") - F.dense_rank().over(in_order))
     words = F.sum("n_words").over(Window.partitionBy("doc_id", "stretch"))
     return stretch.withColumn("stretch_words", words).where(F.col("stretch_words") >= min_words).select(
         "doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     )
 
 
-def without_lines(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut the removed lines out of the texts and add ``kept_spans``.
+def without_units(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Cut the removed units out of the texts and add ``kept_spans``.
 
     ``kept_spans`` lists the (start, end) of every kept piece in the original
     text, so each place in the new text can be traced back.
@@ -90,7 +93,7 @@ def without_lines(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", t
     edges = F.transform(
         F.sequence(F.lit(0), F.size(cut)),
         lambda i: F.struct(
-            # The line break after a cut line goes with it.
+            # The space or line break after a cut unit goes with it.
             F.when(i == 0, F.lit(0)).otherwise(F.get(cut, i - 1)["end"] + 1).alias("start"),
             F.coalesce(F.get(cut, i)["start"], length).alias("end"),
         ),

@@ -26,8 +26,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of passages that an earlier document already holds, with their offsets."""
-    return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+    """The sentences of passages that an earlier document already holds, with their offsets."""
+    return line_dedup.repeated_units(read_table(spark, root, "documents"))
 
 
 def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
