@@ -206,15 +206,14 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Each member's closest candidates first: once they join two components, the other pairs between these need no look.
     places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
     ranked = open_pairs.withColumn("place", F.least(*places)).checkpoint()
-    links = links.union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent))
-    found = components(links)
+    found = components(_as_links(found).union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent)))
     parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
     open_pairs = (
         ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
         .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b").checkpoint()
     )
     last = _similar(open_pairs, tokens, percent)
-    labels = found if last.isEmpty() else components(links.union(last))
+    labels = found if last.isEmpty() else components(_as_links(found).union(last))
 
     classes = members.join(labels, "id", "left").select("n", "same", "grp", F.coalesce("component", "id").alias("component_id"))
     return described.join(classes, ["n", "same", "grp"], "left").select(
@@ -223,6 +222,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
+def _as_links(labels: DataFrame) -> DataFrame:
+    """Each labelled id linked with its component: the same components from fewer, shorter paths."""
+    return labels.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def _token_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """(id, tokens): the whole shingle sets of the documents in ``pairs``, and of few others."""
     # A fixed-size bitmap of the ids' hashes tells most other documents apart before any work on them.
