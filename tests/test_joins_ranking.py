@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -155,3 +157,26 @@ def test_title_totals_with_a_hot_id_and_a_hot_title(spark):
     links = spark.createDataFrame(edges, "citing string, cited string").repartition(5)
     got = {r.title: r.n for r in joins.title_totals(titles, graph.citation_count(links), "cited").collect()}
     assert got == _title_totals_by_hand(title_rows, edges) == {"Hot": 1000, "Cold": 1}
+
+
+def test_article_rank_solves_its_equations(spark):
+    links = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("d", None), ("e", "e")]
+    got = dict(graph.article_rank(spark.createDataFrame(links, "citing string, cited string")).collect())
+    want = dict.fromkeys({x or "" for link in links for x in link}, 1 / 6)
+    out = Counter(a for a, _ in links)
+    for _ in range(200):
+        loose = sum(r for x, r in want.items() if x not in out)
+        new = dict.fromkeys(want, (0.15 + 0.85 * loose) / len(want))
+        for a, b in links:
+            new[b or ""] += 0.85 * want[a] / out[a]
+        want = new
+    assert got.keys() == want.keys()
+    assert all(abs(got[x] - want[x]) < 1e-3 * want[x] for x in want)
+    assert graph.article_rank(spark.createDataFrame([], "citing string, cited string")).count() == 0
+
+
+def test_citation_distance_follows_the_shortest_chain(spark):
+    links = [("a", "b"), ("b", "t"), ("a", "t"), ("c", "a"), ("t", "c"), ("x", "y"), ("b", "t"), (" t", "y")]
+    df = spark.createDataFrame(links, "citing string, cited string")
+    assert dict(graph.citation_distance(df, "t").collect()) == {"t": 0, "a": 1, "b": 1, "c": 2}
+    assert graph.citation_distance(df, "absent").count() == 0

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from textlake.operators import sketches
+from textlake.operators import ranking, sketches
 
 
 def _skewed_keys(seed: int, rows: int) -> list[str]:
@@ -38,21 +38,10 @@ def test_heavy_hitters_meet_their_bounds(spark):
         assert exact[key] - 0.001 * total <= n <= exact[key] + 0.001 * total
 
 
-def test_weighted_heavy_hitters_meet_their_bounds(spark):
-    rng = random.Random(3)
-    rows = [(k, rng.randrange(1, 50) * (40 if k == "hot" else 1)) for k in _skewed_keys(11, 30000)]
-    df = spark.createDataFrame(rows, "k string, w bigint").repartition(5)
-    got = dict(sketches.heavy_hitters(df, F.col("k"), "k", 0.01, 0.001, weight=F.col("w")).collect())
-    exact = Counter()
-    for k, w in rows:
-        exact[k] += w
-    total = sum(exact.values())
-    for key, c in exact.items():
-        if c >= 0.01 * total:
-            assert key in got
-    for key, n in got.items():
-        assert exact[key] >= 0.005 * total
-        assert abs(n - exact[key]) <= 0.001 * total
+def test_shares_hold_with_negative_counts(spark):
+    rows = [(f"k{i}", 100) for i in range(50)] + [("correction", -4900), ("small", 0)]
+    got = ranking.at_least_share(spark.createDataFrame(rows, "item string, n bigint"), 0.01)
+    assert {tuple(r) for r in got.collect()} == set(rows[:50])
 
 
 def test_approx_distinct_is_close_and_ignores_repeats(spark):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlake.session import work_root
+
 
 def top_n(counts: DataFrame, key: str, n: int = 10, count_col: str = "n", ascending: bool = True) -> DataFrame:
     """The ``n`` rows with the largest count, listed smallest count first.
@@ -22,3 +24,20 @@ def top_n(counts: DataFrame, key: str, n: int = 10, count_col: str = "n", ascend
     if not ascending:
         return winners.select(key, count_col)
     return winners.orderBy(F.col(count_col).asc(), F.col(key).desc()).select(key, count_col)
+
+
+def best_of_each(rows: DataFrame, group: str, *order: Column, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each ``group`` in the given order.
+
+    Spark keeps at most ``n`` rows a group and task before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def at_least_share(totals: DataFrame, share: float, count_col: str = "n") -> DataFrame:
+    """The rows that hold at least ``share`` of the summed counts, which may be signed."""
+    work_root(totals.sparkSession)
+    totals = totals.checkpoint()
+    whole = totals.agg(F.sum(count_col)).first()[0] or 0
+    return totals.where(F.col(count_col) >= F.lit(share * whole))

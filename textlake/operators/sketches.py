@@ -36,14 +36,13 @@ def approx_distinct(df: DataFrame, key: Column, lg_config_k: int = 16, name: str
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
-def _summarise(k: int, weighted: bool):
+def _summarise(k: int):
     """Build the per-task function that turns a partition into a summary.
 
     Each Arrow batch is first reduced to exact per-key weights and merged
     into the running summary, which is pruned back to ``k`` counters
     whenever it outgrows ``4 * k``.  The task emits its summary and one
-    extra row flagged ``is_total`` holding its total weight.  Keys whose
-    weight is negative are carried exactly, outside the summary.
+    extra row flagged ``is_total`` holding its row count.
     """
 
     def prune(keys: pa.Array, weights: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
@@ -70,30 +69,20 @@ def _summarise(k: int, weighted: bool):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.array([], pa.string())
         weights = pa.array([], pa.int64())
-        negative_keys: dict[str, int] = {}
         total = 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             column = batch.column(0).cast(pa.string())
-            if weighted:
-                bk, bw = per_key(column, batch.column(1).cast(pa.int64()))
-            else:
-                counts = pc.value_counts(column)
-                bk, bw = counts.field("values"), counts.field("counts").cast(pa.int64())
+            counts = pc.value_counts(column)
+            bk, bw = counts.field("values"), counts.field("counts").cast(pa.int64())
             total += int(pc.sum(bw).as_py() or 0)
             keys, weights = per_key(pa.concat_arrays([keys, bk]), pa.concat_arrays([weights, bw]))
-            if weighted:
-                negative = pc.less(weights, 0)
-                if pc.any(negative).as_py():
-                    for name, w in zip(keys.filter(negative).to_pylist(), weights.filter(negative).to_pylist()):
-                        negative_keys[name] = negative_keys.get(name, 0) + w
-                    keys, weights = keys.filter(pc.invert(negative)), weights.filter(pc.invert(negative))
             if len(keys) > 4 * k:
                 keys, weights = prune(keys, weights, k)
         keys, weights = prune(keys, weights, k)
-        out_keys = keys.to_pylist() + list(negative_keys) + [None]
-        out_weights = weights.to_pylist() + list(negative_keys.values()) + [total]
+        out_keys = keys.to_pylist() + [None]
+        out_weights = weights.to_pylist() + [total]
         flags = [False] * (len(out_keys) - 1) + [True]
         yield pa.RecordBatch.from_arrays(
             [pa.array(out_keys, pa.string()), pa.array(out_weights, pa.int64()), pa.array(flags, pa.bool_())],
@@ -109,12 +98,11 @@ def heavy_hitters(
     name: str,
     support: float,
     error: float,
-    weight: Column | None = None,
 ) -> DataFrame:
     """``(name, n)``: keys holding at least a ``support`` share of the total.
 
-    With ``L`` the total weight (the row count when ``weight`` is None) and
-    ``c(x)`` the exact weight of key ``x``, each reported estimate ``n``
+    With ``L`` the row count and
+    ``c(x)`` the exact count of key ``x``, each reported estimate ``n``
     satisfies ``c(x) - error * L / 2 <= n <= c(x)``; every key with
     ``c(x) >= support * L`` is reported and none with
     ``c(x) < (support - error / 2) * L``.
@@ -127,16 +115,13 @@ def heavy_hitters(
     key skew), and each task also reports its total weight, so ``L`` comes
     from the same single pass over the input.  The summed summaries are
     checkpointed to the session's shared work folder, which runs that pass
-    when this function is called.  Negative weights are kept exactly.
+    when this function is called.
     """
     if not 0 < error <= support < 1:
         raise ValueError("need 0 < error <= support < 1")
     k = math.ceil(2.0 / error) - 1
-    cols = [key.cast("string").alias("key")]
-    if weight is not None:
-        cols.append(weight.cast("bigint").alias("w"))
     schema = "key string, w bigint, is_total boolean"
-    summaries = df.select(*cols).mapInArrow(_summarise(k, weight is not None), schema)
+    summaries = df.select(key.cast("string").alias("key")).mapInArrow(_summarise(k), schema)
     # Summed summaries hold at most k rows per task; they are checkpointed so
     # that the input is scanned and summarised once, and the total weight is
     # then read from them as a single number.

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.functions.text import lower_tokens
-from textlake.functions.values import parse_count
-from textlake.operators import graph, indexing, joins, layout, ranking, search, sketches, text, views
+from textlake.operators import catalog, graph, indexing, joins, layout, ranking, relevance, search, sketches, text, views
 from textlake.session import fresh_folder, work_root
 from textlake.sources import files
 from textlake.sources.tables import read_table
@@ -22,6 +21,7 @@ from textlake.sources.tables import read_table
 # Needle and N of the search and ranking queries when none is given.
 DEFAULT_NEEDLE = "ea"
 DEFAULT_N = 10
+DEFAULT_QUERY = "Kélo 1999 well-known"
 
 
 def _articles(spark: SparkSession, root: str) -> DataFrame:
@@ -123,6 +123,28 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitters(words, F.col("word"), "word", support=0.005, error=0.0005)
 
 
+def article_keywords(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(doc_id, word, weight)``: the ``n`` words that set each article apart."""
+    return relevance.article_keywords(_articles(spark, root), n)
+
+
+def next_words(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """``(context, word, n, share)``: the likeliest followers of every two-word sequence."""
+    return relevance.next_words(_articles(spark, root), n)
+
+
+def relevance_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, n: int = DEFAULT_N) -> DataFrame:
+    """``(doc_id, title, score)``: the ``n`` articles most relevant to several words."""
+    return relevance.relevance_search(_articles(spark, root), _titles(spark, root), query, n)
+
+
+def article_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One row per article id with what each table knows of it."""
+    return catalog.article_catalog(
+        _articles(spark, root), _titles(spark, root), _links(spark, root), _views(spark, root), _replies(spark, root)
+    )
+
+
 # ----------------------------------------------------------------- line search
 
 
@@ -237,6 +259,21 @@ def approx_top_cited(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitters(_links(spark, root), cited, "cited", support=0.01, error=0.001)
 
 
+def article_rank(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, rank)``: PageRank over the citations."""
+    return graph.article_rank(_links(spark, root))
+
+
+def citation_distance(spark: SparkSession, root: str, target: str = "60") -> DataFrame:
+    """``(doc_id, distance)``: the fewest citations from each article to ``target``."""
+    return graph.citation_distance(_links(spark, root), target)
+
+
+def related_articles(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(cited, related, n)``: the ``n`` articles most often cited together with each."""
+    return graph.cited_together(_links(spark, root), n)
+
+
 # ---------------------------------------------------------------------- views
 
 
@@ -262,11 +299,13 @@ def titled_top_views(spark: SparkSession, root: str, n: int = DEFAULT_N) -> Data
 
 
 def approx_top_viewed(spark: SparkSession, root: str) -> DataFrame:
-    """Items with at least 1% of all views, totals within 0.1% of all views."""
-    weight = parse_count("n", "view count")
-    return sketches.heavy_hitters(
-        _views(spark, root), F.col("item"), "item", support=0.01, error=0.001, weight=weight
-    )
+    """Items with at least 1% of all views; the totals are exact, also with negative corrections."""
+    return ranking.at_least_share(views.view_totals(_views(spark, root)), 0.01)
+
+
+def trending_articles(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(day, item, views, growth)``: each day's ``n`` items that gained most views."""
+    return views.fastest_growing(_views(spark, root), n)
 
 
 # ------------------------------------------------------------ id/title joins

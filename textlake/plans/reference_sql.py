@@ -120,6 +120,87 @@ SELECT a.doc_id, coalesce(r.attempts, 0)::BIGINT AS attempts
 FROM (SELECT DISTINCT doc_id FROM article_text) a LEFT JOIN r ON r.doc_id = a.doc_id
 WHERE r.ok IS NULL OR NOT r.ok"""
 
+ARTICLE_KEYWORDS = f"""
+WITH counts AS (
+  SELECT doc_id, word, count(*) AS f FROM (SELECT doc_id, unnest({_LOWER_TOKENS}) AS word FROM article_text) GROUP BY ALL
+), holders AS (SELECT word, count(*) AS d FROM counts GROUP BY word)
+SELECT doc_id, word, round(f * ln((SELECT count(DISTINCT doc_id) FROM article_text) / d), 6) AS weight
+FROM counts JOIN holders USING (word)
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, word) <= 10
+"""
+
+NEXT_WORDS = f"""
+WITH counts AS (
+  SELECT string_split(trigram, ' ') AS w, n FROM ({TRIGRAM_COUNT})
+)
+SELECT w[1] || ' ' || w[2] AS context, w[3] AS word, n, n / sum(n) OVER (PARTITION BY context) AS share
+FROM counts QUALIFY row_number() OVER (PARTITION BY context ORDER BY n DESC, word) <= 3
+"""
+
+RELEVANCE_SEARCH = f"""
+WITH rows AS (SELECT doc_id, {_LOWER_TOKENS} AS t FROM article_text),
+articles AS (SELECT doc_id, sum(len(t)) AS size FROM rows GROUP BY doc_id),
+counts AS (
+  SELECT doc_id, word, count(*) AS f FROM (SELECT doc_id, unnest(t) AS word FROM rows)
+  WHERE word IN ('kélo', '1999', 'well-known') GROUP BY ALL
+),
+stats AS (SELECT count(*) AS a, avg(size) AS mean FROM articles),
+holders AS (SELECT word, count(*) AS d FROM counts GROUP BY word)
+SELECT doc_id, (SELECT min(title) FROM article_titles t WHERE t.doc_id = c.doc_id) AS title,
+       round(sum(ln(1 + (a - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean))), 6) AS score
+FROM counts c JOIN holders USING (word) JOIN articles USING (doc_id), stats
+GROUP BY doc_id ORDER BY score DESC, doc_id LIMIT 10
+"""
+
+RELATED_ARTICLES = """
+WITH edges AS (SELECT DISTINCT citing, coalesce(cited, '') AS cited FROM cite_links)
+SELECT a.cited, b.cited AS related, count(*) AS n
+FROM edges a JOIN edges b ON a.citing = b.citing AND a.cited <> b.cited GROUP BY a.cited, b.cited
+QUALIFY row_number() OVER (PARTITION BY a.cited ORDER BY count(*) DESC, b.cited) <= 10
+"""
+
+CITATION_DISTANCE = """
+WITH RECURSIVE edges AS (SELECT DISTINCT citing, coalesce(cited, '') AS cited FROM cite_links),
+steps(doc_id, distance) AS (
+  SELECT '60', 0 WHERE EXISTS (FROM edges WHERE citing = '60' OR cited = '60')
+  UNION
+  SELECT citing, distance + 1 FROM steps JOIN edges ON cited = doc_id WHERE distance < 12
+)
+SELECT doc_id, min(distance) AS distance FROM steps GROUP BY doc_id
+"""
+
+TRENDING_ARTICLES = """
+WITH daily AS (
+  SELECT DATE '1970-01-01' + CAST(floor(epoch(hour) / 86400) AS INTEGER) AS day, item, sum(CAST(n AS BIGINT)) AS views
+  FROM view_counts GROUP BY ALL
+)
+SELECT t.day, t.item, t.views, t.views - coalesce(y.views, 0) AS growth
+FROM daily t LEFT JOIN daily y ON y.item = t.item AND y.day = t.day - 1
+WHERE t.views > coalesce(y.views, 0)
+QUALIFY row_number() OVER (PARTITION BY t.day ORDER BY growth DESC, t.item) <= 10
+"""
+
+ARTICLE_CATALOG = f"""
+WITH ids AS (
+  SELECT doc_id FROM article_text UNION SELECT doc_id FROM article_titles UNION SELECT citing FROM cite_links
+  UNION SELECT coalesce(cited, '') FROM cite_links UNION SELECT item FROM view_counts UNION SELECT doc_id FROM index_replies
+),
+texts AS (SELECT doc_id, count(*) AS records, sum(len({_TOKENS})) AS tokens FROM article_text GROUP BY doc_id),
+names AS (SELECT doc_id, min(title) AS title FROM article_titles GROUP BY doc_id),
+links_out AS (SELECT citing AS doc_id, count(*) AS cites FROM cite_links GROUP BY ALL),
+links_in AS (SELECT coalesce(cited, '') AS doc_id, count(*) AS cited_by FROM cite_links GROUP BY ALL),
+seen AS (SELECT item AS doc_id, sum(CAST(n AS BIGINT)) AS views FROM view_counts GROUP BY ALL),
+loaded AS (
+  SELECT DISTINCT doc_id, true AS indexed FROM index_replies
+  WHERE regexp_matches(response, '"successful"\\s*:\\s*0*[1-9]') AND regexp_matches(response, '"failed"\\s*:\\s*0+([^0-9.eE]|$)')
+)
+SELECT doc_id, coalesce(records, 0), coalesce(tokens, 0), title, coalesce(cites, 0), coalesce(cited_by, 0),
+       coalesce(views, 0), coalesce(indexed, false)
+FROM ids LEFT JOIN texts USING (doc_id) LEFT JOIN names USING (doc_id) LEFT JOIN links_out USING (doc_id)
+LEFT JOIN links_in USING (doc_id) LEFT JOIN seen USING (doc_id) LEFT JOIN loaded USING (doc_id)
+"""
+
+
 # The statement that states each query's result, by query name.
 BY_QUERY = {
     "text_lines": TEXT_LINES,
@@ -162,4 +243,11 @@ BY_QUERY = {
     "index_requests": INDEX_REQUESTS,
     "index_outcomes": INDEX_OUTCOMES,
     "index_reload_candidates": INDEX_RELOAD_CANDIDATES,
+    "article_keywords": ARTICLE_KEYWORDS,
+    "next_words": NEXT_WORDS,
+    "relevance_search": RELEVANCE_SEARCH,
+    "related_articles": RELATED_ARTICLES,
+    "citation_distance": CITATION_DISTANCE,
+    "trending_articles": TRENDING_ARTICLES,
+    "article_catalog": ARTICLE_CATALOG,
 }
