@@ -33,6 +33,7 @@ JOBS = {
     "citations": (jobs.citation_job, [str, str, int]),
     "search-docs": (jobs.ranked_search_job, [str, str, str, str, str, int]),
     "join": (jobs.title_join_job, [str, str, str]),
+    "join-pairs": (jobs.exact_pairs_job, [str, str, str]),
     "sort": (jobs.key_sort_job, [str, str]),
     "load-index": (jobs.index_load_job, [str, str, str]),
 }

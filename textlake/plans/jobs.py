@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.functions.values import key_of, parse_count, value_of
-from textlake.operators import graph, indexing, joins, layout, ranking, search, text, views
+from textlake.operators import graph, indexing, joins, layout, ranking, search, text
 from textlake.session import work_root
 from textlake.sources import files
 
@@ -133,9 +133,10 @@ def title_join_job(spark: SparkSession, titles: str, counts: str, output: str) -
     files.write_key_value(joins.join_titles(title_rows, read_counts(spark, counts), "item"), output, "label", "n")
 
 
-def view_totals_job(spark: SparkSession, counts_path: str, output: str) -> None:
-    """Write ``item⇥total`` of strictly parsed counts."""
-    files.write_key_value(views.view_totals(read_counts(spark, counts_path)), output, "item", "n")
+def exact_pairs_job(spark: SparkSession, titles: str, counts: str, output: str) -> None:
+    """Write ``label⇥value`` for the ids with exactly two lines over both files."""
+    title_rows = files.read_key_value(spark, titles).select(F.col("key").alias("title"), F.col("value").alias("doc_id"))
+    files.write_key_value(joins.join_exact_pairs(title_rows, read_counts(spark, counts)), output, "label", "value")
 
 
 def key_sort_job(spark: SparkSession, source: str, output: str, compress: bool = False) -> None:
@@ -144,11 +145,6 @@ def key_sort_job(spark: SparkSession, source: str, output: str, compress: bool =
     files.write_sequence_file(ordered, output, compress=compress)
 
 
-def key_value_export_job(spark: SparkSession, table: DataFrame, output: str) -> None:
-    """Write ``(key, value)`` rows as ``key⇥value`` text part files."""
-    files.write_key_value(table, output)
-
-
 def index_load_job(
     spark: SparkSession,
     corpus: str,
