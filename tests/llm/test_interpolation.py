@@ -59,6 +59,19 @@ def test_probabilities_of_different_texts_stay_below_one(spark):
     assert 0 < total < 1
 
 
+@pytest.mark.parametrize("pair_word", [5e-7, 1.0])  # with the larger value all pairs go through the join
+def test_rare_pairs_keep_their_own_counts(spark, monkeypatch, pair_word):
+    monkeypatch.setattr(lm, "PAIR_WORD", pair_word)
+    # Made-up texts: each word is under 1 in 10,000 tokens and always has the same successor.
+    train = [(i, " ".join(f"a{k} b{k}" for k in range(i % 40 * 150, i % 40 * 150 + 150))) for i in range(120)]
+    model = lm.fit(spark.createDataFrame([(i, f"{text} {i}") for i, text in train], "doc_id long, text string"))
+    docs = spark.createDataFrame([(1, "a7 b7"), (2, "a7 b8")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, model).collect()}
+    assert score[1] - score[2] > 2
+    n = {(r["before"], r["word"]): r["n"] for r in model.pairs.collect()}
+    assert sum(n.values()) == model.total and sum(v == 3 for v in n.values()) > 11_000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = lm.fit(none)

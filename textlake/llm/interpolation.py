@@ -7,19 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlake.llm.wordhash import chunks
+from textlake.session import fresh_folder
 
-# Relative frequencies from which a word's count is sent to every task, a word
-# serves in word pairs, and a pair is kept.  At most 1 / frequency words or
-# pairs can reach each, so these tables stay small while the corpus grows.
-# Rarer words are looked up with a join; rarer pairs fall back to the word.
+# Relative frequencies from which a word, and a word with the one before it, is
+# sent to every task.  At most 1 / frequency can reach each, so these tables
+# stay small while the corpus grows.  All others are looked up with a join.
 TOP_WORD = 1e-6
-PAIR_WORD = 1e-4
-PAIR = 5e-7
+PAIR_WORD = 5e-7
+RATIO_STEPS = 64  # steps per doubling in which likelihood ratios are counted
 HELD_PARTS = 10  # one training text in so many teaches the mixture weights
 END = np.int64(0x5EED0FE17D)
 
@@ -38,45 +38,96 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield first, end, np.insert(words.view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
 
 
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; a chunk starts with a text, so its first follows an end."""
+    return np.concatenate((np.array([END]), tokens[:-1]))
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a pair of hashed tokens; ``_pair_column`` is the same on columns."""
+    bits = before.view(np.uint64)
+    return ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ word
+
+
+def _pair_column() -> Column:
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+
+
 @dataclass
 class Model:
-    """Counts and mixture weights.  ``words`` (word, n) holds every training word on the cluster."""
+    """Counts and mixture weights.
+
+    ``words`` (word, n) and ``pairs`` (before, word, n) hold every training
+    word and pair on the cluster.
+    """
 
     words: DataFrame
+    pairs: DataFrame
     total: int
     distinct: int
     top: np.ndarray  # frequent words, sorted
     top_n: np.ndarray
     unigram_weight: float
-    pair_words: np.ndarray  # sorted
-    pairs: np.ndarray  # context place * number of pair words + word place, sorted
-    pair_share: np.ndarray  # weight * count of the pair / count of its context
-    rest_share: np.ndarray  # per pair word: what its context leaves to the word's own probability
+    context_weights: np.ndarray  # weight of the pair estimate where the token before occurs 2**k to 2**(k+1) - 1 times
+    top_pairs: np.ndarray  # keys of frequent pairs, sorted
+    top_gain: np.ndarray
 
     def word_probability(self, n):
         """The unigram estimate mixed with an even share for every word, unseen ones included."""
         return self.unigram_weight * n / max(self.total, 1) + (1 - self.unigram_weight) / (self.distinct + 1)
 
+    def context_weight(self, n: Column) -> Column:
+        """The weight of the pair estimate after a token that occurs ``n`` times."""
+        weights = F.array(*(F.lit(float(w)) for w in self.context_weights))
+        return F.when(n > 0, F.get(weights, _bucket(n))).otherwise(0.0)
+
+    def gains(self, pairs: DataFrame) -> DataFrame:
+        """(key, gain): log10 of a pair's probability over that of an unseen pair of the same words."""
+        n = _with_counts(_with_counts(pairs, self.words, "before", TOP_WORD * self.total), self.words, "word", TOP_WORD * self.total)
+        weight = self.context_weight(F.col("before_n"))
+        unseen = (1 - weight) * self.word_probability(F.col("word_n"))
+        return n.select(_pair_column().alias("key"), F.log10(1 + weight * F.col("n") / F.col("before_n") / unseen).alias("gain"))
+
+
+def _bucket(n: Column) -> Column:
+    return F.floor(F.log2(n) + 1e-9).cast("int")
+
 
-def _counts(train: DataFrame, keys_of) -> DataFrame:
-    """(key, kept, held): how often each key occurs in the kept and in the held-out texts."""
+def _with_counts(pairs: DataFrame, words: DataFrame, name: str, frequent: float) -> DataFrame:
+    """Add ``<name>_n``, the count in ``words`` of the word in column ``name``.
+
+    Words from ``frequent`` on are sent to every task, so the shuffled rest has no hot word.
+    """
+    counts = words.select(F.col("word").alias(name), F.col("n").alias(f"{name}_n"))
+    common = counts.where(F.col(f"{name}_n") >= frequent)
+    others = pairs.join(F.broadcast(common.select(name)), name, "left_anti")
+    return pairs.join(F.broadcast(common), name).unionByName(others.join(counts.where(F.col(f"{name}_n") < frequent), name))
+
+
+def _counts(train: DataFrame, in_pairs: bool = False) -> DataFrame:
+    """(word, kept, held): how often each token occurs in the kept and in the held-out texts.
+
+    With ``in_pairs`` the same for each token and the one ``before`` it.
+    """
+    names = ["before", "word"] if in_pairs else ["word"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: tuple[list, list] = ([], [])
             held = batch.column(1).to_numpy(zero_copy_only=False)
             for first, end, tokens, offsets in _tokens(batch.column(0)):
-                keys, good = keys_of(tokens)
                 own = np.repeat(held[first:end], np.diff(offsets))
-                found[0].append(keys[good & ~own])
-                found[1].append(keys[good & own])
-            for part, keys in enumerate(found):
-                key, n = np.unique(np.concatenate(keys or [np.empty(0, np.int64)]), return_counts=True)
+                both = np.stack((_before(tokens), tokens)[-len(names) :])
+                found[0].append(both[:, ~own])
+                found[1].append(both[:, own])
+            for part, parts in enumerate(found):
+                both = np.concatenate(parts or [np.empty((len(names), 0), np.int64)], axis=1)
+                _, at, n = np.unique(_pair_key(*both) if in_pairs else both[0], return_index=True, return_counts=True)
                 none = np.zeros(len(n), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(key), *map(pa.array, (none, n) if part else (n, none))], names=["key", "kept", "held"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[at]) for c in both), *map(pa.array, (none, n) if part else (n, none))], names=[*names, "kept", "held"])
 
-    counted = train.mapInArrow(count, "key long, kept long, held long")
-    return counted.groupBy("key").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
+    counted = train.mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "kept", "held")))
+    return counted.groupBy(*names).agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
 
 def _weight(likelihood_high, likelihood_low, times, steps: int = 40) -> float:
@@ -89,6 +140,28 @@ def _weight(likelihood_high, likelihood_low, times, steps: int = 40) -> float:
     return min(max(weight, 1e-6), 1 - 1e-6)
 
 
+def _context_weights(pairs: DataFrame, words: DataFrame, kept_n: int, alone: float, distinct: int) -> np.ndarray:
+    """The mixture weight per bucket of contexts, from how often held-out texts have each pair.
+
+    A weight depends only on the ratio of the two estimates, so the held-out
+    counts are summed by bucket and ratio before they leave the cluster.
+    """
+    frequent = TOP_WORD * kept_n
+    seen = words.select("word", F.col("kept").alias("n"))
+    n = _with_counts(_with_counts(pairs.where("held > 0"), seen, "before", frequent), seen, "word", frequent).where("before_n > 0")
+    plain = alone * F.col("word_n") / max(kept_n, 1) + (1 - alone) / (distinct + 1)
+    ratio = F.when(F.col("kept") > 0, F.round(F.log2(F.col("kept") / F.col("before_n") / plain) * RATIO_STEPS))
+    counted = n.groupBy(_bucket(F.col("before_n")).alias("bucket"), ratio.alias("ratio")).agg(F.sum("held").alias("held")).toArrow()
+    bucket, held = counted["bucket"].to_numpy(), counted["held"].to_numpy().astype(float)
+    ratio = np.exp2(counted["ratio"].cast(pa.float64()).fill_null(-np.inf).to_numpy() / RATIO_STEPS)
+    weights = np.zeros(64)
+    for b in range(64):
+        mine = bucket == b
+        # A bucket that no held-out text reaches takes the weight of the one below.
+        weights[b] = _weight(ratio[mine], np.ones(mine.sum()), held[mine]) if mine.any() else weights[max(b - 1, 0)]
+    return weights
+
+
 def fit(train: DataFrame, text: str = "text") -> Model:
     """Learn from all rows of ``train``; a null text counts as empty.
 
@@ -96,58 +169,34 @@ def fit(train: DataFrame, text: str = "text") -> Model:
     ``HELD_PARTS`` is held out while estimates of the others are mixed: first
     the words' own frequencies with an even share, then, in buckets of contexts
     with similar frequency, the estimate given the token before.  The weights
-    are those that suit the held-out counts best; the final counts use all texts.
+    are those that suit the held-out counts best; the final counts use all
+    texts.  The pair counts are written to the shared work folder, where the
+    model reads them.
     """
+    spark = train.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     train = train.select(body.alias("text"), (F.pmod(F.xxhash64(body), F.lit(HELD_PARTS)) == 0).alias("held"))
-    words = _counts(train, lambda tokens: (tokens, np.ones(len(tokens), bool))).checkpoint()
-    kept_n, held_n, distinct = words.agg(F.sum("kept"), F.sum("held"), F.count("key")).first()
+    words = _counts(train).checkpoint()
+    kept_n, held_n, distinct = words.agg(F.sum("kept"), F.sum("held"), F.count("word")).first()
     kept_n, held_n = kept_n or 0, held_n or 0
     total = kept_n + held_n
+    n = (F.col("kept") + F.col("held")).alias("n")
 
     # Held-out words by how often the kept texts have them.
     by_count = words.groupBy("kept").agg(F.sum("held").alias("held")).where("held > 0").toArrow()
     kept, held = (by_count[c].to_numpy().astype(float) for c in ("kept", "held"))
     alone = _weight(kept / max(kept_n, 1), np.full(len(kept), 1 / (distinct + 1)), held)
 
-    top = words.where((F.col("kept") + F.col("held")) >= TOP_WORD * total).orderBy("key").toArrow()
-    top_words, top_kept, top_held = (top[c].to_numpy() for c in ("key", "kept", "held"))
-    used = top_kept + top_held >= PAIR_WORD * total
-    pair_words, context_kept, context_held = top_words[used], top_kept[used], top_held[used]
-    size = len(pair_words)
-    shared = train.sparkSession.sparkContext.broadcast(pair_words)
-
-    def pairs_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        word = _place(shared.value, tokens)
-        before = np.concatenate((_place(shared.value, np.array([END])), word[:-1]))
-        return before * size + word, (word >= 0) & (before >= 0)
-
-    found = _counts(train, pairs_of).where((F.col("kept") + F.col("held")) >= PAIR * total).orderBy("key").toArrow()
-    pairs, pair_kept, pair_held = (found[c].to_numpy() for c in ("key", "kept", "held"))
-    context, word = pairs // max(size, 1), pairs % max(size, 1)
-
-    # A context's estimate gives pairs that were not kept their words' own probability.
-    def rest(pair_n: np.ndarray, context_n: np.ndarray) -> np.ndarray:
-        return np.clip(1 - np.bincount(context, pair_n, size) / np.maximum(context_n, 1), 0, 1)
-
-    kept_rest = rest(pair_kept, context_kept)
-    plain = alone * context_kept / max(kept_n, 1) + (1 - alone) / (distinct + 1)
-    given = pair_kept / np.maximum(context_kept[context], 1) + kept_rest[context] * plain[word]
-    other_held = np.maximum(context_held - np.bincount(context, pair_held, size), 0)
-    bucket = np.floor(np.log2(np.maximum(context_kept + context_held, 1))).astype(int)
-    weight = np.zeros(size)
-    for b in np.unique(bucket):
-        own, mine = bucket[context] == b, bucket == b
-        weight[mine] = _weight(
-            np.concatenate((given[own], kept_rest[mine])), np.concatenate((plain[word][own], np.ones(mine.sum()))),
-            np.concatenate((pair_held[own], other_held[mine])).astype(float),
-        )
-    context_n, pair_n = context_kept + context_held, pair_kept + pair_held
-    return Model(
-        words.select(F.col("key").alias("word"), (F.col("kept") + F.col("held")).alias("n")), total, distinct,
-        top_words, top_kept + top_held, alone, pair_words, pairs,
-        weight[context] * pair_n / np.maximum(context_n[context], 1), weight * rest(pair_n, context_n) + 1 - weight,
+    _counts(train, in_pairs=True).write.parquet(out := fresh_folder(spark, "word-pairs"))
+    pairs = spark.read.parquet(out)
+    top = words.select("word", n).where(F.col("n") >= TOP_WORD * total).orderBy("word").toArrow()
+    model = Model(
+        words.select("word", n), pairs.select("before", "word", n), total, distinct, top["word"].to_numpy(), top["n"].to_numpy(), alone,
+        _context_weights(pairs, words, kept_n, alone, distinct), np.empty(0, np.int64), np.empty(0),
     )
+    frequent = model.gains(model.pairs.where(F.col("n") >= PAIR_WORD * total)).orderBy("key").toArrow()
+    model.top_pairs, model.top_gain = frequent["key"].to_numpy(), frequent["gain"].to_numpy()
+    return model
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -162,47 +211,56 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     ready = docs.select(*others, F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
     fields = [f for f in ready.schema if f.name != "_text"]
     sums = [T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())]
-    tables = (model.top, model.top_n, model.pair_words, model.pairs, model.pair_share, model.rest_share)
+    # Every token but the end is the context of the next one, and an end that of
+    # the first.  So a text's score is a sum over its tokens, each as if it made
+    # unseen pairs only, plus the gains of the pairs that training has seen.
+    weights = model.context_weights[np.log2(np.maximum(model.top_n, 1) + 1e-9).astype(int)]
+    top_own = np.log10(model.word_probability(model.top_n) * (1 - weights))
+    tables = (model.top, model.top_n, top_own, model.top_pairs, model.top_gain)
     shared = docs.sparkSession.sparkContext.broadcast(tables)
-    total, distinct, alone = model.total, model.distinct, model.unigram_weight
+    total, distinct = model.total, model.distinct
     base_total = np.log10(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, top_n, pair_words, pairs, pair_share, rest_share = shared.value
+        top, top_n, top_own, top_pairs, top_gain = shared.value
         for batch in batches:
-            parts, rare, rare_of = [], [], [np.zeros(1, np.int64)]
+            parts, lists = [], [([], [np.zeros(1, np.int64)]) for _ in range(2)]
             for _, _, tokens, offsets in _tokens(batch.column(batch.num_columns - 1)):
-                at, place = _place(top, tokens), _place(pair_words, tokens)
-                known = at >= 0
-                n = np.where(known, top_n[at] if len(top) else 0, 0)
-                before = np.concatenate((_place(pair_words, np.array([END])), place[:-1]))
-                pair = np.where((place >= 0) & (before >= 0), _place(pairs, before * len(pair_words) + place), -1)
-                left = np.where(before >= 0, rest_share[before], 1.0) if len(pair_words) else np.ones(len(tokens))
-                own = alone * n / max(total, 1) + (1 - alone) / (distinct + 1)
-                mixed = left * own + np.where(pair >= 0, pair_share[pair] if len(pairs) else 0, 0)
-                # A rare word's own probability is a factor that the join below supplies.
+                keys = _pair_key(_before(tokens), tokens)
+                at, pair = _place(top, tokens), _place(top_pairs, keys)
+                known, paired = at >= 0, pair >= 0
+                base, own, gain = np.zeros((3, len(tokens)))
+                base[known] = np.log10(top_n[at[known]] + 1.0) - base_total
+                own[known] = top_own[at[known]]
+                gain[paired] = top_gain[pair[paired]]
                 starts = offsets[:-1]
-                values = (np.diff(offsets), known.astype(np.int64), np.where(known, np.log10(n + 1.0) - base_total, 0), np.log10(np.where(known, mixed, left)))
-                parts.append([values[0], *(np.add.reduceat(v, starts) for v in values[1:])])
-                rare.append(tokens[~known])
-                rare_of.append(np.add.reduceat((~known).astype(np.int64), starts))
+                parts.append([np.diff(offsets), *(np.add.reduceat(v, starts) for v in (known.astype(np.int64), base, own + gain))])
+                # What the tables sent here lack is looked up by the joins below.
+                for (values, sizes), missing, all_values in zip(lists, (~known, ~paired), (tokens, keys)):
+                    values.append(all_values[missing])
+                    sizes.append(np.add.reduceat(missing.astype(np.int64), starts))
             columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, t) for t in (np.int64, np.int64, float, float)]
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(rare_of)), pa.int32()), pa.array(np.concatenate(rare or [np.empty(0, np.int64)])))
+            rare = [
+                pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values or [np.empty(0, np.int64)])))
+                for values, sizes in lists
+            ]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *map(pa.array, columns), lists], names=[*batch.schema.names[:-1], *(s.name for s in sums), "_rare"]
+                [*batch.columns[:-1], *map(pa.array, columns), *rare], names=[*batch.schema.names[:-1], *(s.name for s in sums), "_rare", "_pairs"]
             )
 
-    schema = T.StructType([*fields, *sums, T.StructField("_rare", T.ArrayType(T.LongType()))])
+    schema = T.StructType([*fields, *sums, *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("_rare", "_pairs"))])
     scored = ready.mapInArrow(score, schema).checkpoint()
     n = F.coalesce("n", F.lit(0))
-    own = F.lit(alone / max(total, 1)) * n + F.lit((1 - alone) / (distinct + 1))
+    own = model.word_probability(n) * (1 - model.context_weight(n))
     rare = (
         scored.select("_row", F.explode("_rare").alias("word")).join(model.words.where(F.col("n") < TOP_WORD * total), "word", "left")
         .groupBy("_row").agg(
             F.sum((n > 0).cast("long")).alias("_known"), F.sum(F.log10(n + 1) - F.lit(float(base_total))).alias("_base"), F.sum(F.log10(own)).alias("_own"),
         )
     )
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.drop("_rare").join(rare, "_row", "left").select(
-        *others, "n_tokens", plus("n_known", "_known"), F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "_base"), plus("score", "_own")
+    gains = model.gains(model.pairs.where(F.col("n") < PAIR_WORD * total))
+    paired = scored.select("_row", F.explode("_pairs").alias("key")).join(gains, "key").groupBy("_row").agg(F.sum("gain").alias("_gain"))
+    plus = lambda a, *more: sum((F.coalesce(b, F.lit(0)) for b in more), F.col(a)).alias(a)
+    return scored.drop("_rare", "_pairs").join(rare, "_row", "left").join(paired, "_row", "left").select(
+        *others, "n_tokens", plus("n_known", "_known"), F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "_base"), plus("score", "_own", "_gain")
     )
