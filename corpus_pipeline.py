@@ -41,15 +41,24 @@ def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return marked.where(F.size("hits") == 0).select(docs.columns)
 
 
+def in_mix(docs: DataFrame) -> DataFrame:
+    """Add every document's place in a mix where a source weighs as the square root of its size."""
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs.select("source")), ["doc_id"])
+
+
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lay all documents out so that sources interleave by the square root of their sizes."""
-    weights = mixing.tempered_weights(docs.select("source"))
-    return mixing.in_mixed_order(mixing.mix_sources(docs, weights, ["doc_id"])).select(docs.columns)
+    """Lay all documents out in the order of the mix."""
+    return mixing.in_mixed_order(in_mix(docs)).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its shard and slot in a reproducible shuffle."""
-    return sharding.shard_rows(docs, SHARDS, ["doc_id"])
+    """Give every document its shard and slot in a reproducible shuffle that keeps the mix.
+
+    The places in the mix follow from the documents alone.  They are worked out
+    again here, since the order of rows in files is no safe record of them.
+    """
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    return sharding.shard_in_order(in_mix(docs), SHARDS, "mix_slot", "mix_offset").select(*columns, "shard", "slot")
 
 
 STAGES = [

@@ -21,6 +21,16 @@ def test_stages_keep_clean_documents_and_columns(spark, data_dir, folder):
     assert len(final) == seen[-1] and set(final["shard"]) == set(range(16))
 
 
+def test_every_shard_follows_the_target_weights(spark):
+    # Weights of 3 to 1 for 5400 and 600 rows; the small source lasts for 2400 places, 150 slots of each shard.
+    docs = spark.createDataFrame([(i, "small" if i % 10 == 0 else "hot") for i in range(6000)], "doc_id long, source string")
+    got = p.sharded(spark, docs, "").collect()
+    assert sorted((r["slot"], r["shard"]) for r in got) == [(k // 16, k % 16) for k in range(6000)]
+    for shard in range(16):
+        small = sum(r["source"] == "small" for r in got if r["shard"] == shard and r["slot"] < 128)
+        assert 20 <= small <= 44  # 32 on target, 13 in the raw proportions
+
+
 def test_run(spark, data_dir):
     got = p.run(spark, os.path.join(data_dir, "sf0.001"))
     assert got.count() > 50 and {"doc_id", "text", "shard", "slot"} <= set(got.columns)

@@ -34,3 +34,17 @@ def number_rows(rows: DataFrame, keys: list[str], within: str | None = None, nam
         .withColumn(name, F.col("_start") + F.col("_rank"))
         .drop("_group", "_bucket", "_hash", "_start", "_rank")
     )
+
+
+def number_in_order(rows: DataFrame, slot: str, offset: str, name: str = "row_no") -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... over all rows in the order of two whole-number columns.
+
+    About ``sqrt(n)`` neighbouring values of ``slot`` share a bucket, so a
+    window stays small as long as few rows share a slot.
+    """
+    width = math.isqrt(rows.count()) + 1
+    placed = rows.withColumn("_bucket", F.floor(F.col(slot) / width))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(slot, offset)) - 1
+    return placed.withColumn("_rank", rank).join(starts, "_bucket").withColumn(name, F.col("_start") + F.col("_rank")).drop("_bucket", "_start", "_rank")

@@ -7,16 +7,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlake.llm.numbering import number_rows
+from textlake.llm.numbering import number_in_order, number_rows
 
 ROUNDS = 6
 # Steps a row may walk before it must be inside the range.  The chance that a
 # number needs one more step is below 1/sqrt(n), and where n is under 600 no
 # number ever needs this many.
 MAX_WALK = 25
+WINDOW_SLOTS = 64  # slots of each shard that are shuffled together when an order is to be kept
 
 
-def permuted(number: Column, n: int, seed: int) -> Column:
+def permuted(number: Column, n: int, seed: int | Column) -> Column:
     """Where a Feistel permutation of 0 .. n-1 puts ``number``.
 
     The numbers are written as (left, right) in a grid of ``ceil(sqrt(n))``
@@ -72,3 +73,26 @@ def shard_rows(rows: DataFrame, shards: int, keys: list[str] | None = None, seed
         .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
         .drop("_row", "_place")
     )
+
+
+def shard_in_order(rows: DataFrame, shards: int, slot: str, offset: str, seed: int = 0, window_slots: int = WINDOW_SLOTS) -> DataFrame:
+    """Like ``shard_rows``, but every shard follows the order of the columns ``slot`` and ``offset``.
+
+    Rows are numbered in that order and permuted only inside consecutive windows
+    of ``shards * window_slots`` rows.  So the same slots of all shards hold a
+    random deal of one window, with the window's mix of rows.
+    """
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
+    rows = rows.drop(*({"shard", "slot"} - {slot, offset}))
+    n, size = rows.count(), shards * window_slots
+    number = F.col("_row")
+    window, inside = F.floor(number / size), number % size
+    key = F.xxhash64(F.lit(seed), window)
+    place = window * size + F.when(window < n // size, permuted(inside, size, key)).otherwise(permuted(inside, n % size, key))
+    return (
+        number_in_order(rows, slot, offset, "_row").withColumn("_place", place)
+        .withColumn("shard", (F.col("_place") % shards).cast("int"))
+        .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
+        .drop("_row", "_place")
+    )
