@@ -38,5 +38,16 @@ def test_passage_inside_longer_lines(spark):
     assert texts == {1: rows[0][1], 2: "Other words. The end"}
 
 
+def test_passage_that_starts_and_ends_inside_sentences(spark):
+    first, whole, last = (" ".join(f"{c}{k}" for k in range(20)) for c in "abc")
+    rows = [
+        (1, f"{first}. {whole}. {last}."),
+        (2, f"Pasted {first[20:]}. {whole}. {last[:40]} and on."),  # over 30 words in a row are the same
+        (3, f"Other words. {whole}. Nothing else."),  # 20 words are
+    ]
+    removed = line_dedup.repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["first_doc_id"], rows[1][1][r["start"] : r["end"]]) for r in removed] == [(2, 1, f"{whole}.")]
+
+
 def test_empty_table(spark):
     assert line_dedup.repeated_units(spark.createDataFrame([], "doc_id string, text string")).count() == 0

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A repeated stretch is removed from this many words on.  Shared headings,
@@ -51,17 +53,79 @@ def hashed_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return docs.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(cut, schema)
 
 
+def _words_before(text: str, at: int, n: int) -> list[str]:
+    """The last ``n`` words before a place, nearest first."""
+    width = 16 * n
+    while True:
+        start = max(at - width, 0)
+        words = WORD.findall(text[start:at].lower())
+        # The first word may be cut unless the text starts there.
+        if start == 0 or len(words) > n:
+            return words[::-1][:n]
+        width *= 2
+
+
+def _words_around(docs: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """(doc_id, at, after, words): hashes of the ``n`` words after or before each place, nearest first."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, rows = [], []
+            for row, (text, wanted) in enumerate(zip(batch.column(1), batch.column(2))):
+                body = text.as_py() or ""
+                for place in wanted.as_py():
+                    at, after = place["at"], place["after"]
+                    words = [m[0].lower() for m in islice(WORD.finditer(body, at), n)] if after else _words_before(body, at, n)
+                    owner.append(row)
+                    rows.append((at, after, [crc32(w.encode()) - 2**31 for w in words]))
+            at, after, words = zip(*rows) if rows else ((),) * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(at, pa.int32()), pa.array(after, pa.bool_()), pa.array(words, pa.list_(pa.int32()))],
+                names=["doc_id", "at", "after", "words"],
+            )
+
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("wanted"))
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(read, f"doc_id {kind}, at int, after boolean, words array<int>")
+
+
+def _shared_around(docs: DataFrame, stretches: DataFrame, n: int) -> DataFrame:
+    """(doc_id, stretch, shared): how many words next to a stretch are also next to its first copy."""
+    ends = stretches.groupBy("doc_id", "stretch").agg(
+        F.min(F.struct("unit_no", "start", "first")).alias("head"), F.max(F.struct("unit_no", "end", "first")).alias("tail")
+    )
+
+    def side(after: bool, at: str, first: str) -> Column:
+        return F.struct(F.lit(after).alias("after"), F.col(at).alias("at"), F.col(f"{first}.doc_id").alias("first_id"), F.col(f"{first}.{at[5:]}").alias("first_at"))
+
+    sides = ends.select("doc_id", "stretch", F.inline(F.array(side(False, "head.start", "head.first"), side(True, "tail.end", "tail.first")))).checkpoint()
+    first = sides.select(F.col("first_id").alias("doc_id"), F.col("first_at").alias("at"), "after")
+    around = _words_around(docs, sides.select("doc_id", "at", "after").union(first), n).checkpoint()
+    copied = around.select(F.col("doc_id").alias("first_id"), F.col("at").alias("first_at"), "after", F.col("words").alias("first_words"))
+    # Padding of the shorter list equals no word.
+    unlike = F.array_position(F.zip_with("words", "first_words", lambda a, b: a.eqNullSafe(b)), False)
+    same = F.when(unlike > 0, unlike - 1).otherwise(F.size("words"))
+    found = sides.join(around, ["doc_id", "at", "after"]).join(copied, ["first_id", "first_at", "after"])
+    # Rows that share an id can give a place twice.
+    return found.groupBy("doc_id", "stretch").agg(
+        (F.coalesce(F.max(F.when(F.col("after"), same)), F.lit(0)) + F.coalesce(F.max(F.when(~F.col("after"), same)), F.lit(0))).alias("shared")
+    )
+
+
 def repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Units to remove: (doc_id, start, end, n_words, first_doc_id, first_start).
 
     Of equal units the one with the smallest id, then the earliest place, is
     kept; the others count as repeated.  Neighbouring repeated units form a
-    stretch, and stretches of ``min_words`` words or more are returned.
+    stretch, and stretches of ``min_words`` words or more are returned.  Words
+    of the sentences around a stretch count too as far as the first copy has
+    the same ones there: a passage may start or end inside a sentence, or have
+    an edited one.
     Documents without an id are left alone; rows that share an id are one
     document, so equal rows do not remove each other's units.
     """
     units = hashed_units(docs, doc_id, text).checkpoint()
-    place = F.struct("doc_id", "unit_no", "start")
+    place = F.struct("doc_id", "unit_no", "start", "end")
     # Counts combine before the shuffle.  Writing the result out lets the join
     # below split the partition of a unit that very many documents hold.
     firsts = (
@@ -74,9 +138,12 @@ def repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     in_order = Window.partitionBy("doc_id").orderBy("unit_no")
     stretch = repeated.withColumn("stretch", F.col("unit_no") - F.dense_rank().over(in_order))
     words = F.sum("n_words").over(Window.partitionBy("doc_id", "stretch"))
-    return stretch.withColumn("stretch_words", words).where(F.col("stretch_words") >= min_words).select(
-        "doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
-    )
+    stretch = stretch.withColumn("stretch_words", words).drop("digest").checkpoint()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    shared = _shared_around(texts, stretch.where(F.col("stretch_words") < min_words), min_words)
+    long = shared.join(stretch, ["doc_id", "stretch"]).where(F.col("stretch_words") + F.col("shared") >= min_words)
+    kept = ["doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")]
+    return stretch.where(F.col("stretch_words") >= min_words).select(kept).union(long.select(kept))
 
 
 def without_units(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
