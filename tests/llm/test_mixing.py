@@ -1,4 +1,4 @@
-"""Pfair interleaving: every prefix stays within one block of the target."""
+"""Interleaved sources: every prefix stays close to the target."""
 
 from textlake.llm import mixing
 
@@ -16,6 +16,16 @@ def test_schedule_keeps_every_source_within_one_block(spark):
         assert all(abs(done[s] - t * share[s]) < 1 for s in weights)
 
 
+def test_deviation_from_the_exact_weights_does_not_grow(spark):
+    weights = {"hot": 19**0.5 * 0.7, **{f"s{k}": 1.0 for k in range(19)}, **{f"t{k}": 0.0003 * (k + 1) for k in range(9)}}
+    table = mixing.slot_table(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=30_000).collect()
+    assert sorted(r["slot"] for r in table) == list(range(30_000))
+    total, done = sum(weights.values()), dict.fromkeys(weights, 0)
+    for t, r in enumerate(sorted(table, key=lambda r: r["slot"]), 1):
+        done[r["source"]] += 1
+        assert all(abs(done[s] - t * w / total) < 2 for s, w in weights.items())
+
+
 def test_all_rows_are_kept_and_interleaved(spark):
     rows = [(i, "hot" if i % 3 else None if i % 2 else "b", i) for i in range(900)] + [(5, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, block int")

@@ -1,14 +1,18 @@
-"""Interleave sources at target weights with a proportionate-fair (Pfair) schedule."""
+"""Interleave sources at target weights by splitting the slots along a tree of sources."""
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textlake.llm.numbering import number_rows
 
 PERIOD = 1000
 BLOCK_ROWS = 16
+UNIT = 10**15  # shares are whole numbers of 1 / UNIT
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> DataFrame:
@@ -19,50 +23,50 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5
     return docs.groupBy(source).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
+def slot_paths(weights: DataFrame, source: str = "source") -> DataFrame:
+    """How to find the slot of any block: (source, path), one row per source with a positive weight.
+
+    The two lightest sources are joined to one, again and again, as in a Huffman
+    tree.  Of the first t slots of a joined source, its first part with share p
+    gets ``floor(p * t + 1/2)`` and the other part the rest.  So every slot has
+    one block, and a source is never two blocks away from its unrounded target,
+    however many slots there are.  ``path`` leads from the source to the root:
+    block k of a part is in slot ``(k * UNIT + plus) div own`` of the joined one.
+    """
+    rows = weights.where("weight > 0").select(source, F.col("weight").cast("double")).collect()
+    rows.sort(key=lambda r: (r[1], r[0] is not None, str(r[0])))
+    paths: list[list[tuple[int, int]]] = [[] for _ in rows]
+    heap = [(r[1], i, [i]) for i, r in enumerate(rows)]  # sorted, so already a heap
+    for number in range(len(rows), 2 * len(rows) - 1):
+        (light, _, first), (heavy, _, other) = heapq.heappop(heap), heapq.heappop(heap)
+        own = min(max(round(light / (light + heavy) * UNIT), 1), UNIT - 1)
+        for i in first:
+            paths[i].append((own, UNIT - UNIT // 2 - 1))
+        for i in other:
+            paths[i].append((UNIT - own, UNIT // 2))
+        heapq.heappush(heap, (light + heavy, number, first + other))
+    kind = T.StructType([T.StructField("source", weights.schema[source].dataType), *T.StructType.fromDDL("path array<struct<own:bigint,plus:bigint>>")])
+    return weights.sparkSession.createDataFrame([(r[0], path) for r, path in zip(rows, paths)], kind)
+
+
+def slot_of(block: str, path: str) -> Column:
+    """The slot of a source's block with this number."""
+    product = f"CAST(at AS DECIMAL(19, 0)) * CAST({UNIT} AS DECIMAL(16, 0))"
+    return F.expr(f"aggregate({path}, CAST({block} AS BIGINT), (at, s) -> ({product} + s.plus) div CAST(s.own AS DECIMAL(16, 0)))")
+
+
 def slot_table(weights: DataFrame, source: str = "source", period: int = PERIOD) -> DataFrame:
-    """The schedule of one period: (source, blocks, turn, slot, length).
-
-    Weights become whole numbers of blocks per period, at least one each; the
-    period's ``length`` is their sum.  With u blocks in a period of P slots,
-    the k-th block of a source is released at slot ``floor(k * P / u)`` and due
-    by slot ``ceil((k + 1) * P / u)``.  Each slot goes to the released block
-    that is due first.  Single-slot jobs on one line always meet their due
-    times this way, so after every slot each source is less than one block away
-    from its target.  The table has one row per slot, whatever the corpus size.
+    """The first ``period`` slots: (source, blocks, turn, slot, length).
+
+    ``turn`` numbers a source's blocks, ``blocks`` is how many it has in these
+    slots, and ``length`` is the number of slots.
     """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    units = weights.where("weight > 0").select(
-        F.col(source).alias("source"), F.greatest(F.lit(1), F.round(share * period)).cast("int").alias("blocks")
-    )
-    row = units.agg(F.array_sort(F.collect_list(F.struct("source", "blocks"))).alias("s"), F.sum("blocks").cast("int").alias("length"))
-
-    def due_first(state: Column, slot: Column) -> Column:
-        def job(s: Column, i: Column) -> Column:
-            k, u, length = F.get(state["turns"], i), s["blocks"], F.col("length")
-            released = (k < u) & (F.floor(k * length / u) <= slot)
-            return F.when(released, F.struct(F.ceil((k + 1) * length / u).alias("due"), i.alias("i"), k.alias("turn")))
-
-        return F.array_min(F.transform(F.col("s"), job))
-
-    def step(state: Column, slot: Column) -> Column:
-        # The chosen job is computed once, by mapping over a one-element array.
-        return F.get(
-            F.transform(
-                F.array(due_first(state, slot)),
-                lambda job: F.struct(
-                    F.transform(state["turns"], lambda k, i: F.when(i == job["i"], k + 1).otherwise(k)).alias("turns"),
-                    F.concat(state["order"], F.array(F.struct(job["i"].alias("i"), job["turn"].alias("turn")))).alias("order"),
-                ),
-            ),
-            F.lit(0),
-        )
-
-    start = F.expr("struct(transform(s, x -> 0) AS turns, CAST(array() AS array<struct<i:int,turn:int>>) AS order)")
-    order = F.aggregate(F.sequence(F.lit(0), F.col("length") - 1), start, step, lambda state: state["order"])
-    return (
-        row.where("length > 0").select("s", "length", F.posexplode(order).alias("slot", "job"))
-        .select(F.get("s", F.col("job.i")).alias("x"), F.col("job.turn").alias("turn"), "slot", "length")
-        .select("x.source", "x.blocks", "turn", "slot", "length")
+    most = weights.where("weight > 0").select(F.col(source).alias("_source"), (F.ceil(share * period).cast("int") + 2).alias("_most"))
+    most = most.select("_source", F.explode(F.sequence(F.lit(0), "_most")).alias("turn"))
+    placed = most.join(slot_paths(weights, source), F.col("_source").eqNullSafe(F.col("source")))
+    return placed.withColumn("slot", slot_of("turn", "path")).where(F.col("slot") < period).select(
+        "source", F.count("*").over(Window.partitionBy("source")).cast("int").alias("blocks"), "turn", "slot", F.lit(period).alias("length")
     )
 
 
@@ -74,27 +78,21 @@ def mix_sources(
 
     ``block`` numbers a source's blocks of ``block_rows`` rows.  Reading rows
     by (``mix_slot``, ``mix_offset``) interleaves the sources; while all have
-    rows left, each is less than one block from its target after any slot.
+    rows left, each is less than two blocks from its target after any slot.
     Slots of a source that has run out are skipped, and the others keep their
     ratio to each other.  Every row is kept.  A null source is a source of its
     own; a source without a positive weight comes after all others.  ``keys``
     tell rows apart.  Input columns with the added names are replaced.
+    ``period`` has no effect: the schedule does not repeat.  Calls may still give it.
     """
     docs = docs.drop("block", "mix_slot", "mix_offset")
-    table = slot_table(weights, source, period)
-    # At most about `period` + number of sources turns, so the table is small enough to send everywhere.
-    turns = table.groupBy("source").agg(
-        F.first("blocks").alias("_blocks"), F.first("length").alias("_length"),
-        F.transform(F.array_sort(F.collect_list(F.struct("turn", "slot"))), lambda t: t["slot"]).alias("_slots"),
-    ).withColumnRenamed("source", "_source")
+    paths = slot_paths(weights, source).withColumnsRenamed({"source": "_source", "path": "_path"})
     numbered = number_rows(docs, keys, within=source, name="_row").withColumn("block", F.floor(F.col("_row") / block_rows))
-    placed = numbered.join(F.broadcast(turns), F.col(source).eqNullSafe(F.col("_source")), "left")
-    cycle = F.floor(F.col("block") / F.col("_blocks"))
-    slot = cycle * F.col("_length") + F.get("_slots", (F.col("block") % F.col("_blocks")).cast("int"))
+    placed = numbered.join(F.broadcast(paths), F.col(source).eqNullSafe(F.col("_source")), "left")
     return (
-        placed.withColumn("mix_slot", F.coalesce(slot, F.lit(2**62) + F.col("block")))
+        placed.withColumn("mix_slot", F.coalesce(slot_of("block", "_path"), F.lit(2**62) + F.col("block")))
         .withColumn("mix_offset", (F.col("_row") % block_rows).cast("int"))
-        .drop("_source", "_blocks", "_length", "_slots", "_row")
+        .drop("_source", "_path", "_row")
     )
 
 
