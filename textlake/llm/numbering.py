@@ -48,3 +48,26 @@ def number_in_order(rows: DataFrame, slot: str, offset: str, name: str = "row_no
     starts = placed.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(slot, offset)) - 1
     return placed.withColumn("_rank", rank).join(starts, "_bucket").withColumn(name, F.col("_start") + F.col("_rank")).drop("_bucket", "_start", "_rank")
+
+
+def number_sorted(rows: DataFrame, keys: list[str], within: str, name: str = "row_no", size: str = "row_count") -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... over each value of ``within`` in the order of ``keys``, and its row count ``size``.
+
+    The rows are sorted by value ranges over all tasks, so a value with most of
+    the rows is spread too, and no window ever holds rows: only their counts per
+    value and task are summed up.  The sorted rows are checkpointed, which fixes
+    the places that the counts refer to.  Nulls come first, and a null
+    ``within`` is a value of its own.
+    """
+    placed = rows.repartitionByRange(within, *keys).sortWithinPartitions(within, *keys)
+    placed = placed.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("_at", 33).alias("_task")
+    counts = placed.groupBy(F.col(within).alias("_within"), task).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    group = Window.partitionBy("_within")
+    before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "_within", "_task", F.sum("_n").over(group).alias(size),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+    )
+    joined = placed.join(starts, F.col(within).eqNullSafe(F.col("_within")) & (F.shiftright("_at", 33) == F.col("_task")))
+    return joined.withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_within", "_task", "_shift")
