@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm import decontamination, interpolation, line_dedup, mixing, pii, quality_rules, sharding, similarity_join, toxicity, url_filter
+from textlake.llm import decontamination, divergence, interpolation, licenses, line_dedup, mixing, pii, quality_rules, sharding, similarity_join, toxicity, url_filter
 from textlake.sources.tables import read_table
 
 SHARDS = 16
@@ -99,3 +99,26 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's address."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's words differ from the other sources' and from its language's."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence names and texts in every document; ``score`` is the best-covered licence's share."""
+    found = licenses.scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    named = F.transform("phrases", lambda p: p["label"])
+    sure = F.transform(F.filter("license_spans", lambda s: s["coverage"] >= licenses.MIN_COVERAGE), lambda s: s["label"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.transform("phrases", lambda p: p["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, sure)).alias("labels"),
+        F.coalesce(F.array_max(F.transform("license_spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )
