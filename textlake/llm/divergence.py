@@ -8,11 +8,11 @@ ancestor, for all terms below them together.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,42 +22,54 @@ SCALE = 10**9
 SMOOTHING = 5
 MIN_DOCS = 30
 TOP_TERMS = 50
-# Words are runs of ASCII letters and non-ASCII characters, A-Z lower-cased.
-TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
-# Entries held in a task before they are passed on.
-FLUSH_TERMS = 500_000
-FLUSH_PAIRS = 500_000
+# Words are runs of ASCII letters and non-ASCII characters, A-Z lower-cased; other bytes part them.
+_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+# Text, and pairs of a node and an ancestor, that a task works on at once.
+CHUNK_BYTES = 16 << 20
+CHUNK_PAIRS = 2_000_000
+
+
+def _term_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(lang, source, term, n, docs) of a batch of (lang, source, text)."""
+    lang, source, texts = batch.columns
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    edges = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    # Every byte keeps its place, so the texts keep their borders.
+    data = b"".join(memoryview(v.as_buffer()) for v in texts).translate(_BYTES)
+    words = pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(edges), pa.py_buffer(data)))
+    terms = pc.list_flatten(words).dictionary_encode()
+    codes, doc = terms.indices.to_numpy().astype(np.int64), pc.list_parent_indices(words).to_numpy()
+    groups = pa.StructArray.from_arrays([lang.dictionary_encode().indices, source.dictionary_encode().indices], ["a", "b"])
+    pair = groups.field("a").to_numpy().astype(np.int64) * len(batch) + groups.field("b").to_numpy()
+    _, first, group = np.unique(pair, return_index=True, return_inverse=True)
+    # One sort brings a group's uses of a term together, document by document.
+    held = pc.not_equal(terms.dictionary, "").to_numpy(zero_copy_only=False)[codes]
+    codes, doc = codes[held], doc[held]
+    key = np.sort((group[doc] * len(terms.dictionary) + codes) * len(batch) + doc)
+    cell = key // max(1, len(batch))
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    docs = np.add.reduceat(np.diff(key, prepend=-1) != 0, starts, dtype=np.int64) if len(key) else starts
+    group, code = np.divmod(cell[starts], max(1, len(terms.dictionary)))
+    columns = [lang.take(pa.array(first[group])), source.take(pa.array(first[group])), terms.dictionary.take(pa.array(code)).cast(pa.string())]
+    columns += [pa.array(np.diff(starts, append=len(key))), pa.array(docs)]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "docs"])
 
 
 def count_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """(lang, source, term, n, docs): occurrences of every term, and its documents, per language and source.
 
-    Counts are summed up in every task before they are shuffled.
+    Counts are summed up over about ``CHUNK_BYTES`` of text before they are shuffled.
     """
 
-    def flush(seen: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.RecordBatch:
-        rows = [(lang, source, term, n, held[term]) for (lang, source), (total, held) in seen.items() for term, n in total.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["lang", "source", "term", "n", "docs"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-        size = 0
         for batch in batches:
-            for lang, source, body in zip(*(column.to_pylist() for column in batch.columns)):
-                found = Counter(TERM.findall(body.translate(_LOWER)))
-                if not found:
-                    continue
-                total, held = seen.setdefault((lang, source), (Counter(), Counter()))
-                size -= len(total)
-                total.update(found)
-                held.update(found.keys())
-                size += len(total)
-                if size > FLUSH_TERMS:
-                    yield flush(seen)
-                    seen, size = {}, 0
-        if seen:
-            yield flush(seen)
+            upto = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False), dtype=np.int64)
+            first = 0
+            while first < len(batch):
+                before = upto[first - 1] if first else 0
+                end = max(first + 1, int(np.searchsorted(upto, before + CHUNK_BYTES, "right")))
+                yield _term_counts(batch.slice(first, end - first))
+                first = end
 
     counted = docs.select("lang", "source", text).mapInArrow(count, "lang string, source string, term string, n bigint, docs bigint")
     # All counts of a term meet in one place, also for the sums over its sources.
@@ -70,51 +82,66 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
     return 1 + F.call_function("div", wide, (total + SMOOTHING * terms).cast("decimal(20,0)"))
 
 
+def _tree_corrections(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Build the tree of a batch of sorted (lang, row, terms) and sum up its corrections.
+
+    A node stands where a row departs from the row before it, and holds the
+    terms of all rows that run through it.  Each node meets each of its
+    ancestors once.
+    """
+    lang, rows, terms = batch.column(0).dictionary_encode(), batch.column(1), batch.column(2).to_numpy()
+    sizes = pc.list_value_length(rows).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    items = pc.list_flatten(rows)
+    names = items.field("source").dictionary_encode()
+    source, share, none = names.indices.to_numpy().astype(np.int64), items.field("share").to_numpy(), items.field("none").to_numpy()
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    depth = np.arange(len(of)) - starts[of]
+    # An item starts a node unless the row before has the same items up to here.
+    language = lang.indices.to_numpy()
+    above = np.maximum(of - 1, 0)
+    same = (of > 0) & (language[of] == language[above]) & (depth < sizes[above])
+    twin = np.where(same, starts[above] + depth, 0)
+    same &= (source[twin] == source) & (share[twin] == share)
+    departs = np.minimum.reduceat(np.where(same, sizes[of], depth), starts)
+    new = depth >= departs[of]
+    # Level by level, a node runs from its first row to the next node's.
+    level = np.argsort(depth, kind="stable")
+    heads = np.flatnonzero(new[level])
+    below = np.add.reduceat(terms[of[level]], heads)
+    nodes = level[heads]
+    inner = depth[nodes] > 0
+    nodes, below = nodes[inner], below[inner]
+    upto = np.cumsum(depth[nodes])
+    first = 0
+    while first < len(nodes):
+        end = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + CHUNK_PAIRS, "right")))
+        part, count = nodes[first:end], depth[nodes[first:end]]
+        b = np.repeat(part, count)
+        a = np.arange(len(b)) - np.repeat(np.cumsum(count) - count, count) + starts[of[b]]
+        both = np.abs(share[a] - share[b]) - np.abs(share[a] - none[b]) - np.abs(none[a] - share[b]) + np.abs(none[a] - none[b])
+        key = (language[of[b]] * len(names.dictionary) + source[a]) * len(names.dictionary) + source[b]
+        found, at = np.unique(key, return_inverse=True)
+        sums = np.zeros(len(found), np.int64)
+        np.add.at(sums, at, both * np.repeat(below[first:end], count))
+        pair, source_b = np.divmod(found, len(names.dictionary))
+        of_lang, source_a = np.divmod(pair, len(names.dictionary))
+        columns = [lang.dictionary.take(pa.array(of_lang)), *(names.dictionary.take(pa.array(s)) for s in (source_a, source_b)), pa.array(sums)]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "other", "value"])
+        first = end
+
+
 def _pair_corrections(rows: DataFrame) -> DataFrame:
     """(lang, source, other, value) for sources that share terms, from (lang, row, terms).
 
     ``row`` is a sorted array of (rank, source, share, none): the source's share of
-    the term and its share of a term it lacks.  The rows come sorted, so a task
-    holds only the branch of the tree that leads to the latest row.
+    the term and its share of a term it lacks.  The rows come sorted, so rows that
+    share a beginning are neighbours, and a task holds one batch of them at a time.
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: Counter = Counter()
-        branch: list[list] = []  # nodes [item, terms below it]
-        current = None
-
-        def close(depth: int) -> None:
-            """Take leave of the nodes below ``depth``: each meets its ancestors once."""
-            while len(branch) > depth:
-                (_, b, share_b, none_b), terms = branch.pop()
-                for (_, a, share_a, none_a), _ in branch:
-                    both = abs(share_a - share_b) - abs(share_a - none_b) - abs(none_a - share_b) + abs(none_a - none_b)
-                    sums[current, a, b] += terms * both
-                if branch:
-                    branch[-1][1] += terms
-
-        def flush() -> pa.RecordBatch:
-            keys = zip(*sums)
-            columns = [*map(pa.array, keys), pa.array(sums.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "other", "value"])
-
         for batch in batches:
-            for lang, row, terms in zip(*(column.to_pylist() for column in batch.columns)):
-                path = [tuple(item.values()) for item in row]
-                shared = 0
-                if lang == current:
-                    while shared < min(len(path), len(branch)) and branch[shared][0] == path[shared]:
-                        shared += 1
-                close(shared)
-                current = lang
-                branch += [[item, 0] for item in path[shared:]]
-                branch[-1][1] += terms
-                if len(sums) > FLUSH_PAIRS:
-                    yield flush()
-                    sums.clear()
-        close(0)
-        if sums:
-            yield flush()
+            yield from _tree_corrections(batch)
 
     ordered = rows.repartitionByRange("lang", "row").sortWithinPartitions("lang", "row")
     found = ordered.select("lang", "row", "terms").mapInArrow(walk, "lang string, source string, other string, value bigint")
