@@ -94,6 +94,36 @@ def test_upsert_replaces_and_reruns_add_nothing(spark, scratch):
     assert now == {"1": "a", "2": "new", "3": "c"}
 
 
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, scratch):
+    table = os.path.join(scratch, "index")
+    docs = [(str(i), f"text {i}") for i in range(200)]
+
+    def merge(rows):
+        before = index_table.bucket_folders(spark, table)
+        index_table.upsert(spark, table, indexing.index_requests(spark.createDataFrame(rows, "doc_id string, body string")), buckets=16)
+        after = index_table.bucket_folders(spark, table)
+        return len(after), sum(folder != before.get(b) for b, folder in after.items())
+
+    files = lambda: sum(name.endswith(".parquet") for _, _, names in os.walk(os.path.join(table, "data")) for name in names)
+    assert merge(docs) == (16, 16)
+    written = files()
+    assert merge(docs[:50]) == (16, 0) and merge(docs) == (16, 0) and files() == written
+    assert merge([("7", "changed"), ("8", "text 8"), ("8", "text 8")]) == (16, 1)
+    now = {r.doc_id: json.loads(r.payload)["body"] for r in index_table.read_current(spark, table).collect()}
+    assert now == dict(docs) | {"7": "changed"}
+
+
+def test_an_empty_table_and_an_empty_load(spark, scratch):
+    table = os.path.join(scratch, "index")
+    none = indexing.index_requests(spark.createDataFrame([], "doc_id string, body string"))
+    assert index_table.read_current(spark, table).count() == 0
+    assert [index_table.upsert(spark, table, none), index_table.upsert(spark, table, none)] == [0, 1]
+    assert index_table.read_current(spark, table).count() == 0
+    one = indexing.index_requests(spark.createDataFrame([("", None)], "doc_id string, body string"))
+    index_table.upsert(spark, table, one)
+    assert [tuple(r) for r in index_table.read_current(spark, table).collect()] == [("", "/wikipedia/doc/", '{"body":""}')]
+
+
 def test_http_transport_ships_without_a_connection_and_reconnects_once():
     import http.client
     import pickle

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlake.functions.values import body_payload, percent_encode, reply_succeeded
+from textlake.operators.ranking import best_of_each
 
 # The index and document type of the load path ``/<index>/<type>/<id>``.
 DEFAULT_INDEX = "wikipedia"
@@ -73,23 +74,11 @@ def reload_candidates(
 def latest_per_id(requests: DataFrame) -> DataFrame:
     """One request per id: loads of one id replace each other.
 
-    Their order is not fixed, so the greatest payload is kept, which makes a
-    rerun over the same input give the same table.  The choice is a max,
-    combined map-side, so a hot id costs one row per task.
+    Their order is not fixed, so a checksum chooses, which makes a rerun over
+    the same input give the same table.  Each task keeps one request per id
+    before the shuffle, so a hot id costs one row per task.
     """
-    return requests.groupBy("doc_id").agg(F.max("path").alias("path"), F.max("payload").alias("payload"))
-
-
-def merge_documents(current: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """The index table after applying ``loads`` to ``current``, keyed by id.
-
-    Ids in ``loads`` replace their rows in ``current``; other rows stay.
-    """
-    incoming = latest_per_id(loads)
-    if current is None:
-        return incoming
-    kept = current.select("doc_id", "path", "payload").join(incoming.select("doc_id"), "doc_id", "left_anti")
-    return kept.unionByName(incoming)
+    return best_of_each(requests, "doc_id", F.desc(F.xxhash64("path", "payload")), n=1)
 
 
 class Transport(Protocol):
