@@ -159,6 +159,31 @@ def test_title_totals_with_a_hot_id_and_a_hot_title(spark):
     assert got == _title_totals_by_hand(title_rows, edges) == {"Hot": 1000, "Cold": 1}
 
 
+def test_titles_of_a_hot_id_are_spread_over_tasks(spark):
+    rows = [(f"t{i}", "hot") for i in range(3000)] + [(f"t{i}", str(i)) for i in range(500)]
+    titles = spark.createDataFrame(rows, "title string, doc_id string")
+    counts = spark.createDataFrame([("hot", 5)] + [(str(i), 1) for i in range(400)], "id string, n bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = joins._titled_counts(titles, counts, "id", "n")
+        tasks = [r[0] for r in joined.where("_n = 5").groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert len(tasks) == 8 and sum(tasks) == 3000 and max(tasks) < 1000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    totals = {r.title: r.n for r in joins.title_totals(titles, counts, "id").collect()}
+    assert totals == {f"t{i}": 6 if i < 400 else 5 for i in range(3000)}
+
+
+def test_exact_pairs_sort_only_the_paired_rows(spark, data_dir):
+    titles, counts = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("article_titles", "view_counts"))
+    plan = joins.join_exact_pairs(titles, counts)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_article_rank_solves_its_equations(spark):
     links = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("d", None), ("e", "e")]
     got = dict(graph.article_rank(spark.createDataFrame(links, "citing string, cited string")).collect())
@@ -180,3 +205,21 @@ def test_citation_distance_follows_the_shortest_chain(spark):
     df = spark.createDataFrame(links, "citing string, cited string")
     assert dict(graph.citation_distance(df, "t").collect()) == {"t": 0, "a": 1, "b": 1, "c": 2}
     assert graph.citation_distance(df, "absent").count() == 0
+
+
+def test_graph_passes_leave_the_links_in_place(spark):
+    links = spark.createDataFrame([(str(i % 50), str(i % 7)) for i in range(400)], "citing string, cited string")
+    ids = links.select(F.explode(F.array("citing", "cited")).alias("doc_id")).distinct()
+    with graph._dealt_by(links.withColumn("share", F.lit(0.1)), "citing", 5) as shares, graph._dealt_by(ids, "doc_id", 5) as ids:
+        ranks = ids.withColumn("rank", F.lit(1.0))
+        for _ in range(2):
+            ranks = graph._passed_on(ranks, ids, shares, 0.85, 5)
+        # Each pass moves its sums per cited id, and nothing else.
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+        moved = [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange" in line]
+        assert sorted(moved) == ["cited", "cited", "doc_id", "doc_id"]
+    with graph._dealt_by(links, "cited", 5) as edges:
+        last = links.select(F.col("citing").alias("doc_id"), F.lit(0).alias("distance"))
+        plan = graph._step_back(last, edges, 5)._jdf.queryExecution().executedPlan().toString()
+        moved = [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange" in line]
+        assert "Bucketed: true" in plan and sorted(moved) == ["cited", "doc_id"]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from textlake.functions.text import label
 
+# Places that the titles of an id with very many of them are dealt over.
+SALTS = 64
+
 
 def join_titles(
     titles: DataFrame,
@@ -59,22 +62,44 @@ def join_exact_pairs(
     Only ids with exactly two rows over both inputs together give a row.
     ``label`` is ``title[id]`` from the id's largest title (UTF-8 byte
     order), or '' when it has no title row; ``value`` is its largest count
-    text, or '' when it has no count row.  Count, max and max aggregate
-    partially in every task, so a hot id costs one row per task.
+    text, or '' when it has no count row.  Rows are counted per id first, with
+    numbers alone, so a hot id costs one row per task.  Only then the texts of
+    ids with two rows are looked up.
     """
     tagged = tagged_union(titles, counts, id_col, value_col)
-    per_id = tagged.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    twice = tagged.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") == 2).select("doc_id")
+    # A hash join: the other ids' rows are dropped without sorting them.
+    kept = tagged.join(twice.hint("shuffle_hash"), "doc_id", "left_semi")
+    pairs = kept.groupBy("doc_id").agg(
         F.max(F.when(F.col("side") == 1, F.col("value"))).alias("title"),
         F.max(F.when(F.col("side") == 2, F.col("value"))).alias("value"),
     )
-    pairs = per_id.where(F.col("rows") == 2)
     return pairs.select(
         F.when(F.col("title").isNull(), F.lit("")).otherwise(label(F.col("title"), F.col("doc_id"))).alias("label"),
         F.coalesce(F.col("value"), F.lit("")).alias("value"),
     )
 
 
+def _titled_counts(titles: DataFrame, counts: DataFrame, key: str, count_col: str) -> DataFrame:
+    """``(title, _n)``: every distinct title of an id with the id's count.
+
+    An id with a thousandth of all title rows or more is hot; there are a
+    thousand at most.  Its titles are dealt over ``SALTS`` places, and its
+    count goes to each of them.
+    """
+    per_id = titles.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = per_id.where(F.col("_rows") >= max(2, titles.count() / 1000)).select(F.col("doc_id").alias("_hot"))
+    salt = F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64("title"), F.lit(SALTS)).cast("int")).otherwise(0)
+    places = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), F.col("doc_id") == F.col("_hot"), "left")
+
+    left = marked(titles.select("doc_id", "title").distinct()).select("doc_id", "title", salt.alias("_place"))
+    right = marked(counts.select(F.col(key).alias("doc_id"), F.col(count_col).alias("_n")))
+    return left.join(right.select("doc_id", "_n", F.explode(places).alias("_place")), ["doc_id", "_place"]).select("title", "_n")
+
+
 def title_totals(titles: DataFrame, counts: DataFrame, key: str, count_col: str = "n") -> DataFrame:
     """``(title, n)``: the counts of every id that carries a title, summed per title.
 
@@ -84,15 +109,9 @@ def title_totals(titles: DataFrame, counts: DataFrame, key: str, count_col: str
     nothing.  ``counts`` must hold one row per id.
 
     Repeated (id, title) rows are dropped in every task before any shuffle,
-    so an id written many times costs one row per task.  The sum is
-    combined in every task first, so a title shared by many ids (the empty
-    title, say) costs one row per task in the last shuffle.  An id that
-    carries very many *distinct* titles still meets its count in one join
-    task: adaptive execution splits a skewed join partition only when both
-    inputs come straight from a shuffle, and the count side comes from an
-    aggregate.
+    and the sum is combined in every task before the last one, so a title
+    shared by many ids costs one row per task.  The titles of an id that has
+    very many are spread over several tasks.
     """
-    pairs = titles.select("doc_id", "title").distinct()
-    right = counts.select(F.col(key).alias("doc_id"), F.col(count_col).alias("_n"))
-    joined = pairs.join(right, "doc_id", "inner")
+    joined = _titled_counts(titles, counts, key, count_col)
     return joined.groupBy("title").agg(F.sum("_n").cast("bigint").alias(count_col))

@@ -105,3 +105,8 @@ def ranked_search(spark: SparkSession, root: str, output: str | None = None, n:
     best = _export_top(hits, os.path.join(output, "hits", "topN"), "doc_id", n)
     titled = joins.join_titles(read_table(spark, root, "article_titles"), best, "doc_id", small_counts=True)
     return _export(titled, os.path.join(output, "titled"), "label")
+
+
+def title_exact_pairs(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``title[id]⇥count`` for the ids with exactly two rows over titles and view counts."""
+    return _export(queries.title_exact_pairs(spark, root), output or fresh_folder(spark, "exact-pairs"), "label", "value")
