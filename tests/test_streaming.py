@@ -90,8 +90,8 @@ def test_citation_counts_and_top_cited_resume(spark, scratch):
     landing, out = _two_stage(spark, os.path.join(scratch, "a"), jobs.start_citation_count, "cite_links", LINKS, first, second)
     got = sinks.read_latest(spark, out, "cited string, n bigint", ["cited"])
     assert _bag(got) == _bag(graph.citation_count(spark.read.parquet(landing)))
-    landing, out = _two_stage(spark, os.path.join(scratch, "b"), jobs.start_top_cited, "cite_links", LINKS, first, second, n=3)
-    top = sinks.read_last_snapshot(spark, out, "cited string, n bigint")
+    landing, out = _two_stage(spark, os.path.join(scratch, "b"), jobs.start_citation_count, "cite_links", LINKS, first, second)
+    top = jobs.read_top(spark, out, "cited", 3)
     exact = graph.citation_count(spark.read.parquet(landing)).orderBy(F.desc("n"), "cited").limit(3)
     assert _bag(top) == _bag(exact)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textlake.functions.values import reply_outcome
-from textlake.operators import graph, text, views
+from textlake.operators import graph, ranking, text, views
 from textlake.session import fresh_folder
 from textlake.sources.tables import SCHEMAS, table_path
 from textlake.streaming import sinks
@@ -49,13 +49,18 @@ def read_stream(
     table: str,
     max_files_per_trigger: int | None = None,
     spread_to: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A file stream over ``source`` (a Parquet file or folder) with a table's schema.
 
     ``max_files_per_trigger`` caps how many new files one micro-batch takes.
     ``spread_to`` deals each micro-batch's rows round-robin to that many
     tasks, for CPU-heavy text work on inputs that arrive in few, large files.
+    ``state_partitions`` sets how many parts the running state of a query on
+    the stream has; the given session's shuffle partition count otherwise.
     """
+    if state_partitions:
+        spark = sinks.own_session(spark, state_partitions)
     reader = spark.readStream.schema(SCHEMAS[table]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -63,16 +68,6 @@ def read_stream(
     return stream.repartition(spread_to) if spread_to else stream
 
 
-def _top(counts: DataFrame, key: str, n: int) -> DataFrame:
-    if not isinstance(n, int) or n < 1:
-        raise ValueError(f"N must be a positive integer, got {n!r}")
-    return counts.orderBy(F.col("n").desc(), F.col(key).asc()).limit(n)
-
-
-def _ascending(df: DataFrame, key: str) -> DataFrame:
-    return df.orderBy(F.col("n").asc(), F.col(key).desc())
-
-
 # ----------------------------------------------------------------- starters
 
 
@@ -80,38 +75,24 @@ def start_citation_count(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
 ) -> StreamingQuery:
     """Running in-degree per cited id, written as update-mode changes."""
-    links = read_stream(spark, source, "cite_links", max_files_per_trigger)
-    return sinks.start(
-        graph.citation_count(links), output, checkpoint, "update", state_partitions=state_partitions
-    )
-
-
-def start_top_cited(
-    spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None, state_partitions=None
-) -> StreamingQuery:
-    """The ``n`` most-cited ids, re-ranked over the running counts each batch."""
-    links = read_stream(spark, source, "cite_links", max_files_per_trigger)
-    return sinks.start(
-        _top(graph.citation_count(links), "cited", n), output, checkpoint, "complete", state_partitions=state_partitions
-    )
+    links = read_stream(spark, source, "cite_links", max_files_per_trigger, state_partitions=state_partitions)
+    return sinks.start(graph.citation_count(links), output, checkpoint, "update")
 
 
 def start_word_count(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
     """Running corpus word count, written as update-mode changes."""
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
-    return sinks.start(text.word_count(docs), output, checkpoint, "update", state_partitions=state_partitions)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to, state_partitions=state_partitions)
+    return sinks.start(text.word_count(docs), output, checkpoint, "update")
 
 
 def start_trigram_count(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
     """Running case-kept trigram count, written as update-mode changes."""
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
-    return sinks.start(
-        text.trigram_count(docs), output, checkpoint, "update", state_partitions=state_partitions
-    )
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to, state_partitions=state_partitions)
+    return sinks.start(text.trigram_count(docs), output, checkpoint, "update")
 
 
 def start_line_search(
@@ -129,23 +110,23 @@ def start_line_search(
     The de-duplication state holds the matching lines seen so far, which is
     exactly the result, so it grows with the answer and not with the input.
     """
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to, state_partitions=state_partitions)
     if needle:
         docs = docs.where(F.col("body").contains(F.lit(needle)))
     line_rows = text.text_lines(docs).select("line")
     if needle:
         line_rows = line_rows.where(F.col("line").contains(F.lit(needle)))
     distinct = line_rows.dropDuplicates(["line"]).select("line", F.lit(1).cast("bigint").alias("n"))
-    return sinks.start(distinct, output, checkpoint, "append", state_partitions=state_partitions)
+    return sinks.start(distinct, output, checkpoint, "append")
 
 
 def start_index_outcomes(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
 ) -> StreamingQuery:
     """Running success and failure counts of index replies."""
-    replies = read_stream(spark, source, "index_replies", max_files_per_trigger)
+    replies = read_stream(spark, source, "index_replies", max_files_per_trigger, state_partitions=state_partitions)
     counts = replies.groupBy(reply_outcome("response").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-    return sinks.start(counts, output, checkpoint, "update", state_partitions=state_partitions)
+    return sinks.start(counts, output, checkpoint, "update")
 
 
 def start_inverted_index(
@@ -157,33 +138,28 @@ def start_inverted_index(
     Nothing is kept in streaming state, so a common word's growing list is
     never rewritten batch after batch.
     """
-    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to)
-    return sinks.start(
-        docs, output, checkpoint, "append", transform=lambda batch: text.inverted_index(batch).drop("postings")
-    )
+    docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to, state_partitions=state_partitions)
+    return sinks.start(docs, output, checkpoint, "append", transform=lambda batch: text.inverted_index(batch).drop("postings"))
 
 
 def start_view_totals(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None
 ) -> StreamingQuery:
     """Running per-item view totals; late rows count, malformed counts fail."""
-    rows = read_stream(spark, source, "view_counts", max_files_per_trigger)
-    return sinks.start(
-        views.view_totals(rows), output, checkpoint, "update", state_partitions=state_partitions
-    )
+    rows = read_stream(spark, source, "view_counts", max_files_per_trigger, state_partitions=state_partitions)
+    return sinks.start(views.view_totals(rows), output, checkpoint, "update")
 
 
-def start_top_n_views(
-    spark, source, checkpoint, output, n=DEFAULT_N, max_files_per_trigger=None, state_partitions=None
-) -> StreamingQuery:
-    """The ``n`` most viewed items, re-ranked over the running totals each batch."""
-    rows = read_stream(spark, source, "view_counts", max_files_per_trigger)
-    return sinks.start(
-        _top(views.view_totals(rows), "item", n), output, checkpoint, "complete", state_partitions=state_partitions
-    )
+# ------------------------------------------------------------------ readers
 
 
-# ------------------------------------------------------------------ readers
+def read_top(spark: SparkSession, output: str, key: str, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` keys with the largest running counts, smallest first.
+
+    The stream only logs the counts that change.  They are ranked here, when
+    somebody asks, and not in every batch.
+    """
+    return ranking.top_n(sinks.read_latest(spark, output, f"{key} string, n bigint", [key]), key, n)
 
 
 SEGMENT_SCHEMA = "word string, doc_ids array<string>"
@@ -226,8 +202,8 @@ def streaming_citation_count(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_top_cited(spark: SparkSession, root: str) -> DataFrame:
     """The ten most-cited ids maintained over a stream, smallest first."""
-    out, _ = _run(spark, "stream-top-cited", start_top_cited, root, "cite_links")
-    return _ascending(sinks.read_last_snapshot(spark, out, "cited string, n bigint"), "cited")
+    out, _ = _run(spark, "stream-top-cited", start_citation_count, root, "cite_links")
+    return read_top(spark, out, "cited")
 
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -268,5 +244,5 @@ def streaming_view_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_top_n_views(spark: SparkSession, root: str) -> DataFrame:
     """The ten most viewed items maintained over a stream, smallest first."""
-    out, _ = _run(spark, "stream-top-views", start_top_n_views, root, "view_counts")
-    return _ascending(sinks.read_last_snapshot(spark, out, "item string, n bigint"), "item")
+    out, _ = _run(spark, "stream-top-views", start_view_totals, root, "view_counts")
+    return read_top(spark, out, "item")

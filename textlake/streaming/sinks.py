@@ -48,22 +48,14 @@ def start(
     mode: str,
     query_name: str | None = None,
     transform=None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that writes each micro-batch to its own folder.
 
     ``mode`` is the output mode: ``update`` for changed aggregate rows,
-    ``complete`` for a full (small) result per batch, ``append`` for new
-    rows.  ``transform`` may reshape each batch before it is written.  The
+    ``append`` for new rows.  ``transform`` may reshape each batch before it is written.  The
     query processes everything available now, in as many batches as the
     source's rate limits make, and then stops; starting it again with the
     same checkpoint resumes after the last committed batch.
-
-    ``state_partitions`` sets how many partitions the query's running state
-    is split into when the query first starts (the session's shuffle
-    partition count otherwise).  Spark records the number in the checkpoint,
-    so a restarted query keeps it.  The session setting is changed only
-    while the query is created, and restored before this returns.
     """
     write = _write_batch(output)
     if transform is not None:
@@ -75,17 +67,21 @@ def start(
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.foreachBatch(write).trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
-    conf = stream.sparkSession.conf
-    key = "spark.sql.shuffle.partitions"
-    previous = conf.get(key)
-    conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set(key, previous)
+    return writer.foreachBatch(write).trigger(availableNow=True).start()
+
+
+def own_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session for one stream, with the given session's settings and its own partition count.
+
+    A stream splits its running state into as many partitions as its session
+    has shuffle partitions when it first starts; its checkpoint keeps the number.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
 
 
 def run(query: StreamingQuery) -> None:
@@ -195,19 +191,6 @@ def read_latest(
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*_names(schema))
 
 
-def read_last_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The rows of the newest batch of a complete-mode result.
-
-    The newest batch id comes from the small commit log, so only that
-    batch's folder is read.
-    """
-    newest = committed_through(spark, output)
-    if newest is None:
-        return _empty(spark, schema)
-    rows = _batches(spark, output, schema, newest - 1, newest)
-    return _empty(spark, schema) if rows is None else rows.select(*_names(schema))
-
-
 def read_all(spark: SparkSession, output: str, schema: str, through: int | None = None) -> DataFrame:
     """Every row written by an append-mode query (up to batch ``through``)."""
     rows = _rows(spark, output, schema, through)
