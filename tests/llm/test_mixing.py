@@ -1,36 +1,41 @@
 """Interleaved sources: every prefix stays close to the target."""
 
+import random
+
+import pytest
+
 from textlake.llm import mixing
 
 
-def test_schedule_keeps_every_source_within_one_block(spark):
-    weights = {"a": 0.5, "b": 0.2, "c": 0.0625, None: 0.0375, "d": 0.2}
-    table = mixing.slot_table(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=80).collect()
-    length = table[0]["length"]
-    assert sorted(r["slot"] for r in table) == list(range(length))
-    done = dict.fromkeys(weights, 0)
-    share = {r["source"]: r["blocks"] / length for r in table}
-    for t, r in enumerate(sorted(table, key=lambda r: r["slot"]), 1):
-        assert r["turn"] == done[r["source"]]
-        done[r["source"]] += 1
-        assert all(abs(done[s] - t * share[s]) < 1 for s in weights)
+def random_weights(seed):
+    rng = random.Random(seed)
+    return {f"s{k}": rng.choice([1.0, rng.random(), 5 * rng.random()]) + 0.01 for k in range(rng.randint(2, 12))}
 
 
-def test_deviation_from_the_exact_weights_does_not_grow(spark):
-    weights = {"hot": 19**0.5 * 0.7, **{f"s{k}": 1.0 for k in range(19)}, **{f"t{k}": 0.0003 * (k + 1) for k in range(9)}}
-    table = mixing.slot_table(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=30_000).collect()
-    assert sorted(r["slot"] for r in table) == list(range(30_000))
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 0.5, "b": 0.2, "c": 0.0625, None: 0.0375, "d": 0.2},
+        {"hot": 19**0.5 * 0.7, **{f"s{k}": 1.0 for k in range(19)}, **{f"t{k}": 0.003 * (k + 1) for k in range(9)}},
+        {"only": 3.0},
+        *map(random_weights, range(4)),
+    ],
+)
+def test_every_source_is_less_than_one_block_from_its_exact_weight(spark, weights):
+    table = mixing.slot_table(spark.createDataFrame(list(weights.items()), "source string, weight double"), slots=6000).collect()
+    assert sorted(r["slot"] for r in table) == list(range(len(table))) and len(table) > 6000
     total, done = sum(weights.values()), dict.fromkeys(weights, 0)
     for t, r in enumerate(sorted(table, key=lambda r: r["slot"]), 1):
+        assert r["turn"] == done[r["source"]]
         done[r["source"]] += 1
-        assert all(abs(done[s] - t * w / total) < 2 for s, w in weights.items())
+        assert all(abs(done[s] - t * w / total) < 1 for s, w in weights.items())
 
 
 def test_all_rows_are_kept_and_interleaved(spark):
     rows = [(i, "hot" if i % 3 else None if i % 2 else "b", i) for i in range(900)] + [(5, "none", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, block int")
     weights = spark.createDataFrame([("hot", 2.0), (None, 1.0), ("b", 1.0), ("none", 0.0)], "source string, weight double")
-    mixed = mixing.mix_sources(docs, weights, ["doc_id"], block_rows=10, period=8)
+    mixed = mixing.mix_sources(docs, weights, ["doc_id"], block_rows=10)
     got = sorted(mixed.collect(), key=lambda r: (r["mix_slot"], r["mix_offset"]))
     assert len(got) == 901 and got[-1]["source"] == "none"
     assert len({(r["mix_slot"], r["mix_offset"]) for r in got}) == 901

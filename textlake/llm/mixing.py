@@ -1,18 +1,20 @@
-"""Interleave sources at target weights by splitting the slots along a tree of sources."""
+"""Interleave sources at target weights with a proportionate-fair (Pfair) schedule.
 
-from __future__ import annotations
+A source with share w of the slots has its block k released at slot
+``floor(k / w)`` and due by ``ceil((k + 1) / w)``.  Each slot goes to the released
+block that is due first.
+"""
 
-import heapq
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textlake.llm.numbering import number_rows
 
-PERIOD = 1000
 BLOCK_ROWS = 16
-UNIT = 10**15  # shares are whole numbers of 1 / UNIT
+# Slots scheduled together: more than this only if a source's share asks for it.
+MIN_WINDOW = 64
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> DataFrame:
@@ -23,76 +25,94 @@ def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5
     return docs.groupBy(source).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def slot_paths(weights: DataFrame, source: str = "source") -> DataFrame:
-    """How to find the slot of any block: (source, path), one row per source with a positive weight.
+def _blocks_by(slot: Column) -> Column:
+    """How many blocks each source in ``s`` has before ``slot``: its share, rounded so that the sum is right.
 
-    The two lightest sources are joined to one, again and again, as in a Huffman
-    tree.  Of the first t slots of a joined source, its first part with share p
-    gets ``floor(p * t + 1/2)`` and the other part the rest.  So every slot has
-    one block, and a source is never two blocks away from its unrounded target,
-    however many slots there are.  ``path`` leads from the source to the root:
-    block k of a part is in slot ``(k * UNIT + plus) div own`` of the joined one.
+    The sources with the largest remainders are rounded up.
     """
-    rows = weights.where("weight > 0").select(source, F.col("weight").cast("double")).collect()
-    rows.sort(key=lambda r: (r[1], r[0] is not None, str(r[0])))
-    paths: list[list[tuple[int, int]]] = [[] for _ in rows]
-    heap = [(r[1], i, [i]) for i, r in enumerate(rows)]  # sorted, so already a heap
-    for number in range(len(rows), 2 * len(rows) - 1):
-        (light, _, first), (heavy, _, other) = heapq.heappop(heap), heapq.heappop(heap)
-        own = min(max(round(light / (light + heavy) * UNIT), 1), UNIT - 1)
-        for i in first:
-            paths[i].append((own, UNIT - UNIT // 2 - 1))
-        for i in other:
-            paths[i].append((UNIT - own, UNIT // 2))
-        heapq.heappush(heap, (light + heavy, number, first + other))
-    kind = T.StructType([T.StructField("source", weights.schema[source].dataType), *T.StructType.fromDDL("path array<struct<own:bigint,plus:bigint>>")])
-    return weights.sparkSession.createDataFrame([(r[0], path) for r, path in zip(rows, paths)], kind)
-
-
-def slot_of(block: str, path: str) -> Column:
-    """The slot of a source's block with this number."""
-    product = f"CAST(at AS DECIMAL(19, 0)) * CAST({UNIT} AS DECIMAL(16, 0))"
-    return F.expr(f"aggregate({path}, CAST({block} AS BIGINT), (at, s) -> ({product} + s.plus) div CAST(s.own AS DECIMAL(16, 0)))")
-
-
-def slot_table(weights: DataFrame, source: str = "source", period: int = PERIOD) -> DataFrame:
-    """The first ``period`` slots: (source, blocks, turn, slot, length).
-
-    ``turn`` numbers a source's blocks, ``blocks`` is how many it has in these
-    slots, and ``length`` is the number of slots.
+    exact = F.transform("s", lambda x: x["share"] * slot)
+    rest = F.transform(exact, lambda q, i: F.struct((F.floor(q) - q).alias("less"), i.alias("i")))
+    missing = slot - F.aggregate(exact, F.lit(0).cast("bigint"), lambda n, q: n + F.floor(q))
+    up = F.transform(F.slice(F.array_sort(rest), 1, F.greatest(missing, F.lit(0)).cast("int")), lambda r: r["i"])
+    # ``up`` is worked out once, by mapping over a one-element array.
+    return F.get(F.transform(F.array(up), lambda up: F.transform(exact, lambda q, i: F.floor(q) + F.array_contains(up, i).cast("bigint"))), F.lit(0))
+
+
+def slot_table(weights: DataFrame, source: str = "source", slots: int | Column = 1000) -> DataFrame:
+    """The schedule: (source, turn, slot) for the first ``slots`` slots and the rest of their last window.
+
+    ``turn`` numbers a source's blocks.  After any slot, every source is less
+    than one block away from its exact weight.  Windows of slots are scheduled
+    side by side.  At their borders the exact weights say how many blocks each
+    source has had, so no rounding adds up.  For that a window must have room for
+    a block of each source: the smallest share sets its length, and all sources
+    have to fit in one row.  ``slots`` may be an expression over ``s``, the array
+    of (source, share, …other columns of ``weights``).
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    most = weights.where("weight > 0").select(F.col(source).alias("_source"), (F.ceil(share * period).cast("int") + 2).alias("_most"))
-    most = most.select("_source", F.explode(F.sequence(F.lit(0), "_most")).alias("turn"))
-    placed = most.join(slot_paths(weights, source), F.col("_source").eqNullSafe(F.col("source")))
-    return placed.withColumn("slot", slot_of("turn", "path")).where(F.col("slot") < period).select(
-        "source", F.count("*").over(Window.partitionBy("source")).cast("int").alias("blocks"), "turn", "slot", F.lit(period).alias("length")
-    )
+    others = [c for c in weights.columns if c not in (source, "weight")]
+    positive = weights.where("weight > 0").select(F.col(source).alias("source"), F.col("weight").cast("double").alias("share"), *others)
+    row = positive.agg(F.array_sort(F.collect_list(F.struct(*positive.columns))).alias("s"), F.sum("share").alias("total")).where("total > 0")
+    row = row.select(F.transform("s", lambda x: x.withField("share", x["share"] / F.col("total"))).alias("s"))
+    least = F.array_min(F.transform("s", lambda x: x["share"]))
+    row = row.withColumn("length", F.greatest(F.lit(MIN_WINDOW), F.ceil(1 / least)))
+    last = F.floor((F.lit(slots) if isinstance(slots, int) else slots) / F.col("length"))
+    windows = row.select("s", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("window")).repartition("window")
+    windows = windows.withColumn("start", F.col("window") * F.col("length"))
+    windows = windows.withColumn("first", _blocks_by(F.col("start"))).withColumn("end", _blocks_by(F.col("start") + F.col("length")))
+
+    def due_first(turns: Column, slot: Column) -> Column:
+        def job(x: Column, i: Column) -> Column:
+            k = F.get(turns, i)
+            early = F.floor(k / x["share"]) > slot
+            candidate = F.struct(early.alias("early"), F.ceil((k + 1) / x["share"]).alias("due"), i.alias("i"), k.alias("turn"))
+            return F.when(k < F.get("end", i), candidate)
+
+        return F.array_min(F.transform("s", job))
+
+    def step(state: Column, slot: Column) -> Column:
+        return F.get(
+            F.transform(
+                F.array(due_first(state["turns"], slot)),
+                lambda job: F.struct(
+                    F.transform(state["turns"], lambda k, i: k + (i == job["i"]).cast("bigint")).alias("turns"),
+                    F.concat(state["order"], F.array(F.struct(job["i"].alias("i"), job["turn"].alias("turn")))).alias("order"),
+                ),
+            ),
+            F.lit(0),
+        )
+
+    start = F.struct(F.col("first").alias("turns"), F.expr("CAST(array() AS array<struct<i:int,turn:bigint>>)").alias("order"))
+    slots_of = F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)
+    order = F.aggregate(slots_of, start, step, lambda state: state["order"])
+    placed = windows.select("s", "start", F.posexplode(order).alias("at", "job"))
+    return placed.select(F.get("s", F.col("job.i"))["source"].alias("source"), "job.turn", (F.col("start") + F.col("at")).alias("slot"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, keys: list[str], source: str = "source",
-    block_rows: int = BLOCK_ROWS, period: int = PERIOD,
+    docs: DataFrame, weights: DataFrame, keys: list[str], source: str = "source", block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Give every row its place in the mixed order: add ``block``, ``mix_slot`` and ``mix_offset``.
 
     ``block`` numbers a source's blocks of ``block_rows`` rows.  Reading rows
     by (``mix_slot``, ``mix_offset``) interleaves the sources; while all have
-    rows left, each is less than two blocks from its target after any slot.
+    rows left, each is less than one block from its target after any slot.
     Slots of a source that has run out are skipped, and the others keep their
     ratio to each other.  Every row is kept.  A null source is a source of its
     own; a source without a positive weight comes after all others.  ``keys``
     tell rows apart.  Input columns with the added names are replaced.
-    ``period`` has no effect: the schedule does not repeat.  Calls may still give it.
     """
     docs = docs.drop("block", "mix_slot", "mix_offset")
-    paths = slot_paths(weights, source).withColumnsRenamed({"source": "_source", "path": "_path"})
+    sizes = docs.groupBy(F.col(source).alias("_source")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    known = weights.select(source, "weight").join(sizes, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
+    # The last block of any source is due by this slot.
+    needed = F.array_max(F.transform("s", lambda x: F.ceil(x["blocks"] / x["share"])))
+    schedule = slot_table(known, source, needed).select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), "slot")
     numbered = number_rows(docs, keys, within=source, name="_row").withColumn("block", F.floor(F.col("_row") / block_rows))
-    placed = numbered.join(F.broadcast(paths), F.col(source).eqNullSafe(F.col("_source")), "left")
+    placed = numbered.join(schedule, F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_turn")), "left")
     return (
-        placed.withColumn("mix_slot", F.coalesce(slot_of("block", "_path"), F.lit(2**62) + F.col("block")))
+        placed.withColumn("mix_slot", F.coalesce("slot", F.lit(2**62) + F.col("block")))
         .withColumn("mix_offset", (F.col("_row") % block_rows).cast("int"))
-        .drop("_source", "_path", "_row")
+        .drop("_source", "_turn", "slot", "_row")
     )
 
 
