@@ -71,3 +71,17 @@ def number_sorted(rows: DataFrame, keys: list[str], within: str, name: str = "ro
     )
     joined = placed.join(starts, F.col(within).eqNullSafe(F.col("_within")) & (F.shiftright("_at", 33) == F.col("_task")))
     return joined.withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_within", "_task", "_shift")
+
+
+def number_as_stored(rows: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... in the order in which Spark wrote the rows to their files.
+
+    ``rows`` must come straight from a folder of files that one job wrote.  A
+    file's name holds its number, and the reader knows each row's place in it, so
+    nothing is sorted or moved.  Only one count per file is sent to the tasks.
+    """
+    file = rows.metadataColumn("_metadata")
+    placed = rows.select("*", F.split(file["file_name"], "-")[1].cast("int").alias("_part"), file["row_index"].alias("_at"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return placed.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + F.col("_at")).drop("_part", "_at", "_start")

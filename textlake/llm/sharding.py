@@ -82,17 +82,21 @@ def shard_in_order(rows: DataFrame, shards: int, slot: str, offset: str, seed: i
     of ``shards * window_slots`` rows.  So the same slots of all shards hold a
     random deal of one window, with the window's mix of rows.
     """
+    rows = rows.drop(*({"shard", "slot"} - {slot, offset}))
+    return deal_in_windows(number_in_order(rows, slot, offset, "_row"), rows.count(), shards, seed, window_slots).drop("_row")
+
+
+def deal_in_windows(rows: DataFrame, n: int, shards: int, seed: int = 0, window_slots: int = WINDOW_SLOTS, number: str = "_row") -> DataFrame:
+    """Add ``shard`` and ``slot`` to ``n`` rows that have their ``number``, 0 to ``n`` - 1, already."""
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    rows = rows.drop(*({"shard", "slot"} - {slot, offset}))
-    n, size = rows.count(), shards * window_slots
-    number = F.col("_row")
-    window, inside = F.floor(number / size), number % size
+    size = shards * window_slots
+    window, inside = F.floor(F.col(number) / size), F.col(number) % size
     key = F.xxhash64(F.lit(seed), window)
     place = window * size + F.when(window < n // size, permuted(inside, size, key)).otherwise(permuted(inside, n % size, key))
     return (
-        number_in_order(rows, slot, offset, "_row").withColumn("_place", place)
+        rows.withColumn("_place", place)
         .withColumn("shard", (F.col("_place") % shards).cast("int"))
         .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
-        .drop("_row", "_place")
+        .drop("_place")
     )
