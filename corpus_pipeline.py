@@ -8,10 +8,11 @@ columns it was given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.llm import decontamination, mixing, quality_rules, sharding, similarity_join
+from textlake.llm.numbering import number_as_stored
 from textlake.session import fresh_folder
 from textlake.sources.tables import read_table
 
@@ -35,30 +36,38 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
+def _only(docs: DataFrame, *needed: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with all other columns under neutral names, and how to get the old names back.
+
+    So no column that a stage adds can take the place of one that was there.
+    """
+    names = {c: c if c in needed else f"_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that hold no ten-word window of a benchmark item."""
+    docs, columns = _only(docs, "text")
     marked = decontamination.mark_overlaps(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(F.size("hits") == 0).select(docs.columns)
-
-
-def in_mix(docs: DataFrame) -> DataFrame:
-    """Add every document's place in a mix where a source weighs as the square root of its size."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs.select("source")), ["doc_id"])
+    return marked.where(F.size("hits") == 0).select(columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lay all documents out in the order of the mix."""
-    return mixing.in_mixed_order(in_mix(docs)).select(docs.columns)
+    """Lay all documents out in a mix where a source weighs as the square root of its size."""
+    docs, columns = _only(docs, "doc_id", "source")
+    placed = mixing.mix_sources(docs, mixing.tempered_weights(docs.select("source")), ["doc_id"])
+    return mixing.in_mixed_order(placed).select(columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every document its shard and slot in a reproducible shuffle that keeps the mix.
 
-    The places in the mix follow from the documents alone.  They are worked out
-    again here, since the order of rows in files is no safe record of them.
+    ``docs`` is read from the files that the mix was written to; their order is
+    the order of the mix.  Columns named shard or slot are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    return sharding.shard_in_order(in_mix(docs), SHARDS, "mix_slot", "mix_offset").select(*columns, "shard", "slot")
+    docs, columns = _only(docs.drop("shard", "slot"))
+    numbered = number_as_stored(docs, "_row")
+    return sharding.deal_in_windows(numbered, docs.count(), SHARDS).select(*columns, "shard", "slot")
 
 
 STAGES = [
