@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textlake.functions.text import lower_tokens
+from textlake.functions.text import lines, lower_tokens
 from textlake.operators.ranking import best_of_each
 from textlake.operators.text import token_occurrences, trigram_count
 from textlake.session import work_root
@@ -67,3 +67,25 @@ def next_words(docs: DataFrame, n: int = 3) -> DataFrame:
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("context"))
     return best_of_each(counts.withColumn("share", share), "context", F.desc("n"), F.asc("word"), n=n)
+
+
+def collocations(docs: DataFrame, least_score: float = 10.83) -> DataFrame:
+    """``(first_word, second_word, n, score)``: neighbouring words that go together far more often than by chance.
+
+    ``score`` is the log-likelihood ratio of the pair's count against what the
+    two words' own counts explain; 10.83 is reached by chance once in a
+    thousand.  Pairs do not cross a line break.  The counts are written out
+    before the joins, so Spark can split the partition of a very common word.
+    """
+    work_root(docs.sparkSession)
+    per_line = docs.select(F.explode(lines("body")).alias("line")).select(lower_tokens("line").alias("t"))
+    starts = per_line.select("t", F.posexplode_outer("t").alias("pos", "first_word")).where(F.col("pos") < F.size("t") - 1)
+    pairs = starts.groupBy("first_word", F.get("t", F.col("pos") + 1).alias("second_word")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    firsts, seconds = (pairs.groupBy(w).agg(F.sum("n").alias(name)).checkpoint() for w, name in (("first_word", "a"), ("second_word", "b")))
+    counted = pairs.where("n > 1").join(firsts, "first_word").join(seconds, "second_word")
+    n, a, b, t = F.col("n"), F.col("a"), F.col("b"), F.lit(float(total))
+    cells = [(n, a * b), (a - n, a * (t - b)), (b - n, (t - a) * b), (t - a - b + n, (t - a) * (t - b))]
+    score = 2 * sum(F.when(seen > 0, seen * F.log(seen * t / expected)).otherwise(0.0) for seen, expected in cells)
+    scored = counted.where(n * t > a * b).select("first_word", "second_word", "n", F.round(score, 6).alias("score"))
+    return scored.where(F.col("score") >= least_score)

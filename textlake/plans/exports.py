@@ -110,3 +110,13 @@ def ranked_search(spark: SparkSession, root: str, output: str | None = None, n:
 def title_exact_pairs(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """``title[id]⇥count`` for the ids with exactly two rows over titles and view counts."""
     return _export(queries.title_exact_pairs(spark, root), output or fresh_folder(spark, "exact-pairs"), "label", "value")
+
+
+def resolved_citations(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The cleaned links as the Parquet table ``links`` (citing, target), those without a target in ``quarantine``."""
+    output = output or fresh_folder(spark, "resolved-citations")
+    resolved = queries.resolved_citations(spark, root).checkpoint()
+    good, bad = resolved.where("target IS NOT NULL"), resolved.where("target IS NULL")
+    good.select("citing", "target").write.mode("errorifexists").parquet(os.path.join(output, "links"))
+    bad.select("citing", "cited").write.mode("errorifexists").parquet(os.path.join(output, "quarantine"))
+    return resolved

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.functions.text import lower_tokens
-from textlake.operators import catalog, graph, indexing, joins, layout, ranking, relevance, search, sketches, text, views
+from textlake.operators import catalog, graph, indexing, joins, layout, ranking, relevance, search, sketches, suggestions, text, views
 from textlake.session import fresh_folder, work_root
 from textlake.sources import files
 from textlake.sources.tables import read_table
@@ -133,6 +133,21 @@ def next_words(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return relevance.next_words(_articles(spark, root), n)
 
 
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """``(first_word, second_word, n, score)``: the set phrases of two words."""
+    return relevance.collocations(_articles(spark, root))
+
+
+def spelling_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """``(word, n, suggestion, suggestion_n)``: for each word a more frequent one a slip away."""
+    return suggestions.spelling_suggestions(_articles(spark, root))
+
+
+def title_suggestions(spark: SparkSession, root: str, n: int = DEFAULT_N) -> DataFrame:
+    """``(prefix, doc_id, title, views)``: the ``n`` most viewed articles for every beginning of a title."""
+    return suggestions.title_suggestions(_titles(spark, root), _views(spark, root), n)
+
+
 def relevance_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, n: int = DEFAULT_N) -> DataFrame:
     """``(doc_id, title, score)``: the ``n`` articles most relevant to several words."""
     return relevance.relevance_search(_articles(spark, root), _titles(spark, root), query, n)
@@ -259,6 +274,11 @@ def approx_top_cited(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_hitters(_links(spark, root), cited, "cited", support=0.01, error=0.001)
 
 
+def resolved_citations(spark: SparkSession, root: str) -> DataFrame:
+    """``(citing, cited, target, status)``: every link with the article that it means."""
+    return graph.resolve_citations(_links(spark, root), _articles(spark, root))
+
+
 def article_rank(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, rank)``: PageRank over the citations."""
     return graph.article_rank(_links(spark, root))

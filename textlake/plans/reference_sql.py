@@ -200,6 +200,41 @@ FROM ids LEFT JOIN texts USING (doc_id) LEFT JOIN names USING (doc_id) LEFT JOIN
 LEFT JOIN links_in USING (doc_id) LEFT JOIN seen USING (doc_id) LEFT JOIN loaded USING (doc_id)
 """
 
+RESOLVED_CITATIONS = """
+WITH ids AS (SELECT DISTINCT doc_id, ltrim(trim(doc_id, ' '), '0') AS bare FROM article_text),
+alike AS (SELECT bare, min(doc_id) AS one FROM ids WHERE bare <> '' GROUP BY bare HAVING count(*) = 1)
+SELECT citing, cited, coalesce(ids.doc_id, alike.one) AS target,
+       CASE WHEN ids.doc_id IS NOT NULL THEN 'exact' WHEN one IS NOT NULL THEN 'repaired' ELSE 'unresolved' END AS status
+FROM cite_links LEFT JOIN ids ON cited = ids.doc_id LEFT JOIN alike ON ltrim(trim(cited, ' '), '0') = alike.bare
+"""
+
+TITLE_SUGGESTIONS = f"""
+WITH {_VIEWS}, names AS (SELECT DISTINCT title, doc_id, {_LOWER_T.replace("replace(t,", "replace(title,")} AS low FROM article_titles),
+begun AS (
+  SELECT low[1:k] AS prefix, doc_id, min(title) AS title
+  FROM (SELECT *, unnest(range(1, length(low) + 1)) AS k FROM names) GROUP BY ALL
+)
+SELECT prefix, doc_id, title, coalesce(n, 0)::BIGINT AS views FROM begun LEFT JOIN vt ON item = doc_id
+QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY views DESC, doc_id) <= 10
+"""
+
+COLLOCATIONS = f"""
+WITH {_TEXT_LINES},
+toks AS (SELECT list_transform(regexp_extract_all(line, {_TOKEN_RE}), lambda t: {_LOWER_T}) AS t FROM tl),
+pairs AS (SELECT t[i] AS x, t[i + 1] AS y, count(*) AS n FROM (SELECT t, unnest(range(1, len(t))) AS i FROM toks) GROUP BY ALL),
+sums AS (
+  SELECT *, sum(n) OVER (PARTITION BY x)::DOUBLE AS a, sum(n) OVER (PARTITION BY y)::DOUBLE AS b, sum(n) OVER ()::DOUBLE AS t FROM pairs
+),
+scored AS (
+  SELECT x, y, n, round(2 * (n * ln(n * t / (a * b))
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / (a * (t - b))) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / ((t - a) * b)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / ((t - a) * (t - b))) ELSE 0 END), 6) AS score
+  FROM sums WHERE n > 1 AND n * t > a * b
+)
+SELECT x AS first_word, y AS second_word, n, score FROM scored WHERE score >= 10.83
+"""
+
 
 # The statement that states each query's result, by query name.
 BY_QUERY = {
@@ -250,4 +285,7 @@ BY_QUERY = {
     "citation_distance": CITATION_DISTANCE,
     "trending_articles": TRENDING_ARTICLES,
     "article_catalog": ARTICLE_CATALOG,
+    "resolved_citations": RESOLVED_CITATIONS,
+    "title_suggestions": TITLE_SUGGESTIONS,
+    "collocations": COLLOCATIONS,
 }
