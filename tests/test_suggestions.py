@@ -56,3 +56,12 @@ def test_resolved_citations(spark):
     none = (None, "unresolved")
     want = [("7", "7", "exact"), ("7", "7", "exact"), (" 007 ", "7", "repaired"), ("8", "08", "repaired"), ("9", "9", "exact")]
     assert got == Counter(want + [(c, *none) for c in ("009", "00", None, "", "x")])
+
+
+def test_link_suggestions(spark):
+    docs = [("1", "The Big Apple. big apple! big-apple"), ("1", None), ("2", "see big  (Apple), and one"), ("3", "BIG apple one two"), ("4", "")]
+    titles = [("Big apple", "1"), ("big, Apple", "1"), ("One two", "2"), ("one", "3"), ("one", "4"), ("see", "99"), ("...", "4")]
+    links = [("3", "1"), ("3", None), ("1", "2")]
+    tables = [("doc_id string, body string", docs), ("title string, doc_id string", titles), ("citing string, cited string", links)]
+    found = suggestions.link_suggestions(*(spark.createDataFrame(rows, schema) for schema, rows in tables))
+    assert sorted(tuple(r) for r in found.collect()) == [("2", "1", 1), ("3", "2", 1)]

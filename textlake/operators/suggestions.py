@@ -1,13 +1,15 @@
-"""Lookup tables behind a search box: titles that go on from what is typed, and likelier spellings."""
+"""Suggestions: titles that go on from what is typed, likelier spellings, and links that are missing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlake.functions.text import lower_tokens
 from textlake.operators.ranking import best_of_each
 from textlake.operators.text import word_count
 from textlake.operators.views import view_totals
+from textlake.session import work_root
 
 
 def title_suggestions(titles: DataFrame, views: DataFrame, n: int = 10) -> DataFrame:
@@ -70,3 +72,47 @@ def spelling_suggestions(docs: DataFrame) -> DataFrame:
     found = keyed.select("word", "n", other.alias("other")).where(-F.col("other.less") > F.col("n"))
     chosen = found.groupBy("word", "n").agg(F.min("other").alias("other"))
     return chosen.select("word", "n", F.col("other.word").alias("suggestion"), (-F.col("other.less")).alias("suggestion_n"))
+
+
+# Bits of the map that tells most word sequences from titles before they are moved: 8 MB at any size.
+MAP_BITS = 1 << 26
+
+
+def _in_map(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may occur in ``wanted``; of the others few remain.
+
+    A bitmap of the wanted keys' hashes, in pieces of 4 KB, is sent to all tasks.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
+    pieces = wanted.select(bit.alias("_bit")).groupBy(F.expr("bitmap_bucket_number(_bit)").alias("_piece")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(_bit))").alias("_bits")
+    )
+    marked = rows.withColumn("_bit", bit).withColumn("_at", F.expr("bitmap_bit_position(_bit)"))
+    byte = F.conv(F.hex(F.expr("substring(_bits, CAST(_at div 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    held = F.expr("bitmap_bucket_number(_bit)") == F.col("_piece")
+    found = marked.join(F.broadcast(pieces), held).where(byte.bitwiseAND(F.expr("shiftleft(1, CAST(_at % 8 AS INT))")) != 0)
+    return found.select(rows.columns)
+
+
+def link_suggestions(docs: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+    """``(doc_id, mentioned, n)``: articles whose title stands in another article's text without a link between them.
+
+    A title counts by its words alone, and only if a single article bears it.
+    Sequences of as many words as some title has are cut from the texts; those
+    that can't be titles are dropped in the same task.
+    """
+    tokens = lower_tokens("title")
+    named = titles.select("doc_id", F.size(tokens).alias("words"), F.array_join(tokens, " ").alias("phrase")).where("words > 0")
+    single = named.groupBy("phrase", "words").agg(F.min("doc_id").alias("mentioned"), F.max("doc_id").alias("other")).where("mentioned = other")
+    articles = docs.select("doc_id").distinct()
+    naming = single.join(articles, F.col("mentioned") == F.col("doc_id"), "left_semi").select("phrase", "words", "mentioned")
+    work_root(docs.sparkSession)
+    naming = naming.checkpoint()
+    lengths = sorted(r[0] for r in naming.select("words").distinct().collect())  # at most the longest title's
+    starts = docs.select("doc_id", lower_tokens("body").alias("t")).select("doc_id", "t", F.posexplode_outer("t").alias("at", "word"))
+    cuts = [F.when(F.col("at") + k <= F.size("t"), F.array_join(F.slice("t", F.col("at") + 1, F.lit(k)), " ")) for k in lengths]
+    phrases = starts.select("doc_id", F.explode(F.array(*cuts, F.lit(None).cast("string"))).alias("phrase")).where("phrase IS NOT NULL")
+    mentions = _in_map(phrases, "phrase", naming).groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    found = mentions.join(naming, "phrase").where("doc_id != mentioned").groupBy("doc_id", "mentioned").agg(F.sum("n").alias("n"))
+    linked = links.select(F.col("citing").alias("doc_id"), F.coalesce("cited", F.lit("")).alias("mentioned")).distinct()
+    return found.join(linked, ["doc_id", "mentioned"], "left_anti").select("doc_id", "mentioned", "n")

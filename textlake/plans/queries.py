@@ -148,6 +148,11 @@ def title_suggestions(spark: SparkSession, root: str, n: int = DEFAULT_N) -> Dat
     return suggestions.title_suggestions(_titles(spark, root), _views(spark, root), n)
 
 
+def link_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, mentioned, n)``: articles that a text names by title but does not cite."""
+    return suggestions.link_suggestions(_articles(spark, root), _titles(spark, root), _links(spark, root))
+
+
 def relevance_search(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, n: int = DEFAULT_N) -> DataFrame:
     """``(doc_id, title, score)``: the ``n`` articles most relevant to several words."""
     return relevance.relevance_search(_articles(spark, root), _titles(spark, root), query, n)

@@ -235,6 +235,24 @@ scored AS (
 SELECT x AS first_word, y AS second_word, n, score FROM scored WHERE score >= 10.83
 """
 
+LINK_SUGGESTIONS = f"""
+WITH names AS (
+  SELECT doc_id, list_transform(regexp_extract_all(title, {_TOKEN_RE}), lambda t: {_LOWER_T}) AS t FROM article_titles
+),
+naming AS (
+  SELECT array_to_string(t, ' ') AS phrase, len(t) AS k, min(doc_id) AS mentioned FROM names WHERE len(t) > 0 GROUP BY ALL
+  HAVING count(DISTINCT doc_id) = 1 AND min(doc_id) IN (SELECT doc_id FROM article_text)
+),
+texts AS (SELECT row_number() OVER () AS r, doc_id, {_LOWER_TOKENS} AS t FROM article_text),
+words AS (SELECT r, doc_id, unnest(t) AS w, unnest(range(len(t))) AS i FROM texts),
+-- No title has more than 12 words.
+starts AS (SELECT doc_id, list(w) OVER (PARTITION BY r ORDER BY i ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING) AS t FROM words),
+runs AS (SELECT doc_id, array_to_string(t[1 : k], ' ') AS phrase FROM starts, (SELECT DISTINCT k FROM naming) WHERE k <= len(t)),
+linked AS (SELECT DISTINCT citing AS doc_id, coalesce(cited, '') AS mentioned FROM cite_links),
+found AS (SELECT doc_id, mentioned, count(*) AS n FROM runs JOIN naming USING (phrase) WHERE doc_id <> mentioned GROUP BY ALL)
+SELECT * FROM found ANTI JOIN linked USING (doc_id, mentioned)
+"""
+
 
 # The statement that states each query's result, by query name.
 BY_QUERY = {
@@ -287,5 +305,6 @@ BY_QUERY = {
     "article_catalog": ARTICLE_CATALOG,
     "resolved_citations": RESOLVED_CITATIONS,
     "title_suggestions": TITLE_SUGGESTIONS,
+    "link_suggestions": LINK_SUGGESTIONS,
     "collocations": COLLOCATIONS,
 }
