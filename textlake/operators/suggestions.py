@@ -78,7 +78,7 @@ def spelling_suggestions(docs: DataFrame) -> DataFrame:
 MAP_BITS = 1 << 26
 
 
-def _in_map(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` may occur in ``wanted``; of the others few remain.
 
     A bitmap of the wanted keys' hashes, in pieces of 4 KB, is sent to all tasks.
@@ -112,7 +112,7 @@ def link_suggestions(docs: DataFrame, titles: DataFrame, links: DataFrame) -> Da
     starts = docs.select("doc_id", lower_tokens("body").alias("t")).select("doc_id", "t", F.posexplode_outer("t").alias("at", "word"))
     cuts = [F.when(F.col("at") + k <= F.size("t"), F.array_join(F.slice("t", F.col("at") + 1, F.lit(k)), " ")) for k in lengths]
     phrases = starts.select("doc_id", F.explode(F.array(*cuts, F.lit(None).cast("string"))).alias("phrase")).where("phrase IS NOT NULL")
-    mentions = _in_map(phrases, "phrase", naming).groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    mentions = maybe_among(phrases, "phrase", naming).groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
     found = mentions.join(naming, "phrase").where("doc_id != mentioned").groupBy("doc_id", "mentioned").agg(F.sum("n").alias("n"))
     linked = links.select(F.col("citing").alias("doc_id"), F.coalesce("cited", F.lit("")).alias("mentioned")).distinct()
     return found.join(linked, ["doc_id", "mentioned"], "left_anti").select("doc_id", "mentioned", "n")
