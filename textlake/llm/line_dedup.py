@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlake.operators.suggestions import maybe_among
+from textlake.session import fresh_folder
+
 # A repeated stretch is removed from this many words on.  Shared headings,
 # greetings and license notes are shorter and stay.
 MIN_WORDS = 30
@@ -21,12 +24,13 @@ UNIT = re.compile(r"(?:(?<=[.!?])[^\S\n])?([^\n]+?(?:[.!?]+(?=\s)|$))", re.M)
 
 
 def hashed_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The units that hold a word: (doc_id, unit_no, start, end, n_words, digest).
+    """The units that hold a word: (doc_id, unit_no, start, end, before, after, n_words, digest).
 
     Units are lines, cut into sentences so that a passage pasted into a longer
     line is found too.  Letter case, punctuation and spacing do not count for
     the digest.  Offsets are characters of the original text; a unit starts
-    after the space or line break that ends the one before.
+    after the space or line break that ends the one before.  ``before`` and
+    ``after`` are checksums of the words next to the unit, 0 at the text's ends.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -34,22 +38,23 @@ def hashed_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         for batch in batches:
             owner, rows = [], []
             for row, body in enumerate(batch.column(1)):
-                number = 0
+                number, last = 0, 0
                 for unit in UNIT.finditer(body.as_py() or ""):
                     words = WORD.findall(unit[1].lower())
                     if words:
                         digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
                         owner.append(row)
-                        rows.append((number, *unit.span(1), len(words), digest))
-                        number += 1
-            number, start, end, n, digest = zip(*rows) if rows else ((),) * 5
+                        if number:
+                            rows[-1][4] = crc32(words[0].encode()) >> 1
+                        rows.append([number, *unit.span(1), last, 0, len(words), digest])
+                        number, last = number + 1, crc32(words[-1].encode()) >> 1
+            *numbers, digest = zip(*rows) if rows else ((),) * 7
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner, pa.int64())), *(pa.array(x, pa.int32()) for x in (number, start, end, n)),
-                 pa.array(digest, pa.binary())],
-                names=["doc_id", "unit_no", "start", "end", "n_words", "digest"],
+                [batch.column(0).take(pa.array(owner, pa.int64())), *(pa.array(x, pa.int32()) for x in numbers), pa.array(digest, pa.binary())],
+                names=["doc_id", "unit_no", "start", "end", "before", "after", "n_words", "digest"],
             )
 
-    schema = f"doc_id {kind}, unit_no int, start int, end int, n_words int, digest binary"
+    schema = f"doc_id {kind}, unit_no int, start int, end int, before int, after int, n_words int, digest binary"
     return docs.select(doc_id, text).where(F.col(doc_id).isNotNull()).mapInArrow(cut, schema)
 
 
@@ -86,19 +91,26 @@ def _words_around(docs: DataFrame, places: DataFrame, n: int) -> DataFrame:
             )
 
     wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("at", "after")).alias("wanted"))
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(read, f"doc_id {kind}, at int, after boolean, words array<int>")
+    # Texts without a place are dropped before any moves.
+    return maybe_among(docs, "doc_id", wanted).join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(read, f"doc_id {kind}, at int, after boolean, words array<int>")
 
 
 def _shared_around(docs: DataFrame, stretches: DataFrame, n: int) -> DataFrame:
     """(doc_id, stretch, shared): how many words next to a stretch are also next to its first copy."""
     ends = stretches.groupBy("doc_id", "stretch").agg(
-        F.min(F.struct("unit_no", "start", "first")).alias("head"), F.max(F.struct("unit_no", "end", "first")).alias("tail")
+        F.min(F.struct("unit_no", "start", "first", "before")).alias("head"), F.max(F.struct("unit_no", "end", "first", "after")).alias("tail")
     )
 
-    def side(after: bool, at: str, first: str) -> Column:
-        return F.struct(F.lit(after).alias("after"), F.col(at).alias("at"), F.col(f"{first}.doc_id").alias("first_id"), F.col(f"{first}.{at[5:]}").alias("first_at"))
+    def side(after: bool, at: str, first: str, next_word: str) -> Column:
+        # Most neighbours differ in the nearest word already, so few texts are read again.
+        like = (F.col(f"{first[:4]}.{next_word}") == F.col(f"{first}.{next_word}")) & (F.col(f"{first}.{next_word}") != 0)
+        return F.struct(
+            F.lit(after).alias("after"), F.col(at).alias("at"), F.col(f"{first}.doc_id").alias("first_id"),
+            F.col(f"{first}.{at[5:]}").alias("first_at"), like.alias("like"),
+        )
 
-    sides = ends.select("doc_id", "stretch", F.inline(F.array(side(False, "head.start", "head.first"), side(True, "tail.end", "tail.first")))).checkpoint()
+    both = F.array(side(False, "head.start", "head.first", "before"), side(True, "tail.end", "tail.first", "after"))
+    sides = ends.select("doc_id", "stretch", F.inline(both)).where("like").drop("like").checkpoint()
     first = sides.select(F.col("first_id").alias("doc_id"), F.col("first_at").alias("at"), "after")
     around = _words_around(docs, sides.select("doc_id", "at", "after").union(first), n).checkpoint()
     copied = around.select(F.col("doc_id").alias("first_id"), F.col("at").alias("first_at"), "after", F.col("words").alias("first_words"))
@@ -124,13 +136,15 @@ def repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents without an id are left alone; rows that share an id are one
     document, so equal rows do not remove each other's units.
     """
-    units = hashed_units(docs, doc_id, text).checkpoint()
-    place = F.struct("doc_id", "unit_no", "start", "end")
+    out = fresh_folder(docs.sparkSession, "units")
+    hashed_units(docs, doc_id, text).write.parquet(out)  # takes less room than a checkpoint
+    units = docs.sparkSession.read.parquet(out)
+    place = F.struct("doc_id", "unit_no", "start", "end", "before", "after")
     # Counts combine before the shuffle.  Writing the result out lets the join
     # below split the partition of a unit that very many documents hold.
     firsts = (
-        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last").select("digest", "first").checkpoint()
+        units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("digest", "first").checkpoint()
     )
     repeated = units.join(firsts, "digest").where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("unit_no") != F.col("first.unit_no"))
