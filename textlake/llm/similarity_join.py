@@ -132,8 +132,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()  # copies in one task post their prefix once
         for batch in batches:
+            known: set[int] = set()  # copies in one batch post their prefix once
             tokens_of, groups = [], []
             for tokens in shingle_sets(batch.column(1)):
                 prefix = _prefix(tokens, order.value, percent)

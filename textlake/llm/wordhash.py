@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in chunks of about this many bytes, to bound the scratch memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
