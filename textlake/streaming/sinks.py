@@ -52,10 +52,10 @@ def start(
     """Start a query that writes each micro-batch to its own folder.
 
     ``mode`` is the output mode: ``update`` for changed aggregate rows,
-    ``append`` for new rows.  ``transform`` may reshape each batch before it is written.  The
-    query processes everything available now, in as many batches as the
-    source's rate limits make, and then stops; starting it again with the
-    same checkpoint resumes after the last committed batch.
+    ``append`` for new rows.  ``transform`` may reshape each batch before it is
+    written.  The query processes everything available now, in as many batches
+    as the source's rate limits make, and then stops; starting it again with
+    the same checkpoint resumes after the last committed batch.
     """
     write = _write_batch(output)
     if transform is not None:
