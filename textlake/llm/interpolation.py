@@ -1,26 +1,35 @@
-"""Score texts with an n-gram language model smoothed by deleted interpolation."""
+"""Score texts with an n-gram language model smoothed by deleted interpolation.
+
+Words and word pairs are counted under 64-bit keys.  Sorted keys travel and are
+stored as compressed lists, one per bucket of keys, since a row for each would
+take several times the room of the texts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textlake.llm.wordhash import chunks
+from textlake.llm.wordhash import chunks, mix
 from textlake.session import fresh_folder
 
-# Relative frequencies from which a word, and a word with the one before it, is
-# sent to every task.  At most 1 / frequency can reach each, so these tables
-# stay small while the corpus grows.  All others are looked up with a join.
-TOP_WORD = 1e-6
-PAIR_WORD = 5e-7
+# Relative frequency from which a word is sent to every task.  At most
+# 1 / TOP_WORD words can reach it, so that table stays small while the corpus grows.
+TOP_WORD = 3e-7
+RANK_BITS = np.uint64(22)  # room for the rank of such a word
+HASHED = np.uint64(1 << 63)  # marks keys that are hashes and not two ranks
 RATIO_STEPS = 64  # steps per doubling in which likelihood ratios are counted
 HELD_PARTS = 10  # one training text in so many teaches the mixture weights
+BUCKET_TOKENS = 4_000_000  # tokens counted per bucket of keys, and at once in a task
+CHUNK_BYTES = 8 << 20  # texts that look up their counts together
 END = np.int64(0x5EED0FE17D)
 
 
@@ -32,102 +41,213 @@ def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, tokens, offsets) in chunks: hashed words and an end after each text."""
-    for first, end, words, offsets in chunks(texts):
-        yield first, end, np.insert(words.view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
+def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(tokens, offsets of the texts) in pieces: hashed words and an end after each text."""
+    for _, _, words, offsets in chunks(texts):
+        yield np.insert(words.view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
+
+
+def _keys(tokens: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rank in ``top`` or -1 of each token, key of each with the one before, keys of those not in ``top``).
+
+    Tokens start with a text, so the first follows an end.
+    """
+    before = np.concatenate((np.array([END]), tokens[:-1]))
+    rank = _place(top, tokens)
+    rank_before = np.concatenate((_place(top, before[:1]), rank[:-1]))
+    pairs = mix(mix(before.view(np.uint64)) + tokens.view(np.uint64)) | HASHED
+    both = (rank >= 0) & (rank_before >= 0)
+    pairs[both] = (rank_before[both].astype(np.uint64) << RANK_BITS) | rank[both].astype(np.uint64)
+    return rank, pairs, mix(tokens[rank < 0].view(np.uint64)) | HASHED
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers, with the bytes of equal weight side by side."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
 
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    """The token before each; a chunk starts with a text, so its first follows an end."""
-    return np.concatenate((np.array([END]), tokens[:-1]))
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Compress sorted keys by their distances."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
 
-def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for a pair of hashed tokens; ``_pair_column`` is the same on columns."""
-    bits = before.view(np.uint64)
-    return ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ word
 
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
 
-def _pair_column() -> Column:
-    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+
+def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(bucket, places of its keys in order) for each bucket that has keys."""
+    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
 @dataclass
 class Model:
     """Counts and mixture weights.
 
-    ``words`` (word, n) and ``pairs`` (before, word, n) hold every training
-    word and pair on the cluster.
+    ``counts`` (bucket, keys, kept, held) is on the cluster.  It holds every
+    training pair, and every word that is not in ``top``.
     """
 
-    words: DataFrame
-    pairs: DataFrame
+    counts: DataFrame
+    buckets: int
     total: int
     distinct: int
     top: np.ndarray  # frequent words, sorted
     top_n: np.ndarray
     unigram_weight: float
     context_weights: np.ndarray  # weight of the pair estimate where the token before occurs 2**k to 2**(k+1) - 1 times
-    top_pairs: np.ndarray  # keys of frequent pairs, sorted
-    top_gain: np.ndarray
 
-    def word_probability(self, n):
-        """The unigram estimate mixed with an even share for every word, unseen ones included."""
-        return self.unigram_weight * n / max(self.total, 1) + (1 - self.unigram_weight) / (self.distinct + 1)
+    @property
+    def word_probability(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The probability of words from their counts, as a function that tasks can use."""
+        return partial(_word_probability, self.unigram_weight, self.total, self.distinct)
 
-    def context_weight(self, n: Column) -> Column:
-        """The weight of the pair estimate after a token that occurs ``n`` times."""
-        weights = F.array(*(F.lit(float(w)) for w in self.context_weights))
-        return F.when(n > 0, F.get(weights, _bucket(n))).otherwise(0.0)
 
-    def gains(self, pairs: DataFrame) -> DataFrame:
-        """(key, gain): log10 of a pair's probability over that of an unseen pair of the same words."""
-        n = _with_counts(_with_counts(pairs, self.words, "before", TOP_WORD * self.total), self.words, "word", TOP_WORD * self.total)
-        weight = self.context_weight(F.col("before_n"))
-        unseen = (1 - weight) * self.word_probability(F.col("word_n"))
-        return n.select(_pair_column().alias("key"), F.log10(1 + weight * F.col("n") / F.col("before_n") / unseen).alias("gain"))
+def _word_probability(weight: float, total: int, distinct: int, n: np.ndarray) -> np.ndarray:
+    """The unigram estimate mixed with an even share for every word, unseen ones included."""
+    return weight * n / max(total, 1) + (1 - weight) / (distinct + 1)
 
 
-def _bucket(n: Column) -> Column:
-    return F.floor(F.log2(n) + 1e-9).cast("int")
+def _bucket(n: np.ndarray) -> np.ndarray:
+    """The frequency bucket of a context that occurs ``n`` times."""
+    return np.log2(np.maximum(n, 1) + 1e-9).astype(np.int64)
 
 
-def _with_counts(pairs: DataFrame, words: DataFrame, name: str, frequent: float) -> DataFrame:
-    """Add ``<name>_n``, the count in ``words`` of the word in column ``name``.
+def _word_counts(train: DataFrame) -> DataFrame:
+    """(word, kept, held): how often each token occurs in the kept and in the held-out texts."""
 
-    Words from ``frequent`` on are sent to every task, so the shuffled rest has no hot word.
-    """
-    counts = words.select(F.col("word").alias(name), F.col("n").alias(f"{name}_n"))
-    common = counts.where(F.col(f"{name}_n") >= frequent)
-    others = pairs.join(F.broadcast(common.select(name)), name, "left_anti")
-    return pairs.join(F.broadcast(common), name).unionByName(others.join(counts.where(F.col(f"{name}_n") < frequent), name))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for held in (False, True):
+                texts = batch.column(0).filter(pc.equal(batch.column(1), held))
+                word, n = np.unique(np.concatenate([np.empty(0, np.int64), *(t for t, _ in _tokens(texts))]), return_counts=True)
+                none = np.zeros(len(n), np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (word, *((none, n) if held else (n, none))))], names=["word", "kept", "held"])
 
+    counted = train.select("text", "held").mapInArrow(count, "word long, kept long, held long")
+    return counted.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
-def _counts(train: DataFrame, in_pairs: bool = False) -> DataFrame:
-    """(word, kept, held): how often each token occurs in the kept and in the held-out texts.
 
-    With ``in_pairs`` the same for each token and the one ``before`` it.
-    """
-    names = ["before", "word"] if in_pairs else ["word"]
+def _key_counts(train: DataFrame, top: np.ndarray, buckets: int) -> DataFrame:
+    """(bucket, keys, kept, held): packed counts of all pairs and of the words not in ``top``."""
+    shared = train.sparkSession.sparkContext.broadcast(top)
+
+    def summed(parts: list[np.ndarray], held: bool) -> Iterator[pa.RecordBatch]:
+        keys, n = np.unique(np.concatenate(parts), return_counts=True)
+        for bucket, at in _by_bucket(keys, buckets):
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket, "in_held": held, "keys": _pack_keys(keys[at]), "n": _pack(n[at])}])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        size = {False: 0, True: 0}
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            held = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, end, tokens, offsets in _tokens(batch.column(0)):
-                own = np.repeat(held[first:end], np.diff(offsets))
-                both = np.stack((_before(tokens), tokens)[-len(names) :])
-                found[0].append(both[:, ~own])
-                found[1].append(both[:, own])
-            for part, parts in enumerate(found):
-                both = np.concatenate(parts or [np.empty((len(names), 0), np.int64)], axis=1)
-                _, at, n = np.unique(_pair_key(*both) if in_pairs else both[0], return_index=True, return_counts=True)
-                none = np.zeros(len(n), np.int64)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[at]) for c in both), *map(pa.array, (none, n) if part else (n, none))], names=[*names, "kept", "held"])
-
-    counted = train.mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "kept", "held")))
-    return counted.groupBy(*names).agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
+            for held, parts in waiting.items():
+                for tokens, _ in _tokens(batch.column(0).filter(pc.equal(batch.column(1), held))):
+                    parts.extend(_keys(tokens, shared.value)[1:])
+                    size[held] += len(tokens)
+                    if size[held] >= BUCKET_TOKENS:
+                        yield from summed(parts, held)
+                        parts.clear()
+                        size[held] = 0
+        for held, parts in waiting.items():
+            if parts:
+                yield from summed(parts, held)
+
+    def merge(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        keys = np.concatenate([_unpack_keys(r["keys"]) for r in rows])
+        order = np.argsort(keys, kind="stable")
+        keys, starts = np.unique(keys[order], return_index=True)
+        counts = {}
+        for name, held in (("kept", False), ("held", True)):
+            n = [_unpack(r["n"]) * np.uint64(r["in_held"] == held) for r in rows]
+            counts[name] = [_pack(np.add.reduceat(np.concatenate(n)[order], starts))]
+        return pa.table({"bucket": [rows[0]["bucket"]], "keys": [_pack_keys(keys)], **counts})
+
+    counted = train.select("text", "held").mapInArrow(count, "bucket long, in_held boolean, keys binary, n binary")
+    return counted.groupBy("bucket").applyInArrow(merge, "bucket long, keys binary, kept binary, held binary")
+
+
+def _hashable(field: T.StructField, column: Column) -> Iterator[Column]:
+    """The column, or the parts of a struct, without maps."""
+    if isinstance(field.dataType, T.StructType):
+        for inner in field.dataType:
+            yield from _hashable(inner, column.getField(inner.name))
+    elif "map<" not in field.dataType.simpleString():
+        yield column
+
+
+def _row_hash(docs: DataFrame) -> Column:
+    """A hash of the whole row, which sets copies of a text apart.  Maps have no hash and are left out."""
+    return F.xxhash64(*(c for name in docs.columns for c in _hashable(docs.schema[name], F.col(f"`{name}`"))))
+
+
+def _map_counted(docs: DataFrame, model: Model, kept_only: bool, result: Callable, schema: T.StructType | str) -> DataFrame:
+    """Apply ``result`` to chunks of ``docs`` with the training counts of their tokens.
+
+    ``docs`` has a column ``_text``.  ``result`` gets a table of rows and, in
+    pieces, (offsets of the texts, count of each token, count of the token
+    before, count of the two).  Each chunk asks once for each of its keys, so
+    no key is hot.
+    """
+    size = docs.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    n_chunks = size // CHUNK_BYTES + 1
+    docs = docs.select(F.pmod(_row_hash(docs), F.lit(n_chunks)).alias("_chunk"), *docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast((model.top, model.top_n))
+    buckets = model.buckets
+
+    def chunk_keys(table: pa.Table) -> np.ndarray:
+        texts = table["_text"].combine_chunks()
+        return np.unique(np.concatenate([np.empty(0, np.uint64), *(k for t, _ in _tokens(texts) for k in _keys(t, shared.value[0])[1:])]))
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys = chunk_keys(table)
+        asked = [(bucket, _pack_keys(keys[at])) for bucket, at in _by_bucket(keys, buckets)]
+        return pa.table({"_chunk": [table["_chunk"][0].as_py()] * len(asked), "bucket": [b for b, _ in asked], "keys": [k for _, k in asked]})
+
+    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        known, n = np.empty(0, np.uint64), np.zeros(1, np.uint64)
+        for row in counts.to_pylist():
+            known, n = _unpack_keys(row["keys"]), _unpack(row["kept"])
+            n = np.append(n if kept_only else n + _unpack(row["held"]), np.uint64(0))
+        # Place -1, for unknown keys, is the zero at the end.
+        found = [_pack(n[_place(known, _unpack_keys(k.as_py()))]) for k in asked["keys"]]
+        return pa.table({"_chunk": asked["_chunk"], "bucket": asked["bucket"], "n": pa.array(found, pa.binary())})
+
+    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+        top, top_n = shared.value
+        keys = chunk_keys(table)
+        n = np.zeros(len(keys))
+        found = {r["bucket"]: r["n"] for r in answers.to_pylist()}
+        for bucket, at in _by_bucket(keys, buckets):
+            n[at] = _unpack(found[bucket])
+        end_rank = _place(top, np.array([END]))
+        end_key = mix(np.array([END]).view(np.uint64)) | HASHED
+
+        def pieces() -> Iterator[tuple[np.ndarray, ...]]:
+            for tokens, offsets in _tokens(table["_text"].combine_chunks()):
+                rank, pairs, rare = _keys(tokens, top)
+                own = np.empty(len(tokens))
+                own[rank >= 0] = top_n[rank[rank >= 0]]
+                own[rank < 0] = n[np.searchsorted(keys, rare)]
+                end = top_n[end_rank] if end_rank[0] >= 0 else n[np.searchsorted(keys, end_key)]
+                yield offsets, own, np.concatenate((end, own[:-1])), n[np.searchsorted(keys, pairs)]
+
+        return result(table.drop_columns(["_chunk", "_text"]), pieces())
+
+    asked = docs.groupBy("_chunk").applyInArrow(ask, "_chunk long, bucket long, keys binary")
+    answers = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(answer, "_chunk long, bucket long, n binary")
+    return docs.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(finish, schema)
 
 
 def _weight(likelihood_high, likelihood_low, times, steps: int = 40) -> float:
@@ -140,25 +260,34 @@ def _weight(likelihood_high, likelihood_low, times, steps: int = 40) -> float:
     return min(max(weight, 1e-6), 1 - 1e-6)
 
 
-def _context_weights(pairs: DataFrame, words: DataFrame, kept_n: int, alone: float, distinct: int) -> np.ndarray:
-    """The mixture weight per bucket of contexts, from how often held-out texts have each pair.
+def _context_weights(held: DataFrame, kept: Model) -> np.ndarray:
+    """The mixture weight per bucket of contexts, from how well the kept texts foretell the held-out ones.
 
     A weight depends only on the ratio of the two estimates, so the held-out
-    counts are summed by bucket and ratio before they leave the cluster.
+    tokens are counted by bucket and ratio before they leave the cluster.
     """
-    frequent = TOP_WORD * kept_n
-    seen = words.select("word", F.col("kept").alias("n"))
-    n = _with_counts(_with_counts(pairs.where("held > 0"), seen, "before", frequent), seen, "word", frequent).where("before_n > 0")
-    plain = alone * F.col("word_n") / max(kept_n, 1) + (1 - alone) / (distinct + 1)
-    ratio = F.when(F.col("kept") > 0, F.round(F.log2(F.col("kept") / F.col("before_n") / plain) * RATIO_STEPS))
-    counted = n.groupBy(_bucket(F.col("before_n")).alias("bucket"), ratio.alias("ratio")).agg(F.sum("held").alias("held")).toArrow()
-    bucket, held = counted["bucket"].to_numpy(), counted["held"].to_numpy().astype(float)
-    ratio = np.exp2(counted["ratio"].cast(pa.float64()).fill_null(-np.inf).to_numpy() / RATIO_STEPS)
+
+    word_probability = kept.word_probability
+
+    def ratios(_: pa.Table, pieces: Iterator[tuple[np.ndarray, ...]]) -> pa.Table:
+        found = [np.empty((2, 0), np.int64)]
+        for _, own, before, pair in pieces:
+            seen = before > 0
+            ratio = pair[seen] / before[seen] / word_probability(own[seen])
+            steps = np.round(np.log2(np.maximum(ratio, 2.0**-99)) * RATIO_STEPS)
+            found.append(np.stack((_bucket(before[seen]), steps.astype(np.int64))))
+        (bucket, ratio), n = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+        return pa.table({"context": bucket, "ratio": ratio, "n": n})
+
+    counted = _map_counted(held, kept, True, ratios, "context long, ratio long, n long")
+    counted = counted.groupBy("context", "ratio").agg(F.sum("n").alias("n")).toArrow()
+    bucket, n = counted["context"].to_numpy(), counted["n"].to_numpy().astype(float)
+    ratio = np.exp2(counted["ratio"].to_numpy() / RATIO_STEPS)
     weights = np.zeros(64)
     for b in range(64):
         mine = bucket == b
         # A bucket that no held-out text reaches takes the weight of the one below.
-        weights[b] = _weight(ratio[mine], np.ones(mine.sum()), held[mine]) if mine.any() else weights[max(b - 1, 0)]
+        weights[b] = _weight(ratio[mine], np.ones(mine.sum()), n[mine]) if mine.any() else weights[max(b - 1, 0)]
     return weights
 
 
@@ -169,34 +298,32 @@ def fit(train: DataFrame, text: str = "text") -> Model:
     ``HELD_PARTS`` is held out while estimates of the others are mixed: first
     the words' own frequencies with an even share, then, in buckets of contexts
     with similar frequency, the estimate given the token before.  The weights
-    are those that suit the held-out counts best; the final counts use all
-    texts.  The pair counts are written to the shared work folder, where the
-    model reads them.
+    are those that suit the held-out texts best; the final counts use all
+    texts.  The counts are written to the shared work folder, where the model
+    reads them.
     """
     spark = train.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
-    train = train.select(body.alias("text"), (F.pmod(F.xxhash64(body), F.lit(HELD_PARTS)) == 0).alias("held"))
-    words = _counts(train).checkpoint()
+    train = train.select(_row_hash(train).alias("row"), body.alias("text"), (F.pmod(F.xxhash64(body), F.lit(HELD_PARTS)) == 0).alias("held"))
+    _word_counts(train).write.parquet(out := fresh_folder(spark, "words"))
+    words = spark.read.parquet(out)
     kept_n, held_n, distinct = words.agg(F.sum("kept"), F.sum("held"), F.count("word")).first()
     kept_n, held_n = kept_n or 0, held_n or 0
     total = kept_n + held_n
-    n = (F.col("kept") + F.col("held")).alias("n")
 
     # Held-out words by how often the kept texts have them.
     by_count = words.groupBy("kept").agg(F.sum("held").alias("held")).where("held > 0").toArrow()
     kept, held = (by_count[c].to_numpy().astype(float) for c in ("kept", "held"))
     alone = _weight(kept / max(kept_n, 1), np.full(len(kept), 1 / (distinct + 1)), held)
 
-    _counts(train, in_pairs=True).write.parquet(out := fresh_folder(spark, "word-pairs"))
-    pairs = spark.read.parquet(out)
-    top = words.select("word", n).where(F.col("n") >= TOP_WORD * total).orderBy("word").toArrow()
-    model = Model(
-        words.select("word", n), pairs.select("before", "word", n), total, distinct, top["word"].to_numpy(), top["n"].to_numpy(), alone,
-        _context_weights(pairs, words, kept_n, alone, distinct), np.empty(0, np.int64), np.empty(0),
-    )
-    frequent = model.gains(model.pairs.where(F.col("n") >= PAIR_WORD * total)).orderBy("key").toArrow()
-    model.top_pairs, model.top_gain = frequent["key"].to_numpy(), frequent["gain"].to_numpy()
-    return model
+    top = words.where(F.col("kept") + F.col("held") >= TOP_WORD * total).orderBy("word").toArrow()
+    word, kept, held = (top[c].to_numpy() for c in ("word", "kept", "held"))
+    buckets = total // BUCKET_TOKENS + 1
+    _key_counts(train, word, buckets).write.parquet(out := fresh_folder(spark, "word-pairs"))
+    counts = spark.read.parquet(out)
+    of_kept = Model(counts, buckets, kept_n, distinct, word, kept, alone, np.zeros(64))
+    weights = _context_weights(train.where("held").select("row", F.col("text").alias("_text")), of_kept)
+    return Model(counts, buckets, total, distinct, word, kept + held, alone, weights)
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -206,61 +333,26 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     ``base_score`` that of single words with one added to every count.
     ``n_known`` counts tokens seen in training.  A null text is empty.
     """
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     others = [c for c in docs.columns if c not in (*added, text)]
-    ready = docs.select(*others, F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
-    fields = [f for f in ready.schema if f.name != "_text"]
-    sums = [T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())]
-    # Every token but the end is the context of the next one, and an end that of
-    # the first.  So a text's score is a sum over its tokens, each as if it made
-    # unseen pairs only, plus the gains of the pairs that training has seen.
-    weights = model.context_weights[np.log2(np.maximum(model.top_n, 1) + 1e-9).astype(int)]
-    top_own = np.log10(model.word_probability(model.top_n) * (1 - weights))
-    tables = (model.top, model.top_n, top_own, model.top_pairs, model.top_gain)
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-    total, distinct = model.total, model.distinct
-    base_total = np.log10(total + distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, top_n, top_own, top_pairs, top_gain = shared.value
-        for batch in batches:
-            parts, lists = [], [([], [np.zeros(1, np.int64)]) for _ in range(2)]
-            for _, _, tokens, offsets in _tokens(batch.column(batch.num_columns - 1)):
-                keys = _pair_key(_before(tokens), tokens)
-                at, pair = _place(top, tokens), _place(top_pairs, keys)
-                known, paired = at >= 0, pair >= 0
-                base, own, gain = np.zeros((3, len(tokens)))
-                base[known] = np.log10(top_n[at[known]] + 1.0) - base_total
-                own[known] = top_own[at[known]]
-                gain[paired] = top_gain[pair[paired]]
-                starts = offsets[:-1]
-                parts.append([np.diff(offsets), *(np.add.reduceat(v, starts) for v in (known.astype(np.int64), base, own + gain))])
-                # What the tables sent here lack is looked up by the joins below.
-                for (values, sizes), missing, all_values in zip(lists, (~known, ~paired), (tokens, keys)):
-                    values.append(all_values[missing])
-                    sizes.append(np.add.reduceat(missing.astype(np.int64), starts))
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, t) for t in (np.int64, np.int64, float, float)]
-            rare = [
-                pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values or [np.empty(0, np.int64)])))
-                for values, sizes in lists
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *map(pa.array, columns), *rare], names=[*batch.schema.names[:-1], *(s.name for s in sums), "_rare", "_pairs"]
-            )
-
-    schema = T.StructType([*fields, *sums, *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("_rare", "_pairs"))])
-    scored = ready.mapInArrow(score, schema).checkpoint()
-    n = F.coalesce("n", F.lit(0))
-    own = model.word_probability(n) * (1 - model.context_weight(n))
-    rare = (
-        scored.select("_row", F.explode("_rare").alias("word")).join(model.words.where(F.col("n") < TOP_WORD * total), "word", "left")
-        .groupBy("_row").agg(
-            F.sum((n > 0).cast("long")).alias("_known"), F.sum(F.log10(n + 1) - F.lit(float(base_total))).alias("_base"), F.sum(F.log10(own)).alias("_own"),
-        )
-    )
-    gains = model.gains(model.pairs.where(F.col("n") < PAIR_WORD * total))
-    paired = scored.select("_row", F.explode("_pairs").alias("key")).join(gains, "key").groupBy("_row").agg(F.sum("gain").alias("_gain"))
-    plus = lambda a, *more: sum((F.coalesce(b, F.lit(0)) for b in more), F.col(a)).alias(a)
-    return scored.drop("_rare", "_pairs").join(rare, "_row", "left").join(paired, "_row", "left").select(
-        *others, "n_tokens", plus("n_known", "_known"), F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "_base"), plus("score", "_own", "_gain")
-    )
+    # The other columns travel as one, so that no name can clash.
+    ready = docs.select(F.struct(*others).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    schema = T.StructType([ready.schema["row"]])
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    weights, total, distinct, word_probability = model.context_weights, model.total, model.distinct, model.word_probability
+
+    def score(rows: pa.Table, pieces: Iterator[tuple[np.ndarray, ...]]) -> pa.Table:
+        parts = []
+        for offsets, own, before, pair in pieces:
+            weight = np.where(before > 0, weights[_bucket(before)], 0)
+            mixed = (1 - weight) * word_probability(own) + weight * pair / np.maximum(before, 1)
+            base = np.log10((own + 1) / (total + distinct + 1))
+            parts.append([np.diff(offsets), *(np.add.reduceat(v, offsets[:-1]) for v in ((own > 0).astype(np.int64), base, np.log10(mixed)))])
+        n_tokens, n_known, base, own = (np.concatenate(c) for c in zip(*parts))
+        for name, values in zip(added, (n_tokens, n_known, np.full(len(own), total), base, own)):
+            rows = rows.append_column(name, pa.array(values))
+        return rows
+
+    scored = _map_counted(ready, model, False, score, schema)
+    return scored.select(*(F.col("row").getField(c).alias(c) for c in others), *added)
