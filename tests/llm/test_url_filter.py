@@ -3,7 +3,7 @@
 import random
 import re
 
-from textlake.llm.url_filter import GlobSet, filter_urls
+from textlake.llm.url_filter import GlobSet, blocking_wildcards, filter_urls
 
 
 def test_automaton_matches_regular_expressions():
@@ -38,3 +38,34 @@ def test_site_rules(spark):
     got = filter_urls(spark.createDataFrame(rows, "page_id int, url string, host string")).collect()
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in got} == cases
     assert filter_urls(spark.createDataFrame([], "page_id int, url string")).count() == 0
+
+
+def test_default_wildcards(spark):
+    # Addresses made up for the test.
+    cases = {
+        "http://best-casino.org": "block", "http://best-casino.org/a/b": "block", "http://a.org/casino": "allow",
+        "http://a.org/login": "block", "http://a.org/shop/cart/3?x=1": "block", "http://a.org/user/login#top": "block", "http://a.org/login-help": "allow",
+        "http://a.org/search/": "block", "http://search.a.org/": "allow", "http://a.org/research/": "allow",
+        "http://a.org/img/1.JPG?w=3": "block", "http://a.org/1.png": "block", "http://a.org/png": "allow", "http://a.js/": "allow", "http://a.org/1.html": "allow",
+        "http://login.example.com/login": "allow",  # a site rule comes first
+    }
+    got = filter_urls(spark.createDataFrame(list(enumerate(cases)), "page_id int, url string")).collect()
+    assert {r["url"]: r["verdict"] for r in got} == cases
+
+
+def test_hundreds_of_wildcards_and_repeated_rows(spark):
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abc") for _ in range(n))
+    hosts, segments, types = ({word(n) for _ in range(90)} for n in (5, 4, 4))
+    wildcards = blocking_wildcards(sorted(hosts), sorted(segments), sorted(types))
+    assert len(wildcards) > 400
+    urls = [f"http://{word(7)}.org/{word(4)}/{word(4)}.{word(4)}" for _ in range(300)] * 2
+    got = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), wildcards=wildcards).collect()
+
+    def blocked(url):
+        host, *path = url.removeprefix("http://").split("/")
+        return any(w in host for w in hosts) or any(s in segments for s in path) or path[-1].split(".")[-1] in types
+
+    assert len(got) == len(urls)
+    assert [r["verdict"] == "block" for r in sorted(got, key=lambda r: r["page_id"])] == [blocked(u) for u in urls]
+    assert 0 < sum(map(blocked, urls)) < len(urls)

@@ -14,9 +14,35 @@ SITE_RULES = (
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
     ("net/es/", "block"), ("net/fr/", "block"),
 )
-# Wildcards for addresses that no site rule covers: * stays inside the host or
-# a path segment, ** goes on over slashes.
-WILDCARDS = (("*spam*/**", "block"), ("*casino*/**", "block"), ("*pills*/**", "block"), ("*spam*", "block"))
+# What makes a page useless for a text corpus: words in host names of spam,
+# gambling, drug and adult sites, path segments of pages without prose, and
+# endings of files that hold no text.
+HOST_WORDS = ("spam", "casino", "gambling", "poker", "pills", "viagra", "porn", "escorts", "torrent", "warez")
+SEGMENTS = (
+    "login", "logout", "signin", "signup", "register", "account", "cart", "basket", "checkout", "wishlist", "search", "calendar",
+    "print", "share", "wp-admin", "wp-login.php", "wp-json", "cgi-bin",
+)
+FILE_TYPES = (
+    "avi", "bmp", "css", "dmg", "exe", "gif", "gz", "ico", "iso", "jpeg", "jpg", "js", "mov", "mp3", "mp4", "png", "rar", "svg", "tar",
+    "ttf", "wav", "webm", "webp", "woff", "woff2", "zip",
+)
+
+
+def blocking_wildcards(
+    host_words: Sequence[str] = HOST_WORDS, segments: Sequence[str] = SEGMENTS, file_types: Sequence[str] = FILE_TYPES
+) -> tuple[tuple[str, str], ...]:
+    """Wildcards that block hosts with a word, paths with a segment, and files of a type in lower or upper case.
+
+    ``*`` stays inside the host or a path segment, ``**`` goes on over slashes.
+    """
+    patterns = [p for w in host_words for p in (f"*{w}*", f"*{w}*/**")]
+    patterns += [p for s in segments for p in (f"*/{s}", f"*/{s}/**", f"*/**/{s}", f"*/**/{s}/**")]
+    patterns += [f"*/**.{e}" for t in file_types for e in (t, t.upper())]
+    return tuple((p, "block") for p in patterns)
+
+
+# For addresses that no site rule covers.
+WILDCARDS = blocking_wildcards()
 
 
 class GlobSet:
