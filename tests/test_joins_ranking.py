@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from textlake.operators import graph, joins, ranking, search, views
+from textlake.operators import cocitation, graph, joins, ranking, search, views
 
 EDGES = [("a", "x"), ("b", "x"), ("a", "x"), ("x", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", ""), ("e", None)]
 
@@ -223,3 +225,32 @@ def test_graph_passes_leave_the_links_in_place(spark):
         plan = graph._step_back(last, edges, 5)._jdf.queryExecution().executedPlan().toString()
         moved = [line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "Exchange" in line]
         assert "Bucketed: true" in plan and sorted(moved) == ["cited", "doc_id"]
+
+
+def test_cited_together_moves_lists_and_not_pairs(spark):
+    rng = random.Random(5)
+    rows = [(str(c), rng.choice([None, "hot", *map(str, range(60))])) for c in range(80) for _ in range(rng.randint(1, 25))]
+    lists, want = defaultdict(set), defaultdict(Counter)
+    for citing, cited in rows:
+        lists[citing].add(cited or "")
+    for cited in lists.values():
+        for a in cited:
+            want[a].update(cited - {a})
+    links = spark.createDataFrame(rows, "citing string, cited string")
+    # In one group, and in many with the most cited ids shared between them.
+    for size in (1 << 26, 300):
+        found = graph.cited_together(links, 4, size)
+        got = Counter(tuple(r) for r in found.collect())
+        assert got == Counter((a, b, k) for a, c in want.items() for b, k in sorted(c.items(), key=lambda i: (-i[1], i[0]))[:4])
+    plan = graph.cited_together(links)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join [citing" not in plan
+    assert graph.cited_together(links.limit(0)).count() == 0
+
+
+def test_companions_of_an_id_are_counted_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(cocitation, "PAIRS_AT_ONCE", 5)
+    lists = [[1, 2, 3], [1, 3], [1, 2, 3, 4], [2, 4], [1, 3]]
+    own = [[1], [1, 3], [1, 2], [2], [1]]
+    table = pa.table({"ids": pa.array(lists, pa.list_(pa.int32())), "own": pa.array(own, pa.list_(pa.int32()))})
+    got = cocitation._count(table, 4, {}, 2).to_pylist()
+    assert [tuple(r.values()) for r in got] == [(1, 3, 4), (1, 2, 2), (2, 4, 2), (2, 1, 1), (3, 1, 1)]
