@@ -67,6 +67,16 @@ def test_trigram_count_resumes(spark, scratch):
     assert _bag(got) == _bag(text.trigram_count(spark.read.parquet(landing)))
 
 
+def test_trigram_totals_are_not_held_in_streaming_state(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+    for body in ("a b c d", "b c d a b c", "x y z"):
+        _land(spark, landing, [("1", body)], DOCS)
+        sinks.run(jobs.start_trigram_count(spark, landing, ckpt, out))
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+    got = dict(sinks.read_latest(spark, out, "trigram string, n bigint", ["trigram"]).collect())
+    assert got == {"a b c": 2, "b c d": 2, "c d a": 1, "d a b": 1, "x y z": 1}
+
+
 def test_line_search_emits_each_line_once(spark, scratch):
     first, second = _doc_batches()
     landing, out = _two_stage(spark, scratch, jobs.start_line_search, "article_text", DOCS, first, second, needle="the")

@@ -3,7 +3,8 @@
 Each job reads its table folder as a file stream and applies the same
 operator as the batch job, so the final result equals the batch result once
 every file has arrived.  Aggregations keep their running state in the
-checkpoint folder, with no watermark: a row counts however late it arrives.
+checkpoint folder (trigram counts: in the output folder), with no watermark: a
+row counts however late it arrives.
 Results go through the exactly-once folder sinks of ``sinks``.
 
 For each job there is a ``start_*`` function (source folder, checkpoint and
@@ -90,9 +91,13 @@ def start_word_count(
 def start_trigram_count(
     spark, source, checkpoint, output, max_files_per_trigger=None, state_partitions=None, spread_to=None
 ) -> StreamingQuery:
-    """Running case-kept trigram count, written as update-mode changes."""
+    """Running case-kept trigram count, written as update-mode changes.
+
+    Most trigrams of a corpus are distinct, so their totals stay in the output
+    folder and not in streaming state.
+    """
     docs = read_stream(spark, source, "article_text", max_files_per_trigger, spread_to, state_partitions=state_partitions)
-    return sinks.start(text.trigram_count(docs), output, checkpoint, "update")
+    return sinks.start_totals(docs, output, checkpoint, "trigram string, n bigint", text.trigram_count)
 
 
 def start_line_search(
@@ -186,7 +191,7 @@ def compact_inverted_index(spark: SparkSession, output: str) -> int | None:
 
 
 def _run(spark: SparkSession, name: str, starter, root: str, table: str, **kwargs) -> tuple[str, str]:
-    """Run a job over one table in a fresh work folder; state gets one partition per core."""
+    """Run a job over one table in a fresh work folder; state gets one partition per core by default."""
     work = fresh_folder(spark, name)
     output, checkpoint = os.path.join(work, "output"), os.path.join(work, "checkpoint")
     kwargs.setdefault("state_partitions", spark.sparkContext.defaultParallelism)
@@ -214,7 +219,7 @@ def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_trigram_count(spark: SparkSession, root: str) -> DataFrame:
     """``(trigram, n)`` maintained over a stream of article rows."""
-    out, _ = _run(spark, "stream-trigrams", start_trigram_count, root, "article_text")
+    out, _ = _run(spark, "stream-trigrams", start_trigram_count, root, "article_text", state_partitions=None)
     return sinks.read_latest(spark, out, "trigram string, n bigint", ["trigram"])
 
 

@@ -84,6 +84,29 @@ def own_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     return session
 
 
+def start_totals(stream: DataFrame, output: str, checkpoint: str, schema: str, count) -> StreamingQuery:
+    """Start a query that keeps the totals of ``count`` over all batches, without streaming state.
+
+    ``count`` turns a batch into rows of ``schema``, a key and its number.  A
+    batch's keys are written with their new totals: its own numbers plus the
+    totals of the batches before it, which the output folder holds.  So
+    ``read_latest`` reads the current totals, and a replayed batch writes the
+    same rows again.  For jobs whose keys are too many to hold in memory.
+    """
+    key, value = _names(schema)
+    write = _write_batch(output)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = count(batch)
+        if batch_id > 0:
+            before = read_latest(batch.sparkSession, output, schema, [key], batch_id - 1).withColumnRenamed(value, "_before")
+            total = F.col(value) + F.coalesce("_before", F.lit(0))
+            counts = counts.join(before, key, "left").select(key, total.alias(value))
+        write(counts, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start()
+
+
 def run(query: StreamingQuery) -> None:
     """Wait until a started query has processed all available input."""
     query.awaitTermination()
@@ -187,8 +210,9 @@ def read_latest(
     if rows is None:
         return _empty(spark, schema)
     values = [c for c in _names(schema) if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*_names(schema))
+    # Column by column, so that Spark can group numbers by hashing and need not sort the log.
+    latest = rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    return latest.select(*_names(schema))
 
 
 def read_all(spark: SparkSession, output: str, schema: str, through: int | None = None) -> DataFrame:
