@@ -202,6 +202,15 @@ def test_article_rank_solves_its_equations(spark):
     assert graph.article_rank(spark.createDataFrame([], "citing string, cited string")).count() == 0
 
 
+def test_article_rank_needs_few_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    links = [(str(i), str(rng.randrange(300))) for i in range(250) for _ in range(12)]
+    passes, one = [], graph._passed_on
+    monkeypatch.setattr(graph, "_passed_on", lambda *a: passes.append(1) or one(*a))
+    ranks = dict(graph.article_rank(spark.createDataFrame(links, "citing string, cited string")).collect())
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and len(passes) <= 10
+
+
 def test_citation_distance_follows_the_shortest_chain(spark):
     links = [("a", "b"), ("b", "t"), ("a", "t"), ("c", "a"), ("t", "c"), ("x", "y"), ("b", "t"), (" t", "y")]
     df = spark.createDataFrame(links, "citing string, cited string")
