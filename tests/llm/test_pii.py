@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from textlake.llm import pii
 
 PATTERNS = {
@@ -66,6 +69,14 @@ def test_trees_add_spans_that_look_like_confirmed_ones(spark):
     assert pii.redact(got).where("doc_id = 1").first()["text"] == "é card [CARD] end"
 
 
+def test_every_document_trains_the_trees(spark):
+    # Made-up numbers, only in the 400 documents that come last by their hash.
+    place = F.row_number().over(Window.orderBy(F.desc(F.xxhash64("doc_id"))))
+    number = F.when(F.col("doc_id") % 2 == 0, "call +44 20 7946 0958 now").otherwise("token 123456789abc")
+    docs = spark.range(20_500).withColumnRenamed("id", "doc_id").withColumn("text", F.when(place <= 400, number).otherwise("nothing"))
+    assert pii.fit_trees(docs).thresholds.keys() == {"phone"}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pii.find_pii(docs, pii.fit_trees(docs)).count() == 0

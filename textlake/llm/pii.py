@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Documents searched for training candidates, at most.
-MAX_SAMPLE = 20_000
-
 # Strict patterns.  A match may start after the last match or where the
 # character before could not belong to it; any other start would only repeat a
 # longer match, so long runs of letters or digits take linear time.
@@ -156,10 +153,9 @@ def _with_candidates(docs: DataFrame, text: str) -> DataFrame:
 
 
 def fit_trees(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_sample: int = MAX_SAMPLE,
-    precision: float = 0.98, trees: int = 8, depth: int = 3,
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", precision: float = 0.98, trees: int = 8, depth: int = 3,
 ) -> Trees:
-    """Fit the trees on the candidates of at most ``max_sample`` documents.
+    """Fit the trees on the candidates of all documents.
 
     No hand-made labels are needed: a candidate that a strict pattern confirms
     counts as personal data, any other does not.  The trees see only format and
@@ -167,20 +163,21 @@ def fit_trees(
     confirmed ones.  A fifth of the documents sets the threshold of each kind:
     the lowest score from which ``precision`` of the candidates are confirmed.
     Without both sorts of candidates no tree is fitted and nothing is added.
+    Candidates that look the same are counted and become one weighted row.
     """
-    chosen = docs.select(doc_id).distinct().orderBy(F.xxhash64(doc_id), doc_id).limit(max_sample)
-    sample = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
-    one = _with_candidates(sample, text).select(doc_id, "base_spans", F.explode("_loose").alias("c"))
+    # The outer form keeps Spark from searching every text a second time to drop those without candidates.
+    found = _with_candidates(docs.select(doc_id, text), text).select(doc_id, "base_spans", F.explode_outer("_loose").alias("c"))
     features = _features(F.col("c"))
-    rows = one.select(
+    rows = found.where("c IS NOT NULL").select(
         _kind(F.col("c")).alias("kind"), _overlaps("base_spans", F.col("c")).cast("double").alias("label"),
         (F.pmod(F.xxhash64(F.lit("fold"), doc_id), F.lit(5)) == 0).alias("held"), *[v.alias(k) for k, v in features.items()],
-    ).checkpoint().coalesce(2)
+    )
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
     fold = rows.where(~F.col("held"))
     if fold.select("label").distinct().count() < 2:
         return Trees()
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(assemble.transform(fold))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight").fit(assemble.transform(fold))
 
     def read(node) -> object:
         if not node.subtreeDepth():
@@ -190,7 +187,7 @@ def fit_trees(
 
     learned = [(w, read(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)]
     score = F.round(_score(learned, {k: F.col(k) for k in features}), 2)
-    table = rows.where("held").groupBy("kind", score.alias("score")).agg(F.count("label").alias("n"), F.sum("label").alias("good"))
+    table = rows.where("held").groupBy("kind", score.alias("score")).agg(F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("good"))
     thresholds: dict[str, float] = {}
     for kind in KINDS:
         n = good = 0
