@@ -51,3 +51,18 @@ def test_passage_that_starts_and_ends_inside_sentences(spark):
 
 def test_empty_table(spark):
     assert line_dedup.repeated_units(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+
+
+def test_units_that_occur_once_are_dropped_before_the_join(spark, monkeypatch):
+    moved, among = [], line_dedup.maybe_among
+
+    def watched(rows, key, wanted):
+        kept = among(rows, key, wanted)
+        moved.extend([(rows.count(), kept.count())] if key == "digest" else [])
+        return kept
+
+    monkeypatch.setattr(line_dedup, "maybe_among", watched)
+    rows = [(i, "\n".join([*(f"line {i} {k}" for k in range(20)), *PASSAGE])) for i in range(10)]
+    removed = line_dedup.repeated_units(spark.createDataFrame(rows, "doc_id long, text string"), min_words=8)
+    assert removed.count() == 27
+    assert moved == [(230, 30)]

@@ -146,7 +146,8 @@ def repeated_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("digest", "first").checkpoint()
     )
-    repeated = units.join(firsts, "digest").where(
+    # Most units that occur once are dropped before the rest moves.
+    repeated = maybe_among(units, "digest", firsts).join(firsts, "digest").where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("unit_no") != F.col("first.unit_no"))
     )
     in_order = Window.partitionBy("doc_id").orderBy("unit_no")
