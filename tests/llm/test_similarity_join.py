@@ -54,6 +54,25 @@ def test_components_match_all_pairs(spark):
         assert got == brute(rows)
 
 
+def test_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch):
+    # One copy in ten has one changed word, the others two: only pairs with one of the first kind are similar.
+    rng, rows, compared, sets = random.Random(3), [], [], s._token_sets
+    for i in range(600):
+        text = [f"w{k}" for k in range(120)]
+        for k in rng.sample(range(120), 1 if rng.random() < 0.1 else 2):
+            text[k] = f"x{i}y{k}"
+        rows.append((i, " ".join(text)))
+
+    def counted(docs, pairs):
+        compared.append(pairs.count())
+        return sets(docs, pairs)
+
+    monkeypatch.setattr(s, "_token_sets", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r["component_id"] for r in s.similar_groups(docs).collect()} == {0}
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (2, "a b")], "doc_id long, text string")
     got = sorted(map(str, (tuple(r) for r in s.similar_groups(docs).collect())))

@@ -21,8 +21,11 @@ ORDER_SAMPLE = 16
 ORDER_SIZE = 1_000_000
 NEEDED_BITS = 1 << 26
 PARTNERS = 4
-# Closest candidates of each document that are compared before all remaining ones.
-BEST = 8
+# First each set is compared with so many before it in the long lists of common tokens,
+# in one list of LISTS: this joins most of a large group, and the other lists need not move twice.
+NEIGHBOURS = 8
+LONG = 32
+LISTS = 4
 # Bits of the sketch that rules out most unlike pairs before their sets are moved.
 SKETCH_BITS = 1024
 
@@ -105,11 +108,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Two documents are linked when ``100 * shared >= percent * united`` shingles;
     ``component_id`` is the smallest id reachable over links.  Documents with
     the same prefix and size form a group, and only groups enter the search for
-    common prefix tokens.  First each group is compared with a few
-    partners from its token lists, which joins most copies of a text into one component.  Then all
-    remaining pairs across components that share enough prefix tokens are
-    compared, so no link that would join two components is missed, and large
-    groups of copies are never paired with themselves in full.
+    common prefix tokens.  First each group is compared with a few partners
+    from its token lists, then each set with its neighbours in long lists, which
+    joins most copies of a text into one component.  Then all remaining pairs
+    across components that share enough prefix tokens are compared, so no link
+    that would join two components is missed, and large groups of copies are
+    never paired with themselves in full.
 
     ``doc_id`` must be an integer.  Rows that share an id count as one
     document.  Rows without an id keep a null component, and a document without
@@ -180,39 +184,43 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = _similar(first, _token_sets(docs, first), percent)
     found = components(links)
 
-    # All other pairs: across components, with enough common prefix tokens.
-    placed = members.join(found, "id", "left").select("grp", "id", "n", F.coalesce("component", "id").alias("part"))
-    lists = shared.select("token", "grp").join(placed, "grp").select("token", "id", "n", "part")
-    mixed = lists.withColumn("one", F.min("part").over(token)).withColumn("other", F.max("part").over(token)).where("one < other")
-    mixed = mixed.select("token", "id", "n", "part").checkpoint()
     # Similar sets differ in at most (1-t)/(1+t) of their summed sizes, and their sketches in no more.
     sketches = described.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "sketch").distinct()
     apart = sum(F.bit_count(F.col("sketcha")[i].bitwiseXOR(F.col("sketchb")[i])) for i in range(SKETCH_BITS // 64))
     alike = (
-        F.expr(f"ida < idb AND parta != partb AND 100 * least(na, nb) >= {t} * greatest(na, nb)")
+        F.expr(f"parta != partb AND 100 * least(na, nb) >= {t} * greatest(na, nb)")
         & (apart * (100 + t) <= (100 - t) * (F.col("na") + F.col("nb")))
     )
+    fields = ("id", "n", "part", "sketch")
+    key = Window.partitionBy("key")
+
+    def across(found: DataFrame) -> DataFrame:
+        """The lists of sets with a common prefix token, or the ``whole`` prefix, that hold several components."""
+        placed = members.join(found, "id", "left").select("grp", "id", "n", F.coalesce("component", "id").alias("part"))
+        lists = shared.select(F.col("token").alias("key"), "grp").join(placed, "grp").select("key", F.lit(False).alias("whole"), "id", "n", "part")
+        lists = lists.union(placed.select(F.col("grp").alias("key"), F.lit(True).alias("whole"), "id", "n", "part"))
+        return lists.withColumn("one", F.min("part").over(key)).withColumn("other", F.max("part").over(key)).where("one < other").drop("one", "other")
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return rows.checkpoint().join(sketches.hint("merge"), "id")
+
+    # Neighbours in long lists, where sets that agree in a part of the sketch stand together.  The number of
+    # these pairs grows with the lists' length, not its square, and they join most of a large group of near copies.
+    order_in_list = key.orderBy(F.get("sketch", F.pmod("key", F.lit(SKETCH_BITS // 64))), F.xxhash64("key", "id"))
+    before = F.collect_list(F.struct(*fields)).over(order_in_list.rowsBetween(-NEIGHBOURS, -1))
+    long = across(found).where(F.pmod(F.xxhash64("key"), F.lit(LISTS)) == 0).withColumn("size", F.count("*").over(key)).where(F.col("size") > LONG)
+    beside = sketched(long).withColumn("before", before).select(*[F.col(c).alias(c + "a") for c in fields], F.explode("before").alias("b"))
+    beside = beside.select("*", *[F.col(f"b.{c}").alias(c + "b") for c in fields]).where(alike)
+    beside = beside.select(F.least("ida", "idb").alias("a"), F.greatest("ida", "idb").alias("b")).distinct().checkpoint()
+    found = components(_as_links(found).union(_similar(beside, _token_sets(docs, beside), percent)))
 
-    def pairs(rows: DataFrame, key: str) -> DataFrame:
-        rows = rows.join(sketches.hint("merge"), "id")
-        left, right = (rows.select(key, *[F.col(c).alias(c + side) for c in ("id", "n", "part", "sketch")]) for side in "ab")
-        return left.hint("merge").join(right, (left[key] == right[key]) & alike).select("ida", "idb", "na", "nb")
-
-    across = pairs(mixed, "token").groupBy("ida", "idb", "na", "nb").count().where(F.col("count") >= least)
-    split = placed.withColumn("one", F.min("part").over(Window.partitionBy("grp"))).withColumn("other", F.max("part").over(Window.partitionBy("grp")))
-    inside = pairs(split.where("one < other").select("grp", "id", "n", "part"), "grp").withColumn("count", F.col("na"))
-    open_pairs = across.union(inside).select(F.col("ida").alias("a"), F.col("idb").alias("b"), F.col("count").alias("common")).checkpoint()
-    tokens = _token_sets(docs, open_pairs)
-    # Each member's closest candidates first: once they join two components, the other pairs between these need no look.
-    places = [F.row_number().over(Window.partitionBy(x).orderBy(F.desc("common"), y)) for x, y in ("ab", "ba")]
-    ranked = open_pairs.withColumn("place", F.least(*places)).checkpoint()
-    found = components(_as_links(found).union(_similar(ranked.where(F.col("place") <= BEST), tokens, percent)))
-    parts = [found.select(F.col("id").alias(x), F.col("component").alias("part_" + x)) for x in "ab"]
-    open_pairs = (
-        ranked.where(F.col("place") > BEST).join(parts[0].hint("merge"), "a", "left").join(parts[1].hint("merge"), "b", "left")
-        .where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b").checkpoint()
-    )
-    last = _similar(open_pairs, tokens, percent)
+    # All other pairs: across components, with enough common prefix tokens.
+    rows = sketched(across(found))
+    left, right = (rows.select("key", F.col("whole").alias("whole" + side), *[F.col(c).alias(c + side) for c in fields]) for side in "ab")
+    pairs = left.hint("merge").join(right, (left["key"] == right["key"]) & F.expr("ida < idb") & alike)
+    pairs = pairs.groupBy("ida", "idb", "na", "nb").agg(F.count("*").alias("count"), F.max("wholea").alias("whole")).where(F.col("whole") | (F.col("count") >= least))
+    open_pairs = pairs.select(F.col("ida").alias("a"), F.col("idb").alias("b")).join(beside.hint("merge"), ["a", "b"], "left_anti").checkpoint()
+    last = _similar(open_pairs, _token_sets(docs, open_pairs), percent)
     labels = found if last.isEmpty() else components(_as_links(found).union(last))
 
     classes = members.join(labels, "id", "left").select("n", "same", "grp", F.coalesce("component", "id").alias("component_id"))
