@@ -65,10 +65,11 @@ def trigram_job(spark: SparkSession, corpus: str, output: str) -> dict[str, int]
 
 
 def line_search_job(spark: SparkSession, corpus: str, output: str, needle: str, shards: int = 2) -> dict[str, int]:
-    """Write ``line⇥1`` for the distinct matching lines as ``shards`` shards."""
-    matches = search.grep_lines(read_corpus(spark, corpus), needle)
-    counts = _write_counted(matches, output, "line", "n", shards)
-    return {"distinct_lines": counts["rows"]}
+    """Write ``line⇥1`` for the distinct matching lines as ``shards`` key-disjoint folders of files."""
+    obs = Observation("lines")
+    matches = search.grep_lines(read_corpus(spark, corpus), needle).observe(obs, F.count(F.lit(1)).alias("rows"))
+    files.write_key_value(matches, output, "line", "n", shards)
+    return {"distinct_lines": int(obs.get["rows"])}
 
 
 def inverted_index_job(spark: SparkSession, corpus: str, output: str, shards: int = 10) -> dict[str, int]:
