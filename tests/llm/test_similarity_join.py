@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from textlake.llm import similarity_join as s
+from textlake.llm.components import components
 from textlake.llm.wordhash import chunks
 
 
@@ -87,3 +88,17 @@ def test_word_hashes_depend_on_the_word_alone():
     assert (first, end, offsets.tolist()) == (0, 5, [0, 2, 2, 4, 4, 6])
     assert len(set(hashes.tolist())) == 4 and all((hashes[i] == hashes[j]) == (words[i] == words[j]) for i in range(6) for j in range(6))
     assert np.array_equal(next(chunks(pa.array(["one"])))[2], hashes[:1])
+
+
+def test_few_links_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = components(spark.range(0, 200, 1, 64).selectExpr("id AS a", "id + 1 AS b"))
+        assert found.rdd.getNumPartitions() < 16
+        assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(201)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
