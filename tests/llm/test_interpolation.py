@@ -114,3 +114,10 @@ def test_repeated_rows_and_clashing_columns(spark):
     assert sorted(r["doc_id"] for r in got) == [1, 1, 1, 2] and scored.columns.count("n_known") == 1
     assert {(r["_chunk"], r["_text"], r["train_tokens"]) for r in got} == {("mine", 7, 10)}
     assert len({r["score"] for r in got if r["doc_id"] == 1}) == 1 and [r["m"] for r in got if r["doc_id"] == 2] == [{"k": 1}]
+
+
+def test_keys_are_found_in_any_order():
+    keys = np.array([9, 2, 2**63 + 1, 9, 4, 2], np.uint64)
+    assert lm._distinct(keys).tolist() == [2, 4, 9, 2**63 + 1]
+    assert lm._distinct(keys[:0]).tolist() == []
+    assert lm._place(np.array([2, 9, 2**63 + 1], np.uint64), keys).tolist() == [1, 0, 2, 1, -1, 0]

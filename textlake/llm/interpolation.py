@@ -37,10 +37,21 @@ def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key is in a sorted table, or -1."""
     if not len(table):
         return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    # In order, neighbouring searches touch the same part of the table, which is several times faster.
+    order = np.argsort(keys)
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.minimum(np.searchsorted(table, keys[order]), len(table) - 1)
     return np.where(table[at] == keys, at, -1)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order, by sorting: ``np.unique`` hashes them, which takes many times longer."""
+    keys = np.sort(keys)
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return keys[first]
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(tokens, offsets of the texts) in pieces: hashed words and an end after each text."""
     for _, _, words, offsets in chunks(texts):
@@ -206,12 +217,13 @@ def _map_counted(docs: DataFrame, model: Model, kept_only: bool, result: Callabl
     shared = docs.sparkSession.sparkContext.broadcast((model.top, model.top_n))
     buckets = model.buckets
 
-    def chunk_keys(table: pa.Table) -> np.ndarray:
-        texts = table["_text"].combine_chunks()
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *(k for t, _ in _tokens(texts) for k in _keys(t, shared.value[0])[1:])]))
+    def read(table: pa.Table) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+        """(offsets, ranks, keys of pairs, keys of rare words) of each piece, and all their keys in a row."""
+        parts = [(offsets, *_keys(tokens, shared.value[0])) for tokens, offsets in _tokens(table["_text"].combine_chunks())]
+        return parts, np.concatenate([np.empty(0, np.uint64), *(keys for part in parts for keys in part[2:])])
 
     def ask(table: pa.Table) -> pa.Table:
-        keys = chunk_keys(table)
+        keys = _distinct(read(table)[1])
         asked = [(bucket, _pack_keys(keys[at])) for bucket, at in _by_bucket(keys, buckets)]
         return pa.table({"_chunk": [table["_chunk"][0].as_py()] * len(asked), "bucket": [b for b, _ in asked], "keys": [k for _, k in asked]})
 
@@ -226,7 +238,8 @@ def _map_counted(docs: DataFrame, model: Model, kept_only: bool, result: Callabl
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         top, top_n = shared.value
-        keys = chunk_keys(table)
+        parts, all_keys = read(table)
+        keys, place = np.unique(all_keys, return_inverse=True)
         n = np.zeros(len(keys))
         found = {r["bucket"]: r["n"] for r in answers.to_pylist()}
         for bucket, at in _by_bucket(keys, buckets):
@@ -235,13 +248,15 @@ def _map_counted(docs: DataFrame, model: Model, kept_only: bool, result: Callabl
         end_key = mix(np.array([END]).view(np.uint64)) | HASHED
 
         def pieces() -> Iterator[tuple[np.ndarray, ...]]:
-            for tokens, offsets in _tokens(table["_text"].combine_chunks()):
-                rank, pairs, rare = _keys(tokens, top)
-                own = np.empty(len(tokens))
+            start = 0
+            for offsets, rank, pairs, rare in parts:
+                of_pairs, of_rare = np.split(n[place[start : start + len(pairs) + len(rare)]], [len(pairs)])
+                start += len(pairs) + len(rare)
+                own = np.empty(len(rank))
                 own[rank >= 0] = top_n[rank[rank >= 0]]
-                own[rank < 0] = n[np.searchsorted(keys, rare)]
+                own[rank < 0] = of_rare
                 end = top_n[end_rank] if end_rank[0] >= 0 else n[np.searchsorted(keys, end_key)]
-                yield offsets, own, np.concatenate((end, own[:-1])), n[np.searchsorted(keys, pairs)]
+                yield offsets, own, np.concatenate((end, own[:-1])), of_pairs
 
         return result(table.drop_columns(["_chunk", "_text"]), pieces())
 
