@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from textlake.operators import cocitation, graph, joins, ranking, search, views
+from textlake.operators import cocitation, graph, joins, ranking, relevance, search, views
 
 EDGES = [("a", "x"), ("b", "x"), ("a", "x"), ("x", "x"), ("a", "y"), ("b", "y"), ("c", "z"), ("d", ""), ("e", None)]
 
@@ -263,3 +264,18 @@ def test_companions_of_an_id_are_counted_piece_by_piece(spark, monkeypatch):
     table = pa.table({"ids": pa.array(lists, pa.list_(pa.int32())), "own": pa.array(own, pa.list_(pa.int32()))})
     got = cocitation._count(table, 4, {}, 2).to_pylist()
     assert [tuple(r.values()) for r in got] == [(1, 3, 4), (1, 2, 2), (2, 4, 2), (2, 1, 1), (3, 1, 1)]
+
+
+def test_keywords_keep_only_distinct_words_in_memory(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relevance, "TASK_BYTES", 16)  # many tasks for a few texts
+    rows = [("a", "sea sea fog"), ("a", "Fog ice"), ("b", "fog oak"), ("c", None), (None, "oak elm")]
+    found = relevance.article_keywords(spark.createDataFrame(rows, "doc_id string, body string"), 2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    weights = {(r.doc_id, r.word): r.weight for r in found.collect()}
+    four, two = round(2 * math.log(4), 6), round(2 * math.log(2), 6)
+    assert weights == {
+        ("a", "sea"): four, ("a", "fog"): two, ("b", "fog"): round(math.log(2), 6), ("b", "oak"): round(math.log(2), 6),
+        (None, "elm"): round(math.log(4), 6), (None, "oak"): round(math.log(2), 6),
+    }

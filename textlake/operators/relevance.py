@@ -12,6 +12,9 @@ from textlake.operators.ranking import best_of_each
 from textlake.operators.text import token_occurrences, trigram_count
 from textlake.session import work_root
 
+# Text whose words one task counts by article; the counts take many times that in memory.
+TASK_BYTES = 8 << 20
+
 
 def article_keywords(docs: DataFrame, n: int = 10) -> DataFrame:
     """``(doc_id, word, weight)``: the ``n`` words of each article with the largest tf-idf weight.
@@ -19,13 +22,16 @@ def article_keywords(docs: DataFrame, n: int = 10) -> DataFrame:
     The weight is the word's count in the article times the log of all
     articles over those that hold it.  Both sides of the join are written out
     first, so Spark can split the partition of a word that most articles hold.
+    A hash join keeps only the distinct words of a partition in memory.
     """
     work_root(docs.sparkSession)
     articles = docs.select("doc_id").distinct().count()
+    size = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    docs = docs.repartition(size // TASK_BYTES + 1, "doc_id", "body")
     counts = token_occurrences(docs).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("f")).checkpoint()
     holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d")).checkpoint()
     weight = F.round(F.col("f") * F.log(F.lit(articles) / F.col("d")), 6)
-    weighted = counts.join(holders, "word").select("doc_id", "word", weight.alias("weight"))
+    weighted = counts.join(holders.hint("shuffle_hash"), "word").select("doc_id", "word", weight.alias("weight"))
     return best_of_each(weighted, "doc_id", F.desc("weight"), F.asc("word"), n=n)
 
 
