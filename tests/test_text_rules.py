@@ -48,6 +48,19 @@ def test_totals_of_nothing_are_zero(spark):
     assert [tuple(r) for r in text.corpus_totals(empty).collect()] == [(0, 0)]
 
 
+def test_trigrams_are_counted_in_small_tasks(spark, monkeypatch):
+    bodies = ["a b c d", "a b c d", None, "", "b c d\na b c", "x y"] * 3
+    docs = _docs(spark, bodies).coalesce(1)
+    whole = text.trigram_count(docs).collect()
+    assert text.in_small_tasks(docs) is docs  # little text stays where it is
+    assert text.in_small_tasks(docs.limit(0)).count() == 0
+    monkeypatch.setattr(text, "TASK_BYTES", 16)
+    spread = text.in_small_tasks(docs)
+    assert spread.rdd.getNumPartitions() == 3 * (7 + 7 + 11 + 3) // 16 + 1
+    assert sorted(spread.collect(), key=str) == sorted(docs.collect(), key=str)
+    assert sorted(text.trigram_count(docs).collect()) == sorted(whole) == [("a b c", 9), ("b c d", 9)]
+
+
 def test_trigram_count_on_small_lines(spark):
     got = dict(text.trigram_count(_docs(spark, LINES)).collect())
     assert got == {
