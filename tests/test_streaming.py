@@ -189,6 +189,27 @@ def test_compaction_keeps_results_and_later_batches(spark, scratch):
     assert sinks.read_all(spark, out, schema).count() == 3 + 3
 
 
+def test_a_log_of_one_batch_or_snapshot_is_read_without_grouping(spark, scratch, capsys):
+    out = os.path.join(scratch, "out")
+    schema = "word string, n bigint"
+    write = sinks._write_batch(out)
+
+    def read():
+        latest = sinks.read_latest(spark, out, schema, ["word"])
+        latest.select("word", "n").explain()
+        return _bag(latest), "max_by" in capsys.readouterr().out
+
+    write(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    write(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)  # written again after a restart
+    assert read() == (Counter({("a", 1): 1, (None, 2): 1}), False)
+    write(spark.createDataFrame([("a", 3), ("", 1)], schema), 1)
+    assert read() == (Counter({("a", 3): 1, (None, 2): 1, ("", 1): 1}), True)
+    sinks.compact(spark, out, lambda t: sinks.read_latest(spark, out, schema, ["word"], t))
+    assert read() == (Counter({("a", 3): 1, (None, 2): 1, ("", 1): 1}), False)
+    write(spark.createDataFrame([(None, 7)], schema), 2)
+    assert read() == (Counter({("a", 3): 1, (None, 7): 1, ("", 1): 1}), True)
+
+
 def test_index_compaction_merges_segments(spark, scratch):
     first, second = _doc_batches()
     landing, out = _two_stage(spark, scratch, jobs.start_inverted_index, "article_text", DOCS, first, [])

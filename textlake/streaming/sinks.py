streaming_trigram_count: read a log of one batch without grouping it

Symptom: running trigram totals spill to disk twice, while trigrams are counted and again while the written totals are read back.
Evidence: over 100 times the articles of sf0.1 (0.67 GB, 128 MB scan splits) reading back grouped 88 million rows with distinct keys, which merged nothing, spilled 2,696 MB and shuffled 2,390 MB; counting spilled another 1,978 MB.
Fix: a batch or a snapshot has one row per key, so a log that consists of only one is returned as it stands; logs of several are grouped as before. Counting uses the small tasks of trigram_count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 631 s, shuffle 5.01 -> 3.43 GB, spill 0.80 -> 0.00 GB, read 2.26 -> 2.79 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 5236 -> 2945 s, shuffle 26.28 -> 20.69 GB, spill 13.89 -> 0.00 GB, read 11.92 -> 16.06 GB, longest task 169 -> 13 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 943 -> 640 s, shuffle 5.01 -> 3.43 GB, spill 0.80 -> 0.00 GB, read 2.26 -> 2.79 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 885 -> 235 MB.

@@ -162,8 +162,8 @@ def _in_range(frame: DataFrame, after: int | None, through: int | None) -> DataF
 
 def _batches(
     spark: SparkSession, output: str, schema: str, after: int | None = None, through: int | None = None
-) -> DataFrame | None:
-    """Rows of one committed attempt per batch in ``(after, through]``, with ``batch_id``.
+) -> tuple[DataFrame, DataFrame] | None:
+    """Rows of one committed attempt per batch in ``(after, through]``, with ``batch_id``, and the ids of these batches.
 
     The range is a filter on the partition column, so batches outside it
     are pruned from the listing and never read.
@@ -175,20 +175,21 @@ def _batches(
     data, commits = _in_range(data, after, through), _in_range(commits, after, through)
     # One row per batch: the number of batches, not of result rows.
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return data.join(chosen, ["batch_id", "attempt"]).drop("attempt")
+    return data.join(chosen, ["batch_id", "attempt"]).drop("attempt"), chosen.select("batch_id")
 
 
-def _rows(spark: SparkSession, output: str, schema: str, through: int | None) -> DataFrame | None:
-    """The newest snapshot (as batch ``upto``) and every committed batch after it."""
+def _rows(spark: SparkSession, output: str, schema: str, through: int | None) -> tuple[DataFrame, DataFrame] | None:
+    """Rows of the newest snapshot (as batch ``upto``) and of every committed batch after it, and the ids of all these."""
     snapshot = _latest_snapshot(spark, output, through)
     after = None if snapshot is None else snapshot[0]
-    rows = _batches(spark, output, schema, after, through)
+    found = _batches(spark, output, schema, after, through)
     if snapshot is None:
-        return rows
+        return found
     upto, attempt = snapshot
     path = os.path.join(_snapshots(output), f"upto={upto}", f"attempt={attempt}")
     base = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("bigint"))
-    return base if rows is None else base.unionByName(rows)
+    ids = spark.range(upto, upto + 1).toDF("batch_id")
+    return (base, ids) if found is None else (base.unionByName(found[0]), ids.union(found[1]))
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -204,11 +205,15 @@ def read_latest(
 ) -> DataFrame:
     """The newest row of every key over an update-mode change log.
 
-    ``through`` limits the result to batches up to that id.
+    ``through`` limits the result to batches up to that id.  A batch or a
+    snapshot has one row per key, so a log of only one is read as it stands.
     """
-    rows = _rows(spark, output, schema, through)
-    if rows is None:
+    found = _rows(spark, output, schema, through)
+    if found is None:
         return _empty(spark, schema)
+    rows, ids = found
+    if ids.count() == 1:
+        return rows.select(*_names(schema))
     values = [c for c in _names(schema) if c not in keys]
     # Column by column, so that Spark can group numbers by hashing and need not sort the log.
     latest = rows.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
@@ -217,10 +222,8 @@ def read_latest(
 
 def read_all(spark: SparkSession, output: str, schema: str, through: int | None = None) -> DataFrame:
     """Every row written by an append-mode query (up to batch ``through``)."""
-    rows = _rows(spark, output, schema, through)
-    if rows is None:
-        return _empty(spark, schema)
-    return rows.select(*_names(schema))
+    found = _rows(spark, output, schema, through)
+    return _empty(spark, schema) if found is None else found[0].select(*_names(schema))
 
 
 def compact(spark: SparkSession, output: str, current) -> int | None:
