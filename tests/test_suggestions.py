@@ -65,3 +65,27 @@ def test_link_suggestions(spark):
     tables = [("doc_id string, body string", docs), ("title string, doc_id string", titles), ("citing string, cited string", links)]
     found = suggestions.link_suggestions(*(spark.createDataFrame(rows, schema) for schema, rows in tables))
     assert sorted(tuple(r) for r in found.collect()) == [("2", "1", 1), ("3", "2", 1)]
+
+
+def test_link_suggestions_build_text_for_likely_titles_only(spark, capsys):
+    docs = spark.createDataFrame([("1", "one two three"), ("2", None), ("2", "One, two"), ("2", "one two"), ("3", "")], "doc_id string, body string")
+    titles = spark.createDataFrame([("one two", "1"), ("three", "2"), (None, "3")], "title string, doc_id string")
+    links = spark.createDataFrame([("3", None)], "citing string, cited string")
+    found = suggestions.link_suggestions(docs, titles, links)
+    found.explain()
+    _, lookup, below = capsys.readouterr().out.partition("BroadcastHashJoin [shiftright")
+    assert lookup and "posexplode" in below and "array_join" not in below and "concat_ws" not in below
+    assert sorted(tuple(r) for r in found.collect()) == [("1", "2", 1), ("2", "1", 2)]
+    assert suggestions.link_suggestions(docs, titles.limit(0), links).count() == 0
+
+
+def test_rows_that_may_be_wanted(spark):
+    rows = spark.range(20_000).selectExpr("CAST(id AS STRING) AS word", "array(CAST(id AS STRING), 'x') AS words")
+    wanted = rows.where("CAST(word AS INT) % 10 = 0")
+    for key in ("word", "words"):
+        kept = suggestions.maybe_among(rows, key, wanted)
+        assert kept.columns == rows.columns and wanted.exceptAll(kept).count() == 0
+        assert 2_000 <= kept.count() < 2_100
+    nulls = spark.createDataFrame([(None,), ("a",)], "word string")
+    assert suggestions.maybe_among(nulls, "word", nulls).count() == 2
+    assert suggestions.maybe_among(nulls, "word", nulls.limit(0)).count() == 0

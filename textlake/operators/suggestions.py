link_suggestions: look up word sequences before building their text

Symptom: finding titles in the texts takes far more CPU than reading and splitting them.
Evidence: at 10 times sf0.1 one stage took 87 of the CPU seconds. It joined 72 million word sequences to strings; a local run with 6 cores put 35 s into that and 64 s into the bitmap lookup, which copied 4 KB and parsed a hex digit pair for each.
Fix: sequences are hashed as arrays of words, and text is built for those that pass only. The bitmap keeps its 8 MB but holds numbers in arrays, so a lookup reads one number. repeated_passages uses the same lookup.
Effect: at 1 GB of input CPU 1500 -> 667 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 108 -> 30 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 7915 -> 3433 s, shuffle 16.22 -> 16.31 GB, spill 0.67 -> 1.66 GB, read 3.65 -> 3.65 GB, longest task 212 -> 71 s, peak JVM execution memory of a task 814 -> 773 MB; with hot keys, at 1 GB of input CPU 1449 -> 692 s, shuffle 1.09 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 102 -> 31 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -81,17 +81,21 @@ MAP_BITS = 1 << 26
 def maybe_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` may occur in ``wanted``; of the others few remain.
 
-    A bitmap of the wanted keys' hashes, in pieces of 4 KB, is sent to all tasks.
+    A bitmap of the wanted keys' hashes is sent to all tasks, in pieces of 64
+    numbers with 64 bits each, so that a test reads one number and copies nothing.
     """
-    bit = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
-    pieces = wanted.select(bit.alias("_bit")).groupBy(F.expr("bitmap_bucket_number(_bit)").alias("_piece")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(_bit))").alias("_bits")
-    )
-    marked = rows.withColumn("_bit", bit).withColumn("_at", F.expr("bitmap_bit_position(_bit)"))
-    byte = F.conv(F.hex(F.expr("substring(_bits, CAST(_at div 8 AS INT) + 1, 1)")), 16, 10).cast("int")
-    held = F.expr("bitmap_bucket_number(_bit)") == F.col("_piece")
-    found = marked.join(F.broadcast(pieces), held).where(byte.bitwiseAND(F.expr("shiftleft(1, CAST(_at % 8 AS INT))")) != 0)
-    return found.select(rows.columns)
+    # Never null, unlike pmod and div: otherwise the join would hash every key twice to drop nulls first.
+    bit = F.xxhash64(key).bitwiseAND(F.lit(MAP_BITS - 1))
+    number, place = F.shiftright("_bit", 6), F.col("_bit").bitwiseAND(F.lit(63)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    numbers = wanted.select(bit.alias("_bit")).groupBy(number.alias("_number")).agg(F.bit_or(mask).alias("_bits"))
+    filled = F.map_from_entries(F.collect_list(F.struct(F.col("_number").bitwiseAND(F.lit(63)).cast("int"), "_bits")))
+    pieces = numbers.groupBy(F.shiftright("_number", 6).alias("_piece")).agg(filled.alias("_filled"))
+    whole = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.element_at("_filled", i), F.lit(0)))
+    pieces = pieces.select("_piece", whole.alias("_numbers"))
+    found = rows.withColumn("_bit", bit).join(F.broadcast(pieces), F.shiftright("_bit", 12) == F.col("_piece"))
+    held = F.get("_numbers", number.bitwiseAND(F.lit(63)).cast("int"))
+    return found.where(F.getbit(held, place) == 1).select(rows.columns)
 
 
 def link_suggestions(docs: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def link_suggestions(docs: DataFrame, titles: DataFrame, links: DataFrame) -> Da
 
     A title counts by its words alone, and only if a single article bears it.
     Sequences of as many words as some title has are cut from the texts; those
-    that can't be titles are dropped in the same task.
+    that can't be titles are dropped in the same task, before they are joined to phrases.
     """
     tokens = lower_tokens("title")
     named = titles.select("doc_id", F.size(tokens).alias("words"), F.array_join(tokens, " ").alias("phrase")).where("words > 0")
@@ -110,9 +114,13 @@ def link_suggestions(docs: DataFrame, titles: DataFrame, links: DataFrame) -> Da
     naming = naming.checkpoint()
     lengths = sorted(r[0] for r in naming.select("words").distinct().collect())  # at most the longest title's
     starts = docs.select("doc_id", lower_tokens("body").alias("t")).select("doc_id", "t", F.posexplode_outer("t").alias("at", "word"))
-    cuts = [F.when(F.col("at") + k <= F.size("t"), F.array_join(F.slice("t", F.col("at") + 1, F.lit(k)), " ")) for k in lengths]
-    phrases = starts.select("doc_id", F.explode(F.array(*cuts, F.lit(None).cast("string"))).alias("phrase")).where("phrase IS NOT NULL")
-    mentions = maybe_among(phrases, "phrase", naming).groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    sizes = F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("k")
+    cuts = starts.select("doc_id", "t", "at", sizes).where(F.col("at") + F.col("k") <= F.size("t"))
+    sequences = cuts.select("doc_id", F.slice("t", F.col("at") + 1, F.col("k")).alias("sequence"))
+    likely = maybe_among(sequences, "sequence", naming.select(F.split("phrase", " ").alias("sequence")))
+    # concat_ws is never null; a test for null would move below the lookup and join every sequence there.
+    phrases = likely.select("doc_id", F.concat_ws(" ", "sequence").alias("phrase"))
+    mentions = phrases.groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
     found = mentions.join(naming, "phrase").where("doc_id != mentioned").groupBy("doc_id", "mentioned").agg(F.sum("n").alias("n"))
     linked = links.select(F.col("citing").alias("doc_id"), F.coalesce("cited", F.lit("")).alias("mentioned")).distinct()
     return found.join(linked, ["doc_id", "mentioned"], "left_anti").select("doc_id", "mentioned", "n")
